@@ -105,3 +105,17 @@ def run_registry(mining_runs: DataFrame, model_evaluations: DataFrame, facts: Da
                     F.when(F.col("newest_of_kind"),
                            F.coalesce(stored_rows != fact_rows, F.lit(True))).alias("stale"))
             .orderBy("position"))
+
+
+# Reference SQL (DuckDB): stored detections with their parsed rule summary.
+DRIFT_EVENT_LIST_SQL = """
+SELECT drift_id, detected_at_step, error_rate_before, error_rate_after, is_injected, model_version,
+       coalesce(json_valid(rules_json) AND json_type(rules_json) = 'OBJECT', false) AS rules_ok,
+       CAST(CASE WHEN coalesce(json_valid(rules_json) AND json_type(rules_json) = 'OBJECT', false)
+                 THEN coalesce(json_array_length(rules_json, '$.emerged'), 0) ELSE 0 END AS INTEGER) AS total_emerged,
+       CAST(CASE WHEN coalesce(json_valid(rules_json) AND json_type(rules_json) = 'OBJECT', false)
+                 THEN coalesce(json_array_length(rules_json, '$.extinct'), 0) ELSE 0 END AS INTEGER) AS total_extinct,
+       CAST(CASE WHEN coalesce(json_valid(rules_json) AND json_type(rules_json) = 'OBJECT', false)
+                 THEN coalesce(json_array_length(rules_json, '$.shifted'), 0) ELSE 0 END AS INTEGER) AS total_shifted
+FROM drift_events
+"""

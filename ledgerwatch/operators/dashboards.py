@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import time as tm
-from ledgerwatch.operators.star import TYPE_NAMES, facts_with_time, transaction_types
+from ledgerwatch.operators.star import STAR_CTE_SQL, TYPE_NAMES, facts_with_time, transaction_types
 
 
 
@@ -155,3 +155,82 @@ def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB): headline totals over every stored fact.
+OVERVIEW_TOTALS_SQL = """
+SELECT count(*) AS transactions, coalesce(sum(amount), 0.0) AS amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed,
+       count(*) FILTER (WHERE is_fraud_pred = 1) AS flagged,
+       count(*) FILTER (WHERE is_fraud_actual = 1 AND is_fraud_pred = 1) AS true_positives,
+       count(*) FILTER (WHERE is_fraud_pred = 1 AND is_fraud_actual IS NOT NULL) AS labelled_flags,
+       min(step_number) AS first_step, max(step_number) AS last_step, max(ingested_at) AS last_ingested,
+       (count(*) FILTER (WHERE is_fraud_actual = 1 AND is_fraud_pred = 1))
+         / nullif(count(*) FILTER (WHERE is_fraud_pred = 1 AND is_fraud_actual IS NOT NULL), 0) AS precision,
+       (count(*) FILTER (WHERE is_fraud_actual = 1 AND is_fraud_pred = 1))
+         / nullif(count(*) FILTER (WHERE is_fraud_actual = 1), 0) AS recall
+FROM fact_transactions
+"""
+
+# Reference SQL: volume and fraud per type with share, rate and the review priority.
+RISK_BY_TYPE_SQL = """
+WITH types(type_key, type_name) AS (
+  VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
+), per_type AS (
+  SELECT type_name, count(*) AS transactions, count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed,
+         count(*) FILTER (WHERE is_fraud_pred = 1) AS flagged, coalesce(sum(amount), 0.0) AS amount
+  FROM fact_transactions JOIN types USING (type_key) GROUP BY type_name
+)
+SELECT type_name, transactions, confirmed, flagged, amount,
+       confirmed / nullif(sum(confirmed) OVER (), 0) AS fraud_share,
+       confirmed / nullif(transactions, 0) AS fraud_rate,
+       (row_number() OVER (ORDER BY confirmed DESC, transactions DESC, type_name) = 1 AND confirmed > 0) AS priority
+FROM per_type
+"""
+
+_TIME_ROWS_SQL = """
+WITH span AS (
+  SELECT greatest(744, coalesce(max(step_number), 0)) AS d
+  FROM fact_transactions WHERE step_number <= 100000
+), timed AS (
+  SELECT f.*, CAST((f.time_key - 1) // 24 + 1 AS INTEGER) AS day_number,
+         CAST((f.time_key - 1) // 168 + 1 AS INTEGER) AS week_number
+  FROM fact_transactions f, span WHERE f.time_key BETWEEN 1 AND span.d
+)
+"""
+
+# Reference SQL: transactions, confirmed and flagged per week.
+WEEKLY_RISK_TREND_SQL = _TIME_ROWS_SQL + """
+SELECT week_number, count(*) AS transactions, count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed,
+       count(*) FILTER (WHERE is_fraud_pred = 1) AS flagged
+FROM timed GROUP BY week_number
+"""
+
+# Reference SQL: transactions, amount and confirmed per day.
+DAILY_VOLUME_SQL = _TIME_ROWS_SQL + """
+SELECT day_number, count(*) AS transactions, coalesce(sum(amount), 0.0) AS amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed
+FROM timed GROUP BY day_number
+"""
+
+# Reference SQL: the type x period-of-day grid.
+ACTIVITY_HEATMAP_SQL = STAR_CTE_SQL + """, grid AS (
+  SELECT t.type_name, p.period_of_day FROM types t,
+         (VALUES ('Night'), ('Morning'), ('Afternoon'), ('Evening')) p(period_of_day)
+), cells AS (
+  SELECT g.type_name, g.period_of_day, CAST(count(s.tx_id) AS BIGINT) AS transactions
+  FROM grid g LEFT JOIN (SELECT type_name, period_of_day, 1 AS tx_id FROM star) s
+    ON g.type_name = s.type_name AND g.period_of_day = s.period_of_day
+  GROUP BY g.type_name, g.period_of_day
+)
+SELECT type_name, period_of_day, transactions,
+       coalesce(transactions / nullif(max(transactions) OVER (), 0), 0.0) AS intensity
+FROM cells
+"""
+
+# Reference SQL: rows and flags per model version.
+PREDICTIONS_BY_VERSION_SQL = """
+SELECT coalesce(model_version, 'Not scored') AS version, count(*) AS transactions,
+       count(*) FILTER (WHERE is_fraud_pred = 1) AS flagged
+FROM fact_transactions GROUP BY 1
+"""

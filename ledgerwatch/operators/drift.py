@@ -184,3 +184,22 @@ def drift_event_log(detections: DataFrame, stored: DataFrame, window: int = LOG_
         "error_rate_before", "error_rate_after", F.coalesce("is_injected", F.lit(False)).alias("is_injected"),
         F.coalesce("model_version", F.lit(DEFAULT_VERSION)).alias("model_version"),
         F.lit("{}").alias("rules_json"))
+
+
+# Reference SQL (DuckDB): per-type counts in the 100-step windows around each detection.
+DRIFT_COMPARISON_SQL = """
+WITH types(type_key, type_name) AS (
+  VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
+), sides AS (
+  SELECT drift_id, 'before' AS period, greatest(0, detected_at_step - 100) AS lo, detected_at_step AS hi
+  FROM drift_events
+  UNION ALL
+  SELECT drift_id, 'after', detected_at_step, detected_at_step + 100 FROM drift_events
+)
+SELECT s.drift_id, s.period, t.type_name, count(*) AS transactions,
+       count(*) FILTER (WHERE f.is_fraud_actual = 1) AS confirmed,
+       count(*) FILTER (WHERE f.is_fraud_pred = 1) AS flagged
+FROM sides s JOIN fact_transactions f ON f.step_number >= s.lo AND f.step_number < s.hi
+JOIN types t ON f.type_key = t.type_key
+GROUP BY s.drift_id, s.period, t.type_name
+"""

@@ -78,3 +78,17 @@ def mining_sample(frame: DataFrame, n: int = 20_000, seed: int = 42) -> DataFram
     """
     rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in MINING_COLUMNS])
     return frame.orderBy(rank, *SIGNATURE_COLUMNS, "tx_id").limit(int(n))
+
+
+# Reference SQL (DuckDB): the de-duplicated, cleaned mining frame.
+MINING_FRAME_SQL = """
+WITH types(type_key, type_name) AS (
+  VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
+)
+SELECT min(tx_id) AS tx_id, step_number AS step, type_name AS type, amount, orig_balance_delta,
+       dest_balance_delta, is_fraud_actual AS label
+FROM fact_transactions JOIN types USING (type_key)
+WHERE isfinite(amount) AND isfinite(orig_balance_delta) AND isfinite(dest_balance_delta)
+  AND step_number IS NOT NULL AND amount >= 0 AND step_number >= 1
+GROUP BY step_number, type_name, amount, orig_balance_delta, dest_balance_delta, is_fraud_actual
+"""

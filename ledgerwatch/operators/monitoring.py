@@ -116,3 +116,38 @@ def error_stream(facts: DataFrame) -> DataFrame:
 
 def rate_at(col: Column) -> Column:
     return F.bround(col, 4)
+
+
+# Reference SQL (DuckDB): rolling accuracy and F1 over each version's last 500 labelled scored rows.
+ROLLING_METRICS_SQL = """
+WITH seq AS (
+  SELECT model_version, tx_id, is_fraud_actual AS y, is_fraud_pred AS p,
+         row_number() OVER (PARTITION BY model_version ORDER BY tx_id, ingested_at) AS ordinal
+  FROM fact_transactions
+  WHERE model_version IS NOT NULL AND is_fraud_actual IS NOT NULL AND is_fraud_pred IS NOT NULL
+), w AS (
+  SELECT model_version, ordinal, tx_id,
+         avg(CASE WHEN y = p THEN 1.0 ELSE 0.0 END) OVER f AS accuracy,
+         sum(CASE WHEN y = 1 AND p = 1 THEN 1 ELSE 0 END) OVER f AS tp,
+         sum(CASE WHEN y = 1 THEN 1 ELSE 0 END) OVER f + sum(CASE WHEN p = 1 THEN 1 ELSE 0 END) OVER f AS pos
+  FROM seq
+  WINDOW f AS (PARTITION BY model_version ORDER BY ordinal ROWS BETWEEN 499 PRECEDING AND CURRENT ROW)
+)
+SELECT model_version, ordinal, tx_id, accuracy, coalesce(2.0 * tp / nullif(pos, 0), 0.0) AS f1 FROM w
+"""
+
+# Reference SQL: error rates of the last 50 rows and of up to 150 before them.
+DRIFT_ERROR_RATES_SQL = """
+WITH seq AS (
+  SELECT model_version, tx_id, CASE WHEN is_fraud_actual <> is_fraud_pred THEN 1.0 ELSE 0.0 END AS err,
+         row_number() OVER (PARTITION BY model_version ORDER BY tx_id, ingested_at) AS ordinal
+  FROM fact_transactions
+  WHERE model_version IS NOT NULL AND is_fraud_actual IS NOT NULL AND is_fraud_pred IS NOT NULL
+)
+SELECT model_version, ordinal, tx_id,
+       round_even(coalesce(avg(err) OVER (PARTITION BY model_version ORDER BY ordinal
+                                          ROWS BETWEEN 199 PRECEDING AND 50 PRECEDING), 0), 4) AS error_rate_before,
+       round_even(avg(err) OVER (PARTITION BY model_version ORDER BY ordinal
+                                 ROWS BETWEEN 49 PRECEDING AND CURRENT ROW), 4) AS error_rate_after
+FROM seq
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.functions import time as tm
-from ledgerwatch.operators.star import TYPE_NAMES, scope_condition
+from ledgerwatch.operators.star import STAR_CTE_SQL, TYPE_NAMES, scope_condition
 
 GRANULARITIES = ("HOUR", "DAY", "WEEK", "MONTH")
 PERIOD_COLUMNS = {"HOUR": "hour_of_day", "DAY": "day_number", "WEEK": "week_number", "MONTH": "month_number"}
@@ -225,3 +225,76 @@ def preset_reports(spark: SparkSession, star: DataFrame) -> DataFrame:
             .groupBy("preset", period.alias("period"))
             .agg(*base_measures())
             .orderBy("preset", "period"))
+
+
+# Reference SQL (DuckDB) of the default roll-up: every star row by week.
+WEEKLY_ROLLUP_SQL = STAR_CTE_SQL + """
+SELECT week_number AS period, count(*) AS tx_count, sum(amount) AS total_amount, avg(amount) AS avg_amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
+FROM star GROUP BY week_number
+"""
+
+# Reference SQL: the days of week 1.
+WEEK_ONE_DRILLDOWN_SQL = STAR_CTE_SQL + """
+SELECT day_number AS child_period, count(*) AS tx_count, sum(amount) AS total_amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
+FROM star WHERE week_number = 1 GROUP BY day_number
+"""
+
+# Reference SQL: cash-outs by week.
+WEEKLY_CASHOUT_SQL = STAR_CTE_SQL + """
+SELECT week_number AS period, count(*) AS tx_count, sum(amount) AS total_amount, avg(amount) AS avg_amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
+FROM star WHERE type_name = 'CASH_OUT' GROUP BY week_number
+"""
+
+# Reference SQL: transfers and cash-outs side by side per week.
+WEEKLY_DICE_SQL = STAR_CTE_SQL + """
+SELECT week_number AS period, type_name, count(*) AS tx_count, sum(amount) AS total_amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
+FROM star WHERE type_name IN ('TRANSFER', 'CASH_OUT') GROUP BY week_number, type_name
+"""
+
+# Reference SQL: summed amount by weekday against the five types.
+WEEKDAY_TYPE_PIVOT_SQL = STAR_CTE_SQL + """
+SELECT day_of_week AS row_label,
+       sum(amount) FILTER (WHERE type_name = 'PAYMENT') AS PAYMENT,
+       sum(amount) FILTER (WHERE type_name = 'TRANSFER') AS TRANSFER,
+       sum(amount) FILTER (WHERE type_name = 'CASH_OUT') AS CASH_OUT,
+       sum(amount) FILTER (WHERE type_name = 'DEBIT') AS DEBIT,
+       sum(amount) FILTER (WHERE type_name = 'CASH_IN') AS CASH_IN
+FROM star GROUP BY day_of_week
+"""
+
+# Reference SQL: the weekly roll-up with its total row and both rates.
+WEEKLY_TOTALS_SQL = STAR_CTE_SQL + """, periods AS (
+  SELECT week_number AS period, count(*) AS tx_count, count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count,
+         count(is_fraud_actual) AS labelled_count, sum(amount) AS total_amount
+  FROM star GROUP BY week_number
+), rows AS (
+  SELECT period, false AS is_total, tx_count, fraud_count, labelled_count, total_amount FROM periods
+  UNION ALL
+  SELECT NULL, true, coalesce(sum(tx_count), 0), coalesce(sum(fraud_count), 0), coalesce(sum(labelled_count), 0),
+         coalesce(sum(coalesce(total_amount, 0)), 0) FROM periods
+)
+SELECT period, is_total, CAST(tx_count AS BIGINT) AS tx_count, CAST(fraud_count AS BIGINT) AS fraud_count,
+       CAST(labelled_count AS BIGINT) AS labelled_count, total_amount,
+       fraud_count / nullif(tx_count, 0) AS fraud_rate, fraud_count / nullif(labelled_count, 0) AS labelled_fraud_rate
+FROM rows
+"""
+
+# Reference SQL: the four saved report scopes.
+PRESET_REPORTS_SQL = STAR_CTE_SQL + """
+SELECT 'weekly' AS preset, week_number AS period, count(*) AS tx_count, sum(amount) AS total_amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
+FROM star GROUP BY week_number
+UNION ALL
+SELECT 'cashout', day_number, count(*), sum(amount), count(*) FILTER (WHERE is_fraud_actual = 1),
+       count(is_fraud_actual) FROM star WHERE type_name = 'CASH_OUT' GROUP BY day_number
+UNION ALL
+SELECT 'transfer', week_number, count(*), sum(amount), count(*) FILTER (WHERE is_fraud_actual = 1),
+       count(is_fraud_actual) FROM star WHERE type_name = 'TRANSFER' GROUP BY week_number
+UNION ALL
+SELECT 'night', day_number, count(*), sum(amount), count(*) FILTER (WHERE is_fraud_actual = 1),
+       count(is_fraud_actual) FROM star WHERE is_night GROUP BY day_number
+"""

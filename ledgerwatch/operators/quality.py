@@ -74,3 +74,30 @@ def quality_report(facts: DataFrame) -> DataFrame:
     return (totals.select(stacked.alias("c")).select("c.*")
             .select("check", F.when(F.col("count") == 0, "PASS").otherwise(F.col("_failing")).alias("status"),
                     "count", F.concat(F.col("count").cast("string"), F.lit(" "), F.col("_text")).alias("detail")))
+
+
+_SPAN_SQL = """
+WITH span AS (
+  SELECT greatest(744, coalesce(max(step_number), 0)) AS d
+  FROM fact_transactions WHERE step_number <= 100000
+)
+"""
+
+# Reference SQL (DuckDB): the five checks with status and count.
+QUALITY_REPORT_SQL = _SPAN_SQL + """, counts AS (
+  SELECT
+    (SELECT count(*) FROM fact_transactions WHERE time_key IS NULL OR type_key IS NULL OR amount IS NULL) AS null_keys,
+    (SELECT count(*) FROM fact_transactions, span
+      WHERE time_key IS NULL OR time_key < 1 OR time_key > span.d) AS orphan_time,
+    (SELECT count(*) FROM fact_transactions WHERE amount < 0 AND NOT isnan(amount)) AS negative_amount,
+    (SELECT count(*) FROM (SELECT tx_id FROM fact_transactions GROUP BY tx_id HAVING count(*) > 1)) AS duplicate_ids,
+    (SELECT count(*) FROM fact_transactions
+      WHERE NOT isnan(orig_balance_delta) AND NOT isnan(amount) AND orig_balance_delta > amount) AS balance_anomaly
+)
+SELECT c."check" AS "check", CASE WHEN c.count = 0 THEN 'PASS' WHEN c."check" = 'balance_anomaly' THEN 'WARNING' ELSE 'FAIL' END
+         AS status, CAST(c.count AS BIGINT) AS count
+FROM counts
+CROSS JOIN LATERAL (VALUES ('null_keys', null_keys), ('orphan_time', orphan_time),
+                           ('negative_amount', negative_amount), ('duplicate_ids', duplicate_ids),
+                           ('balance_anomaly', balance_anomaly)) c("check", count)
+"""

@@ -127,3 +127,18 @@ def write_quarantine(files: DataFrame, raw: DataFrame, path: str) -> DataFrame:
                 .select("file_id", "line_no", "reasons", *[F.col(f"_raw_{c}").alias(c) for c in cells]))
     rejected.write.mode("overwrite").parquet(path)
     return rejected.sparkSession.read.parquet(path)
+
+
+# Reference SQL (DuckDB): header verdict and distinct line count per uploaded file.
+CSV_SCAN_SQL = """
+WITH lines AS (
+  SELECT file_id, count(*) AS lines FROM (SELECT DISTINCT file_id, line_no FROM raw_transfers) GROUP BY file_id
+), checked AS (
+  SELECT file_id,
+         list_filter(['step', 'type', 'amount', 'oldbalanceOrg', 'newbalanceOrig', 'oldbalanceDest',
+                      'newbalanceDest'], lambda c: NOT coalesce(list_contains(header, c), false)) AS missing
+  FROM upload_files
+)
+SELECT c.file_id, len(c.missing) = 0 AS ok, c.missing, coalesce(l.lines, 0) AS lines
+FROM checked c LEFT JOIN lines l USING (file_id)
+"""
