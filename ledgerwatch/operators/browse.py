@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.star import enrich_transactions, type_name_of
+from ledgerwatch.functions.order import ordered
 
 RECENT_LIMIT_RANGE = (1, 100)
 FEED_TX_PAGE = 200
@@ -28,7 +29,7 @@ def recent_transactions(spark: SparkSession, facts: DataFrame, accounts: DataFra
     rows = facts.where(F.col("is_fraud_pred") == 1) if flagged_only else facts
     newest = rows.orderBy(F.desc("tx_id")).limit(limit)
     return (enrich_transactions(spark, newest, accounts)
-            .drop("ingested_at").orderBy(F.desc("tx_id")))
+            .drop("ingested_at").transform(ordered(F.desc("tx_id"))))
 
 
 def readable_type(name):
@@ -70,7 +71,7 @@ def change_feed(facts: DataFrame, drift_events: DataFrame, after_tx_id: int | No
     cursors = page_ends.select(
         F.when(F.col("_ntx") == FEED_TX_PAGE, F.col("_ltx")).otherwise(max_tx).cast("long").alias("next_tx_id"),
         F.when(F.col("_nd") == FEED_DRIFT_PAGE, F.col("_ld")).otherwise(max_drift).cast("long").alias("next_drift_id"))
-    return pages.crossJoin(F.broadcast(cursors)).orderBy("kind", "id")
+    return pages.crossJoin(F.broadcast(cursors)).transform(ordered("kind", "id"))
 
 
 SUMMARY_SECTIONS = ("emerged", "extinct", "shifted")
@@ -86,7 +87,7 @@ def drift_event_list(drift_events: DataFrame) -> DataFrame:
     return (drift_events.select("drift_id", "detected_at_step", "error_rate_before", "error_rate_after", "is_injected",
                                 "model_version", F.coalesce(is_object, F.lit(False)).alias("rules_ok"),
                                 *[c.alias(n) for n, c in counts.items()])
-            .orderBy(F.desc("drift_id")))
+            .transform(ordered(F.desc("drift_id"))))
 
 
 def run_registry(mining_runs: DataFrame, model_evaluations: DataFrame, facts: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def run_registry(mining_runs: DataFrame, model_evaluations: DataFrame, facts: Da
                     F.coalesce("evaluated_rows", F.lit(0)).alias("evaluated_rows"),
                     F.when(F.col("newest_of_kind"),
                            F.coalesce(stored_rows != fact_rows, F.lit(True))).alias("stale"))
-            .orderBy("position"))
+            .transform(ordered("position")))
 
 
 # Reference SQL (DuckDB): stored detections with their parsed rule summary.

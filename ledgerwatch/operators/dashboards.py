@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import time as tm
 from ledgerwatch.operators.star import STAR_CTE_SQL, TYPE_NAMES, facts_with_time, transaction_types
+from ledgerwatch.functions.order import ordered
 
 
 
@@ -66,21 +67,21 @@ def risk_by_type(spark: SparkSession, facts: DataFrame) -> DataFrame:
             .withColumn("fraud_share", _ratio(F.col("confirmed"), F.sum("confirmed").over(everything)))
             .withColumn("fraud_rate", _ratio(F.col("confirmed"), F.col("transactions")))
             .withColumn("priority", (F.row_number().over(ranked) == 1) & (F.col("confirmed") > 0))
-            .orderBy(F.desc("confirmed"), F.desc("transactions"), "type_name"))
+            .transform(ordered(F.desc("confirmed"), F.desc("transactions"), "type_name")))
 
 
 def weekly_risk_trend(facts: DataFrame) -> DataFrame:
     return (facts_with_time(facts).groupBy("week_number")
             .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(confirmed()).alias("confirmed"),
                  F.count_if(flagged()).alias("flagged"))
-            .orderBy("week_number"))
+            .transform(ordered("week_number")))
 
 
 def daily_volume(facts: DataFrame) -> DataFrame:
     return (facts_with_time(facts).groupBy("day_number")
             .agg(F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
                  F.count_if(confirmed()).alias("confirmed"))
-            .orderBy("day_number"))
+            .transform(ordered("day_number")))
 
 
 def activity_heatmap(spark: SparkSession, star: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def activity_heatmap(spark: SparkSession, star: DataFrame) -> DataFrame:
 def predictions_by_version(facts: DataFrame) -> DataFrame:
     return (facts.groupBy(F.coalesce("model_version", F.lit(NOT_SCORED)).alias("version"))
             .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(flagged()).alias("flagged"))
-            .orderBy("version"))
+            .transform(ordered("version")))
 
 
 def active_model_version(mining_runs: DataFrame) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.sequence import dense_ordinals
 from ledgerwatch.operators import rules as rl
 from ledgerwatch.operators.star import transaction_types
+from ledgerwatch.functions.order import ordered
 
 WINDOW_RANGE = (10, 500)
 LOG_WINDOW = 200
@@ -52,7 +53,7 @@ def drift_comparison(spark: SparkSession, events: DataFrame, facts: DataFrame, w
     ids = events.select("drift_id", F.col("detected_at_step").alias("_s"))
     return (ids.join(per_window, "_s", "inner")
             .select("drift_id", "period", "type_name", "transactions", "confirmed", "flagged")
-            .orderBy("drift_id", "period", "type_name"))
+            .transform(ordered("drift_id", "period", "type_name")))
 
 
 def _rate(confirmed: Column, transactions: Column) -> Column:
@@ -81,7 +82,7 @@ def drift_type_delta(comparison: DataFrame, events: DataFrame) -> DataFrame:
         .select("drift_id", "type_name", "before_transactions", "before_confirmed", "before_flagged",
                 "after_transactions", "after_confirmed", "after_flagged", "confirmed_change", "before_rate",
                 "after_rate")
-        .orderBy("drift_id", F.asc_nulls_last("type_name")))
+        .transform(ordered("drift_id", F.asc_nulls_last("type_name"))))
 
 
 MIN_SIDE_ROWS = 10
@@ -111,7 +112,7 @@ def strongest_type_shift(delta: DataFrame) -> DataFrame:
                     F.when(shift, F.col("_best.after_rate")).alias("after_rate"),
                     F.when(~no_data, F.col("overall_before_rate")).alias("overall_before_rate"),
                     F.when(~no_data, F.col("overall_after_rate")).alias("overall_after_rate"))
-            .orderBy("drift_id"))
+            .transform(ordered("drift_id")))
 
 
 def raw_baskets_per_step(spark: SparkSession, facts: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def drift_rules(spark: SparkSession, events: DataFrame, facts: DataFrame, window
     diff = rl.rule_diff(pre, post, min_lift, by=["_s"])
     ids = events.select("drift_id", F.col("detected_at_step").alias("_s"))
     return (ids.join(diff, "_s", "inner").select("drift_id", *rl.RULE_DIFF_COLUMNS)
-            .orderBy("drift_id", "status", "rank"))
+            .transform(ordered("drift_id", "status", "rank")))
 
 
 def drift_triggered_mining(rule_changes: DataFrame, events: DataFrame, facts: DataFrame,
@@ -151,7 +152,7 @@ def drift_triggered_mining(rule_changes: DataFrame, events: DataFrame, facts: Da
                     *[F.when(side == "pre", F.col(f"pre_{m}")).otherwise(F.col(f"post_{m}")).alias(m)
                       for m in ("support", "confidence", "lift")],
                     F.coalesce("window_complete", F.lit(False)).alias("window_complete"))
-            .orderBy("drift_id", "status", "rank"))
+            .transform(ordered("drift_id", "status", "rank")))
 
 
 def rule_summary_json(rule_changes: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def rolling_metrics(facts: DataFrame, block_rows: int = 250_000) -> DataFrame:
     """Accuracy and F1 over each version's last 500 labelled scored rows, at every row."""
     return (_rolling(version_sequence(facts), block_rows)
             .select("model_version", "ordinal", "tx_id", "accuracy", "f1")
-            .orderBy("model_version", "ordinal"))
+            )
 
 
 def error_rates(seq: DataFrame, block_rows: int = 250_000) -> DataFrame:
@@ -70,7 +70,7 @@ def error_rates(seq: DataFrame, block_rows: int = 250_000) -> DataFrame:
 def drift_error_rates(facts: DataFrame, block_rows: int = 250_000) -> DataFrame:
     return (error_rates(version_sequence(facts), block_rows)
             .select("model_version", "ordinal", "tx_id", "error_rate_before", "error_rate_after")
-            .orderBy("model_version", "ordinal"))
+            )
 
 
 def global_sequence(facts: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def stream_progress(facts: DataFrame, detections: DataFrame | None = None, every
     else:
         out = out.withColumn("_fired", F.lit(None).cast("boolean"))
     state = F.when(F.col("_fired"), "drift_detected").otherwise("monitoring")
-    return out.select("rows_processed", "step", "accuracy", state.alias("drift_state")).orderBy("rows_processed")
+    return out.select("rows_processed", "step", "accuracy", state.alias("drift_state"))
 
 
 def error_stream(facts: DataFrame) -> DataFrame:

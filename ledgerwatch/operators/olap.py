@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ledgerwatch.functions import time as tm
 from ledgerwatch.operators.star import STAR_CTE_SQL, TYPE_NAMES, scope_condition
+from ledgerwatch.functions.order import ordered
 
 GRANULARITIES = ("HOUR", "DAY", "WEEK", "MONTH")
 PERIOD_COLUMNS = {"HOUR": "hour_of_day", "DAY": "day_number", "WEEK": "week_number", "MONTH": "month_number"}
@@ -42,7 +43,7 @@ def rollup(star: DataFrame, granularity: str = "WEEK", types=None, fraud_only: b
     scoped = star.where(scope_condition(types, fraud_only, is_night, step_start, step_end))
     return (scoped.groupBy(period_of(granularity).alias("period"))
             .agg(*base_measures(with_avg=True))
-            .orderBy("period"))
+            .transform(ordered("period")))
 
 
 def drilldown(star: DataFrame, parent_granularity: str = "WEEK", parent_value: int = 1, types=None,
@@ -55,7 +56,7 @@ def drilldown(star: DataFrame, parent_granularity: str = "WEEK", parent_value: i
     child = F.col("hour_of_day") if parent == "DAY" else F.col("day_number")
     scoped = star.where(scope_condition(types, fraud_only, is_night, step_start, step_end)
                         & (period_of(parent) == F.lit(parent_value)))
-    return scoped.groupBy(child.alias("child_period")).agg(*base_measures()).orderBy("child_period")
+    return scoped.groupBy(child.alias("child_period")).agg(*base_measures()).transform(ordered("child_period"))
 
 
 def slice_type(star: DataFrame, type_name: str = "CASH_OUT", granularity: str = "WEEK", **scope) -> DataFrame:
@@ -72,7 +73,7 @@ def slice_dimension(star_with_account: DataFrame, dimension: str = "account_type
     if dimension not in SLICE_DIMENSIONS:
         raise ValueError(f"unknown slice dimension {dimension!r}")
     rows = star_with_account.where(F.col(SLICE_DIMENSIONS[dimension]) == F.lit(value))
-    return rows.groupBy(period_of(granularity).alias("period")).agg(*base_measures()).orderBy("period")
+    return rows.groupBy(period_of(granularity).alias("period")).agg(*base_measures()).transform(ordered("period"))
 
 
 def dice(star: DataFrame, types=("TRANSFER", "CASH_OUT"), fraud_only: bool = False, is_night: bool | None = None,
@@ -83,7 +84,7 @@ def dice(star: DataFrame, types=("TRANSFER", "CASH_OUT"), fraud_only: bool = Fal
         raise ValueError("dice needs at least one type")
     scoped = star.where(scope_condition(types, fraud_only, is_night, step_start, step_end))
     return (scoped.groupBy(period_of(granularity).alias("period"), "type_name")
-            .agg(*base_measures()).orderBy("period", "type_name"))
+            .agg(*base_measures()).transform(ordered("period", "type_name")))
 
 
 PIVOT_ROWS = ("day_of_week", "day_number", "week_number", "month_number", "hour_of_day", "type_name",
@@ -115,7 +116,7 @@ def pivot(star: DataFrame, row_dim: str = "day_of_week", col_dim: str = "type_na
         table = grouped.agg(F.count(F.lit(1))).fillna(0, subset=values)
     else:
         table = grouped.agg(F.sum(F.coalesce(F.col("is_fraud_actual"), F.lit(0))).cast("long"))
-    return table.orderBy("row_label")
+    return table.transform(ordered("row_label"))
 
 
 def report_totals(rollup_rows: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def report_totals(rollup_rows: DataFrame) -> DataFrame:
         "fraud_rate": F.try_divide(F.col("fraud_count").cast("double"), F.nullif(F.col("tx_count"), F.lit(0))),
         "labelled_fraud_rate": F.try_divide(F.col("fraud_count").cast("double"),
                                             F.nullif(F.col("labelled_count"), F.lit(0))),
-    }).orderBy("is_total", "period")
+    }).transform(ordered("is_total", "period"))
 
 
 UNIT_HOURS = {"HOUR": 1, "DAY": 24, "WEEK": 168, "MONTH": 720}
@@ -197,7 +198,7 @@ def period_reports(star: DataFrame, requests: DataFrame, facts: DataFrame) -> Da
             .groupBy("request_id", period.alias("period"), "partial")
             .agg(*base_measures())
             .select("request_id", "period", "tx_count", "total_amount", "fraud_count", "labelled_count", "partial")
-            .orderBy("request_id", "period"))
+            .transform(ordered("request_id", "period")))
 
 
 # The saved report scopes: name, granularity, type (None = all), night flag (None = any).
@@ -224,7 +225,7 @@ def preset_reports(spark: SparkSession, star: DataFrame) -> DataFrame:
     return (star.join(presets, cond, "inner")
             .groupBy("preset", period.alias("period"))
             .agg(*base_measures())
-            .orderBy("preset", "period"))
+            .transform(ordered("preset", "period")))
 
 
 # Reference SQL (DuckDB) of the default roll-up: every star row by week.

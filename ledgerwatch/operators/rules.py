@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.bins import amount_bin, balance_direction, time_bin
+from ledgerwatch.functions.order import ordered
 
 MAX_ITEMS = 5
 FRAUD_ITEM = "isFraud=FRAUD"
@@ -121,7 +122,7 @@ def top_rules(rules: DataFrame, min_lift: float = 1.2, top: int = 30) -> DataFra
             .where(F.col("rank") <= top)
             .select("rank", "rule_id", "antecedents", "consequents", "support", "confidence", "lift",
                     "matching_rules")
-            .orderBy("rank"))
+            .transform(ordered("rank")))
 
 
 RULE_DIFF_COLUMNS = ["status", "rank", "rule_id", "pre_support", "pre_confidence", "pre_lift", "post_support",

@@ -20,6 +20,7 @@ from ledgerwatch.operators import ingest, mining, star
 from ledgerwatch.session import checkpoint_root, scratch_path
 from ledgerwatch.sources import uploads
 from ledgerwatch.sources.tables import Warehouse
+from ledgerwatch.functions.order import ordered
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,7 @@ def file_summary(files: DataFrame, raw: DataFrame, flagged: DataFrame | None = N
         F.when(loaded, F.coalesce("_valid", F.lit(0))).otherwise(0).cast("long").alias("valid"),
         F.when(loaded, F.coalesce("_rejected", F.lit(0))).otherwise(0).cast("long").alias("rejected"),
         F.when(loaded, F.coalesce("fraud_flagged", F.lit(0))).otherwise(0).cast("long").alias("fraud_flagged"),
-        F.when(loaded, F.coalesce("drift_triggered", F.lit(0))).otherwise(0).cast("long").alias("drift_triggered"))
-        .orderBy("file_id"))
+        F.when(loaded, F.coalesce("drift_triggered", F.lit(0))).otherwise(0).cast("long").alias("drift_triggered")))
 
 
 def _loaded_before(spark: SparkSession, target: str) -> DataFrame | None:
@@ -165,7 +165,7 @@ def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
     facts = spark.read.parquet(f"{target}/facts/batch_id={batch}")
     return (facts.groupBy("month_number").agg(F.count(F.lit(1)).alias("loaded"),
                                               F.count_if(F.col("is_fraud_actual") == 1).alias("fraud_labelled"))
-            .orderBy("month_number"))
+            .transform(ordered("month_number")))
 
 
 def ingestion_audit(spark: SparkSession, data_dir: str, newest: int = 8) -> DataFrame:
@@ -177,8 +177,8 @@ def ingestion_audit(spark: SparkSession, data_dir: str, newest: int = 8) -> Data
     top = rows.orderBy(F.desc("received_at"), F.desc("file_id")).limit(newest)
     ranked = top.withColumn("position", F.row_number().over(
         Window.partitionBy(F.lit(1)).orderBy(F.desc("received_at"), F.desc("file_id"))).cast("int"))
-    return ranked.select("position", "file_id", "source", "received_at", "total", "valid", "rejected").orderBy(
-        "position")
+    return (ranked.select("position", "file_id", "source", "received_at", "total", "valid", "rejected")
+            .transform(ordered("position")))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

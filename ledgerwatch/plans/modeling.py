@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import classify, cluster, mining, rules
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.tables import Warehouse
+from ledgerwatch.functions.order import ordered
 
 
 def mining_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def tree_node_table(spark: SparkSession, data_dir: str, **settings) -> DataFrame
     _, model = _fit(spark, data_dir, classify.TreeSettings(**settings))
     nodes = classify.saved_nodes(spark, model, f"{path}/model")
     reach = classify.node_reach(nodes, mining_frame(spark, data_dir))
-    return classify.tree_nodes(nodes).join(reach, "node", "left").orderBy("node")
+    return classify.tree_nodes(nodes).join(reach, "node", "left").transform(ordered("node"))
 
 
 def train_tree_job(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf: int = 5,
@@ -84,7 +85,7 @@ def train_tree_job(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf:
     report = (sides.join(metrics.unionByName(baseline).drop("rows"), "side", "inner")
               .select(F.col("side").alias("split"), "rows", "frauds", F.col("first_step").cast("int"),
                       F.col("last_step").cast("int"), "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")
-              .orderBy("split")).checkpoint()
+              .transform(ordered("split"))).checkpoint()
     version = f"cart-{uuid.uuid4().hex[:10]}"
     model.write().overwrite().save(f"{target}/models/{version}")
     evaluations = scored.where(F.col("side") == "test").select(
@@ -156,7 +157,7 @@ def cluster_job(spark: SparkSession, data_dir: str, k: int = 3, target: str | No
     spark.createDataFrame([(run_id, "clustering", json.dumps(report))],
                           "run_id string, kind string, report_json string") \
         .withColumn("created_at", F.localtimestamp()).write.mode("append").parquet(f"{target}/mining_runs")
-    return profiles.select("cluster", "rows", "labelled_rows", "confirmed").orderBy("cluster")
+    return profiles.select("cluster", "rows", "labelled_rows", "confirmed").transform(ordered("cluster"))
 
 
 def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,13 +165,13 @@ def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
-    return rules.frequent_itemsets(baskets(spark, data_dir), min_support).orderBy("size", "items")
+    return rules.frequent_itemsets(baskets(spark, data_dir), min_support).transform(ordered("size", "items"))
 
 
 def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.05,
                       min_confidence: float = 0.5) -> DataFrame:
     itemsets = rules.frequent_itemsets(baskets(spark, data_dir), min_support)
-    return rules.association_rules(itemsets, min_confidence).orderBy("rule_id")
+    return rules.association_rules(itemsets, min_confidence).transform(ordered("rule_id"))
 
 
 def top_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01, min_confidence: float = 0.5,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import adwin, drift, monitoring, rules
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.tables import Warehouse
+from ledgerwatch.functions.order import ordered
 
 
 def drift_comparison(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
@@ -40,7 +41,7 @@ def rule_diff(spark: SparkSession, data_dir: str, drift_id: int | None = None, w
     chosen = F.lit(drift_id) if drift_id is not None else events.agg(F.min("drift_id").alias("d")).scalar()
     one = events.where(F.col("drift_id") == chosen)
     return drift.drift_rules(spark, one, wh.facts(), window, min_support, min_confidence, min_lift) \
-        .select(*rules.RULE_DIFF_COLUMNS).orderBy("status", "rank")
+        .select(*rules.RULE_DIFF_COLUMNS).transform(ordered("status", "rank"))
 
 
 def drift_triggered_mining(spark: SparkSession, data_dir: str, window: int = 200) -> DataFrame:
@@ -69,7 +70,7 @@ def drift_event_log(spark: SparkSession, data_dir: str, target: str | None = Non
     logged = drift.drift_event_log(records, events, order=["drift_id"])
     target = target or scratch_path(spark, "drift_log")
     logged.write.mode("append").parquet(f"{target}/drift_events")
-    return spark.read.parquet(f"{target}/drift_events").orderBy("drift_id")
+    return spark.read.parquet(f"{target}/drift_events").transform(ordered("drift_id"))
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def drift_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def adwin_drift(spark: SparkSession, data_dir: str, delta: float = 0.002, burn_in: int = 100) -> DataFrame:
     """ADWIN detections on each model version's 0/1 error stream."""
     errors = monitoring.error_stream(Warehouse(spark, data_dir).facts())
-    return adwin.detect_changes(errors, delta, burn_in).orderBy("model_version", "ordinal")
+    return adwin.detect_changes(errors, delta, burn_in).transform(ordered("model_version", "ordinal"))
 
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +111,4 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("model_version", "ordinal", "tx_id", F.col("step_number").alias("detected_at_step"),
                     "estimate", "width", "error_rate_before", "error_rate_after",
                     F.round("accuracy", 4).alias("accuracy"), F.round("f1", 4).alias("f1"))
-            .orderBy("model_version", "ordinal"))
+            .transform(ordered("model_version", "ordinal")))

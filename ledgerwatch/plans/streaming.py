@@ -17,7 +17,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
     query = ingest.start_ingest(lines, Warehouse(spark, data_dir).upload_files(), target,
                                 f"{target}/_checkpoint", scorer)
     query.awaitTermination()
-    return ingest.read_emitted(spark, target).orderBy("file_id", "line_no")
+    return ingest.read_emitted(spark, target)
 
 
 def alert_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -49,5 +49,4 @@ def start_alerts(facts: DataFrame, events: DataFrame, target: str, checkpoint: s
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The delivered feed: one row per alert id."""
     return (spark.read.parquet(f"{target}/alerts")
-            .groupBy("alert_id", "kind", "source_id").agg(F.min("step").cast("int").alias("step"))
-            .orderBy("alert_id"))
+            .groupBy("alert_id", "kind", "source_id").agg(F.min("step").cast("int").alias("step")))
