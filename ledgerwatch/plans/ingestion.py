@@ -45,16 +45,29 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.valid_lines(wh.upload_files(), wh.raw_lines())
 
 
+def materialized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid typed lines written once to the checkpoint folder.
+
+    Several steps read the lines (names, keys, ordinals); materialising them
+    once avoids re-reading and re-validating the raw files for each, and cuts
+    the lineage so a lost executor does not restart the validation.
+    """
+    checkpoint_root(spark)
+    return valid_lines(spark, data_dir).checkpoint()
+
+
 def dim_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account dimension after merging the names of all valid uploaded lines."""
-    return ingest.upsert_accounts(Warehouse(spark, data_dir).accounts(), valid_lines(spark, data_dir))
+    return ingest.upsert_accounts(Warehouse(spark, data_dir).accounts(), materialized_lines(spark, data_dir))
 
 
 def fact_load(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Fact rows for the valid uploaded lines (unscored unless ``scored`` lines are given)."""
     wh = Warehouse(spark, data_dir)
-    lines = scored if scored is not None else ingest.unscored(valid_lines(spark, data_dir))
-    accounts = ingest.upsert_accounts(wh.accounts(), lines)
+    lines = scored if scored is not None else ingest.unscored(materialized_lines(spark, data_dir))
+    stored = wh.accounts()
+    added = ingest.new_accounts(stored, lines).checkpoint()
+    accounts = stored.select(*added.columns).unionByName(added)
     return ingest.fact_rows(lines, accounts, wh.facts()).select(*ingest.FACT_COLUMNS)
 
 
@@ -69,7 +82,7 @@ def idempotent_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid line: keep only when its signature is new to the warehouse and to earlier lines."""
     wh = Warehouse(spark, data_dir)
     frame = mining.mining_frame(spark, wh.facts())
-    return ingest.import_marks(valid_lines(spark, data_dir), frame)
+    return ingest.import_marks(materialized_lines(spark, data_dir), frame)
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
