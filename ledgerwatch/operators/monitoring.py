@@ -9,10 +9,10 @@ lands in a single task however many rows it holds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.sequence import dense_ordinals, forward_fill, halo_window, keep_home, with_halo_blocks
+from ledgerwatch.functions.sequence import dense_ordinals, forward_fill, keep_home, with_halo_blocks
 
 ROLLING_ROWS = 500
 AFTER_ROWS = 50
@@ -33,17 +33,37 @@ def version_sequence(facts: DataFrame) -> DataFrame:
                           buckets=[F.floor(F.col("tx_id") / TX_BUCKET)], by=["model_version"])
 
 
+def _running_counts(seq: DataFrame, counts: dict[str, Column], halo: int, block_rows: int) -> DataFrame:
+    """Integer running sums of ``counts`` per version and block, over ordinals with a ``halo``-row overlap.
+
+    A sum over the last L rows is the running sum minus the running sum L
+    rows earlier (a ``lag``), which costs O(1) per row; a sliding frame would
+    re-aggregate its whole buffer for every row.
+    """
+    blocked = with_halo_blocks(seq, "ordinal", halo, block_rows)
+    running = Window.partitionBy("model_version", "_block").orderBy("ordinal").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return blocked.withColumns({f"_c_{name}": F.sum(expr.cast("long")).over(running) for name, expr in counts.items()})
+
+
+def _trailing(name: str, rows: int) -> Column:
+    """Sum of ``name`` over the last ``rows`` rows up to and including the current one."""
+    by_ordinal = Window.partitionBy("model_version", "_block").orderBy("ordinal")
+    return F.col(f"_c_{name}") - F.coalesce(F.lag(f"_c_{name}", rows).over(by_ordinal), F.lit(0))
+
+
 def _rolling(seq: DataFrame, block_rows: int) -> DataFrame:
-    w = halo_window(["model_version"], "ordinal", -(ROLLING_ROWS - 1))
     label, pred = F.col("is_fraud_actual"), F.col("is_fraud_pred")
-    blocked = with_halo_blocks(seq, "ordinal", ROLLING_ROWS - 1, block_rows)
-    tp = F.sum(((label == 1) & (pred == 1)).cast("int")).over(w)
-    positives = F.sum((label == 1).cast("int")).over(w) + F.sum((pred == 1).cast("int")).over(w)
+    counts = {"ok": label == pred, "tp": (label == 1) & (pred == 1), "y": label == 1, "p": pred == 1}
+    blocked = _running_counts(seq, counts, ROLLING_ROWS, block_rows)
+    size = F.least(F.col("ordinal"), F.lit(ROLLING_ROWS))
+    positives = _trailing("y", ROLLING_ROWS) + _trailing("p", ROLLING_ROWS)
     out = blocked.withColumns({
-        "accuracy": F.avg((label == pred).cast("double")).over(w),
-        "f1": F.coalesce(F.try_divide(2.0 * tp, F.nullif(positives, F.lit(0))), F.lit(0.0)),
+        "accuracy": _trailing("ok", ROLLING_ROWS) / size,
+        "f1": F.coalesce(F.try_divide((2 * _trailing("tp", ROLLING_ROWS)).cast("double"),
+                                      F.nullif(positives, F.lit(0)).cast("double")), F.lit(0.0)),
     })
-    return keep_home(out)
+    return keep_home(out).drop(*[f"_c_{n}" for n in counts])
 
 
 def rolling_metrics(facts: DataFrame, block_rows: int = 250_000) -> DataFrame:
@@ -55,16 +75,18 @@ def rolling_metrics(facts: DataFrame, block_rows: int = 250_000) -> DataFrame:
 
 def error_rates(seq: DataFrame, block_rows: int = 250_000) -> DataFrame:
     """Mean 0/1 error of the last 50 rows and of up to 150 rows before them, at every row."""
-    halo = AFTER_ROWS + BEFORE_ROWS - 1
-    error = (F.col("is_fraud_pred") != F.col("is_fraud_actual")).cast("double")
-    blocked = with_halo_blocks(seq.withColumn("_err", error), "ordinal", halo, block_rows)
-    recent = halo_window(["model_version"], "ordinal", -(AFTER_ROWS - 1))
-    older = halo_window(["model_version"], "ordinal", -halo, -AFTER_ROWS)
+    span = AFTER_ROWS + BEFORE_ROWS
+    error = F.col("is_fraud_pred") != F.col("is_fraud_actual")
+    blocked = _running_counts(seq, {"err": error}, span, block_rows)
+    by_ordinal = Window.partitionBy("model_version", "_block").orderBy("ordinal")
+    lagged = {n: F.coalesce(F.lag("_c_err", n).over(by_ordinal), F.lit(0)) for n in (AFTER_ROWS, span)}
+    older_rows = F.greatest(F.lit(0), F.least(F.col("ordinal") - AFTER_ROWS, F.lit(BEFORE_ROWS)))
+    older = F.try_divide((lagged[AFTER_ROWS] - lagged[span]).cast("double"), F.nullif(older_rows, F.lit(0)))
     out = blocked.withColumns({
-        "error_rate_after": F.bround(F.avg("_err").over(recent), 4),
-        "error_rate_before": F.bround(F.coalesce(F.avg("_err").over(older), F.lit(0.0)), 4),
+        "error_rate_after": F.bround(_trailing("err", AFTER_ROWS) / F.least(F.col("ordinal"), F.lit(AFTER_ROWS)), 4),
+        "error_rate_before": F.bround(F.coalesce(older, F.lit(0.0)), 4),
     })
-    return keep_home(out).drop("_err")
+    return keep_home(out).drop("_c_err")
 
 
 def drift_error_rates(facts: DataFrame, block_rows: int = 250_000) -> DataFrame:

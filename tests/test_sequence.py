@@ -60,3 +60,14 @@ def test_rolling_metrics_blocks_equal_single_block(spark):
     small = {(r.ordinal): (r.accuracy, r.f1) for r in monitoring.rolling_metrics(facts, block_rows=600).collect()}
     whole = {(r.ordinal): (r.accuracy, r.f1) for r in monitoring.rolling_metrics(facts, block_rows=10_000).collect()}
     assert small == whole and len(small) == 1300
+
+
+def test_error_rates_blocks_equal_single_block(spark):
+    rows = [(i + 1, 1 if i % 9 == 0 else 0, 1 if (i % 4 == 0 or i > 700) else 0, "m1") for i in range(1100)]
+    facts = spark.createDataFrame(rows, "tx_id long, is_fraud_actual int, is_fraud_pred int, model_version string") \
+        .withColumn("ingested_at", F.to_timestamp(F.lit("2026-01-01 00:00:00")))
+    seq = monitoring.version_sequence(facts)
+    small = {r.ordinal: (r.error_rate_before, r.error_rate_after) for r in monitoring.error_rates(seq, 300).collect()}
+    whole = {r.ordinal: (r.error_rate_before, r.error_rate_after) for r in monitoring.error_rates(seq, 5000).collect()}
+    assert small == whole and len(small) == 1100
+    assert small[1] == (0.0, 0.0) and small[50][0] == 0.0
