@@ -58,11 +58,15 @@ def mining_quality(spark: SparkSession, facts: DataFrame) -> DataFrame:
         "unique_rows")
 
 
-def feature_array(type_col: str = "type") -> Column:
-    """amount, both deltas, then one indicator per type in key order."""
+def feature_columns(type_col: str = "type") -> list[Column]:
+    """The eight features as column expressions: amount, both deltas, one indicator per type in key order."""
     indicators = [F.when(F.col(type_col) == name, 1.0).otherwise(0.0) for name in TYPE_NAMES]
-    return F.array(F.col("amount").cast("double"), F.col("orig_balance_delta").cast("double"),
-                   F.col("dest_balance_delta").cast("double"), *indicators)
+    return [F.col("amount").cast("double"), F.col("orig_balance_delta").cast("double"),
+            F.col("dest_balance_delta").cast("double"), *indicators]
+
+
+def feature_array(type_col: str = "type") -> Column:
+    return F.array(*feature_columns(type_col))
 
 
 def feature_vectors(frame: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import time as tm
-from ledgerwatch.operators import ingest, mining, star
+from ledgerwatch.operators import adwin, ingest, mining, monitoring, star
+from ledgerwatch.plans import registry
 from ledgerwatch.session import checkpoint_root, scratch_path
 from ledgerwatch.sources import uploads
 from ledgerwatch.sources.tables import Warehouse
@@ -91,10 +92,14 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_summary(files: DataFrame, raw: DataFrame, flagged: DataFrame | None = None,
-                 detections: DataFrame | None = None) -> DataFrame:
-    """Per uploaded file: status, total, valid, rejected, flagged and drift counts."""
+                 detections: DataFrame | None = None, checked: DataFrame | None = None) -> DataFrame:
+    """Per uploaded file: status, total, valid, rejected, flagged and drift counts.
+
+    ``checked`` may pass lines already validated (``uploads.validate``) to
+    avoid validating them again.
+    """
     scan = uploads.csv_scan(files, raw)
-    checked = uploads.validate(uploads.accepted_lines(files, raw))
+    checked = checked if checked is not None else uploads.validate(uploads.accepted_lines(files, raw))
     counts = checked.groupBy("file_id").agg(F.count_if("valid").alias("_valid"),
                                             F.count_if(~F.col("valid")).alias("_rejected"))
     out = scan.join(counts, "file_id", "left")
@@ -104,12 +109,12 @@ def file_summary(files: DataFrame, raw: DataFrame, flagged: DataFrame | None = N
         else:
             out = out.withColumn(name, F.lit(0).cast("long"))
     loaded = F.col("ok")
-    return (out.select(
+    return out.select(
         "file_id", F.when(loaded, "LOADED").otherwise("FAILED").alias("status"), F.col("lines").alias("total"),
         F.when(loaded, F.coalesce("_valid", F.lit(0))).otherwise(0).cast("long").alias("valid"),
         F.when(loaded, F.coalesce("_rejected", F.lit(0))).otherwise(0).cast("long").alias("rejected"),
         F.when(loaded, F.coalesce("fraud_flagged", F.lit(0))).otherwise(0).cast("long").alias("fraud_flagged"),
-        F.when(loaded, F.coalesce("drift_triggered", F.lit(0))).otherwise(0).cast("long").alias("drift_triggered")))
+        F.when(loaded, F.coalesce("drift_triggered", F.lit(0))).otherwise(0).cast("long").alias("drift_triggered"))
 
 
 def _loaded_before(spark: SparkSession, target: str) -> DataFrame | None:
@@ -119,13 +124,39 @@ def _loaded_before(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
+def detections_per_file(facts: DataFrame) -> DataFrame:
+    """Drift detections raised while loading ``facts``, counted per file.
+
+    The scored, labelled loaded rows form one 0/1 error stream per model
+    version in tx_id order; ADWIN runs over each stream.
+    """
+    seq = monitoring.version_sequence(facts)
+    errors = seq.select("model_version", "ordinal", "tx_id", "step_number",
+                        (F.col("is_fraud_pred") != F.col("is_fraud_actual")).cast("int").alias("error"))
+    found = adwin.detect_changes(errors)
+    return (found.join(facts.select("tx_id", "file_id"), "tx_id", "inner")
+            .groupBy("file_id").agg(F.count(F.lit(1)).alias("drift_triggered")))
+
+
+def _written(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwrite",
+             partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: the written table is the lineage cut."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
 def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, partition_by_month: bool = False
-                 ) -> str:
-    """Load every upload not yet audited under ``target``; return the batch id.
+                 ) -> tuple[str, DataFrame]:
+    """Load every upload not yet audited under ``target``; return the batch id and the per-file summary.
 
     ``scorer`` maps typed valid lines to lines with ``verdict``,
     ``fraud_probability`` and ``model_version``; without it facts are stored
-    unscored.
+    unscored.  Lines are validated once (checkpointed).  Order of writes:
+    quarantine, new accounts, time rows, facts, file reports, then the audit
+    rows, which mark the files as loaded.
     """
     checkpoint_root(spark)
     wh = Warehouse(spark, data_dir)
@@ -134,47 +165,62 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
     if done is not None:
         files = files.join(done, "file_id", "left_anti")
     batch_id = uuid.uuid4().hex
-    uploads.write_quarantine(files, raw, f"{target}/quarantine/batch_id={batch_id}")
-    lines = uploads.valid_lines(files, raw)
-    lines = scorer(lines) if scorer is not None else ingest.unscored(lines)
-    lines = lines.checkpoint()
+    cells = [c for c in raw.columns if c not in ("file_id", "line_no")]
+    accepted = uploads.accepted_lines(files, raw).withColumns({f"_raw_{c}": F.col(c) for c in cells})
+    checked = uploads.validate(accepted).checkpoint()
+    (checked.where(~F.col("valid"))
+     .select("file_id", "line_no", "reasons", *[F.col(f"_raw_{c}").alias(c) for c in cells])
+     .write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}"))
+    lines = checked.where("valid").select("file_id", "line_no", "received_at", "source",
+                                          *uploads.VALID_SCHEMA_COLUMNS)
+    lines = scorer(lines).checkpoint() if scorer is not None else ingest.unscored(lines)
     stored_accounts = wh.accounts()
     try:
-        stored_accounts = stored_accounts.unionByName(spark.read.parquet(f"{target}/accounts"))
+        stored_accounts = stored_accounts.unionByName(spark.read.parquet(f"{target}/accounts").drop("batch_id"))
     except AnalysisException:  # first batch: only the warehouse accounts exist
         pass
-    added = ingest.new_accounts(stored_accounts, lines)
-    added.write.mode("append").parquet(f"{target}/accounts")
-    accounts = stored_accounts.unionByName(spark.read.parquet(f"{target}/accounts")).dropDuplicates(["account_id"])
-    stored_facts = wh.facts()
-    facts = ingest.fact_rows(lines, accounts, stored_facts).withColumn("ingested_at", F.localtimestamp())
-    facts = facts.withColumn("month_number", tm.month_number(F.col("step_number")))
-    time_rows = star.time_dimension(spark, facts.select("step_number"))
-    time_rows.write.mode("overwrite").parquet(f"{target}/dim_time")
-    writer = facts.drop("received_at").write.mode("overwrite")
-    if partition_by_month:
-        writer = writer.partitionBy("month_number")
-    writer.parquet(f"{target}/facts/batch_id={batch_id}")
-    summary = file_summary(files, raw).where(F.col("status") == "LOADED")
-    audit = summary.join(files.select("file_id", "source", "received_at"), "file_id", "inner")
+    added = _written(spark, ingest.new_accounts(stored_accounts, lines),
+                     f"{target}/accounts/batch_id={batch_id}")
+    accounts = stored_accounts.unionByName(added)
+    stored_facts = wh.facts().select("tx_id")
+    try:
+        stored_facts = stored_facts.unionByName(spark.read.parquet(f"{target}/facts").select("tx_id"))
+    except AnalysisException:  # first batch: only the warehouse facts exist
+        pass
+    facts = (ingest.fact_rows(lines, accounts, stored_facts).drop("received_at")
+             .withColumn("ingested_at", F.localtimestamp())
+             .withColumn("month_number", tm.month_number(F.col("step_number"))))
+    # The time dimension is a function of the largest step, so it is rewritten whole.
+    loaded_steps = wh.facts().select("step_number").unionByName(lines.select(F.col("step").alias("step_number")))
+    star.time_dimension(spark, loaded_steps).write.mode("overwrite").parquet(f"{target}/dim_time")
+    facts = _written(spark, facts, f"{target}/facts/batch_id={batch_id}",
+                     partition_by="month_number" if partition_by_month else None)
+    flagged = facts.groupBy("file_id").agg(F.count_if(F.col("is_fraud_pred") == 1).alias("fraud_flagged"))
+    drifts = detections_per_file(facts) if scorer is not None else None
+    summary = _written(spark, file_summary(files, raw, flagged, drifts, checked),
+                       f"{target}/file_reports/batch_id={batch_id}")
+    audit = (summary.where(F.col("status") == "LOADED")
+             .join(files.select("file_id", "source", "received_at"), "file_id", "inner"))
     audit.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{target}/audit")
-    return batch_id
+    return batch_id, summary
 
 
-def upload_ingest_job(spark: SparkSession, data_dir: str, target: str | None = None, load: bool = True
-                      ) -> DataFrame:
-    """Load uploaded files into the warehouse under ``target`` and report per file."""
-    wh = Warehouse(spark, data_dir)
-    if load:
-        target = target or scratch_path(spark, "uploads")
-        load_uploads(spark, data_dir, target)
-    return file_summary(wh.upload_files(), wh.raw_lines())
+def upload_ingest_job(spark: SparkSession, data_dir: str, target: str | None = None,
+                      runs_dir: str | None = None) -> DataFrame:
+    """Load uploaded files into the warehouse under ``target`` and report per file.
+
+    Lines are scored with the active model of ``runs_dir`` when one is saved.
+    A second run over the same files finds them audited and loads nothing.
+    """
+    target = target or scratch_path(spark, "uploads")
+    _, summary = load_uploads(spark, data_dir, target, registry.active_scorer(spark, runs_dir))
+    return summary
 
 
 def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the whole backlog at once into a month-partitioned store; report per month."""
     target = target or scratch_path(spark, "bulk")
-    batch = load_uploads(spark, data_dir, target, partition_by_month=True)
+    batch, _ = load_uploads(spark, data_dir, target, partition_by_month=True)
     facts = spark.read.parquet(f"{target}/facts/batch_id={batch}")
     return (facts.groupBy("month_number").agg(F.count(F.lit(1)).alias("loaded"),
                                               F.count_if(F.col("is_fraud_actual") == 1).alias("fraud_labelled"))

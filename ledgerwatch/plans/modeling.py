@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.order import ordered
 from ledgerwatch.operators import classify, cluster, mining, rules
+from ledgerwatch.plans import registry
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.tables import Warehouse
-from ledgerwatch.functions.order import ordered
 
 
 def mining_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +48,9 @@ def _fit(spark: SparkSession, data_dir: str, settings: classify.TreeSettings):
 def train_tree(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf: int = 5, test_fraction: float = 0.25,
                criterion: str = "gini") -> DataFrame:
     """Fit the weighted tree on the train side and score the test side."""
-    scratch_path(spark, "tree")
+    path = scratch_path(spark, "tree")
     tagged, model = _fit(spark, data_dir, classify.TreeSettings(depth, min_leaf, test_fraction, criterion))
+    model.write().overwrite().save(f"{path}/model")
     test = tagged.where(F.col("side") == "test")
     return classify.score_with(model, test).select("tx_id", "step", "label", "score", "predicted")
 
@@ -69,36 +71,51 @@ def tree_node_table(spark: SparkSession, data_dir: str, **settings) -> DataFrame
 
 
 def train_tree_job(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf: int = 5,
-                   test_fraction: float = 0.25, criterion: str = "gini", target: str | None = None) -> DataFrame:
-    """Train, evaluate and save a run: model, run report and one evaluation row per test row."""
+                   test_fraction: float = 0.25, criterion: str = "gini", runs_dir: str | None = None) -> DataFrame:
+    """Train, evaluate and save a run: model, evaluation rows, then the run row (which activates it).
+
+    Scoring always uses the newest saved run's model, so saving the run
+    activates the new version; rolling metrics are kept per model version, so
+    the new version's metrics start empty.
+    """
     settings = classify.TreeSettings(depth, min_leaf, test_fraction, criterion)
-    target = target or scratch_path(spark, "runs")
+    runs_dir = runs_dir or scratch_path(spark, "runs")
     tagged, model = _fit(spark, data_dir, settings)
-    scored = classify.score_with(model, tagged).withColumn("baseline", F.lit(0))
+    scored = classify.score_with(model, tagged).withColumn("baseline", F.lit(0)).checkpoint()
     summary = (scored.groupBy("side").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1)
                                           .alias("frauds"), F.min("step").alias("first_step"),
                                           F.max("step").alias("last_step")))
     metrics = classify.confusion(scored, "label", "predicted", by=["side"])
-    baseline = classify.confusion(scored.where(F.col("side") == "test"), "label", "baseline", by=["side"]) \
-        .withColumn("side", F.lit("baseline"))
+    baseline = (classify.confusion(scored.where(F.col("side") == "test"), "label", "baseline", by=["side"])
+                .withColumn("side", F.lit("baseline")))
     sides = summary.unionByName(summary.where(F.col("side") == "test").withColumn("side", F.lit("baseline")))
     report = (sides.join(metrics.unionByName(baseline).drop("rows"), "side", "inner")
               .select(F.col("side").alias("split"), "rows", "frauds", F.col("first_step").cast("int"),
                       F.col("last_step").cast("int"), "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")
               .transform(ordered("split"))).checkpoint()
     version = f"cart-{uuid.uuid4().hex[:10]}"
-    model.write().overwrite().save(f"{target}/models/{version}")
     evaluations = scored.where(F.col("side") == "test").select(
-        F.lit(version).alias("run_id"), "tx_id", F.col("label").alias("actual"), "predicted", "score")
-    evaluations.write.mode("append").partitionBy("run_id").parquet(f"{target}/model_evaluations")
+        "tx_id", F.col("label").alias("actual"), "predicted", "score")
+    cutoff = tagged.select("cutoff_step").first()["cutoff_step"]
+    warnings = classify.classification_warnings(report.where(F.col("split") == "test"))
     run_report = {"run_id": version, "kind": "classification", "algorithm": "CART decision tree",
-                  "settings": settings.__dict__, "splits": [r.asDict() for r in report.collect()]}
-    spark.createDataFrame([(version, "classification", json.dumps(run_report))],
-                          "run_id string, kind string, report_json string") \
-        .withColumn("created_at", F.localtimestamp()).write.mode("append").parquet(f"{target}/mining_runs")
+                  "settings": settings.__dict__, "split": {"cutoff_step": cutoff},
+                  "quality": mining.mining_quality(spark, Warehouse(spark, data_dir).facts()).first().asDict(),
+                  "metrics": [r.asDict() for r in report.collect()], "warnings": warnings}
+    registry.write_run(spark, runs_dir, version, "classification", run_report, evaluations, "model_evaluations",
+                       model)
     return report
 
 
+def restore_or_train(spark: SparkSession, data_dir: str, runs_dir: str, **settings):
+    """The newest saved model when its version matches the newest run; otherwise train and save a new run."""
+    model, version = registry.active_model(spark, runs_dir)
+    if model is not None:
+        return model, version
+    train_tree_job(spark, data_dir, runs_dir=runs_dir, **settings)
+    return registry.active_model(spark, runs_dir)
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.classification_metrics(Warehouse(spark, data_dir).model_evaluations())
 
@@ -143,20 +160,25 @@ def cluster_profiles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     return cluster.cluster_profiles(fitted_clusters(spark, data_dir, k))
 
 
-def cluster_job(spark: SparkSession, data_dir: str, k: int = 3, target: str | None = None) -> DataFrame:
-    """Cluster the mining frame, save assignments and a run report; one row per cluster."""
-    target = target or scratch_path(spark, "runs")
-    assigned = fitted_clusters(spark, data_dir, k).checkpoint()
+def cluster_job(spark: SparkSession, data_dir: str, k: int = 3, runs_dir: str | None = None) -> DataFrame:
+    """Cluster the mining frame; save assignments, then a run row with profiles, elbow, silhouette, projection."""
+    runs_dir = runs_dir or scratch_path(spark, "runs")
+    scaled = scaled_vectors(spark, data_dir).checkpoint()
+    cluster.check_clusterable(scaled, k)
+    _, model = cluster.best_kmeans(scaled, k)
+    assigned = cluster.assign(scaled, cluster.ordered_centres(model)).checkpoint()
     run_id = f"kmeans-{uuid.uuid4().hex[:10]}"
-    assigned.select(F.lit(run_id).alias("run_id"), "tx_id", "cluster") \
-        .write.mode("append").partitionBy("run_id").parquet(f"{target}/cluster_assignments")
-    profiles = cluster.cluster_profiles(assigned)
+    profiles = cluster.cluster_profiles(assigned).checkpoint()
+    projection = cluster.pca_projection(scaled)
+    shown = projection.orderBy(F.xxhash64("tx_id")).limit(800)
     report = {"run_id": run_id, "kind": "clustering", "algorithm": "K-means", "k": k,
               "profiles": [json.loads(r) for r in profiles.toJSON().collect()],
-              "silhouette": cluster.silhouette(assigned).first()["silhouette"]}
-    spark.createDataFrame([(run_id, "clustering", json.dumps(report))],
-                          "run_id string, kind string, report_json string") \
-        .withColumn("created_at", F.localtimestamp()).write.mode("append").parquet(f"{target}/mining_runs")
+              "silhouette": cluster.silhouette(assigned).first()["silhouette"],
+              "elbow": [r.asDict() for r in cluster.elbow_curve(scaled).collect()],
+              "explained_variance": projection.select("explained_variance").first()[0],
+              "projection": [r.asDict() for r in shown.select("tx_id", "x", "y").collect()]}
+    registry.write_run(spark, runs_dir, run_id, "clustering", report,
+                       assigned.select("tx_id", "cluster"), "cluster_assignments")
     return profiles.select("cluster", "rows", "labelled_rows", "confirmed").transform(ordered("cluster"))
 
 
@@ -182,3 +204,14 @@ def top_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01, min
         raise ValueError("rule mining needs at least 20 rows")
     itemsets = rules.frequent_itemsets(rules.discretize(frame), min_support)
     return rules.top_rules(rules.association_rules(itemsets, min_confidence), min_lift)
+
+
+def top_rules_run(spark: SparkSession, data_dir: str, runs_dir: str | None = None, **thresholds) -> DataFrame:
+    """Mine the top rules and save them as an association run."""
+    runs_dir = runs_dir or scratch_path(spark, "runs")
+    best = top_rules(spark, data_dir, **thresholds).checkpoint()
+    run_id = f"apriori-{uuid.uuid4().hex[:10]}"
+    report = {"run_id": run_id, "kind": "association", "thresholds": thresholds,
+              "rules": [json.loads(r) for r in best.toJSON().collect()]}
+    registry.write_run(spark, runs_dir, run_id, "association", report)
+    return best

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.plans import registry
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.streams import stream_table
 from ledgerwatch.sources.tables import Warehouse
 from ledgerwatch.streaming import alerts, ingest
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None, scorer=None) -> DataFrame:
-    """Stream the uploaded lines through validation and scoring; return the emitted rows."""
+def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
+                  runs_dir: str | None = None) -> DataFrame:
+    """Stream the uploaded lines through validation and scoring, appending facts; return the emitted rows.
+
+    Lines are scored with the active model of ``runs_dir`` when one is saved.
+    """
     target = target or scratch_path(spark, "stream_ingest")
+    wh = Warehouse(spark, data_dir)
     lines = stream_table(spark, data_dir, "raw_transfers")
-    query = ingest.start_ingest(lines, Warehouse(spark, data_dir).upload_files(), target,
-                                f"{target}/_checkpoint", scorer)
+    query = ingest.start_ingest(lines, wh.upload_files(), target, f"{target}/_checkpoint",
+                                registry.active_scorer(spark, runs_dir), wh.accounts(), wh.facts())
     query.awaitTermination()
     return ingest.read_emitted(spark, target)
 

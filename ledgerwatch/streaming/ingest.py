@@ -11,12 +11,14 @@ is used: a late line is still loaded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import ingest
 from ledgerwatch.sources import uploads
 
+ACCOUNT_COLUMNS = ["acc_key", "account_id", "account_type", "name_prefix", "first_seen_step", "risk_tier"]
 EMITTED_COLUMNS = ["file_id", "line_no", "step", "type", "amount", "label", "verdict", "fraud_probability",
                    "model_version"]
 
@@ -28,25 +30,56 @@ def checked_stream(lines: DataFrame, files: DataFrame) -> DataFrame:
     return uploads.validate(distinct.join(passing, "file_id", "inner"))
 
 
-def emitted_rows(valid: DataFrame, scorer=None) -> DataFrame:
-    scored = scorer(valid) if scorer is not None else ingest.unscored(valid)
+def emitted_rows(scored: DataFrame) -> DataFrame:
     return scored.select("file_id", "line_no", "step", "type", "amount", F.col("isFraud").alias("label"),
                          "verdict", "fraud_probability", "model_version")
 
 
+def _earlier(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
+    """Rows written by micro-batches before ``epoch`` (their folders are ``epoch=<n>``)."""
+    try:
+        return spark.read.parquet(path).where(F.col("epoch") < epoch).drop("epoch")
+    except AnalysisException:  # nothing written yet
+        return None
+
+
 def start_ingest(lines: DataFrame, files: DataFrame, target: str, checkpoint: str, scorer=None,
-                 available_now: bool = True):
-    """Start the streaming load; facts, emitted rows and rejected counts go below ``target``."""
+                 accounts: DataFrame | None = None, facts: DataFrame | None = None, available_now: bool = True):
+    """Start the streaming load below ``target``: emitted rows, rejected counts, new accounts and facts.
+
+    Each micro-batch writes only its own ``epoch=<n>`` folders, so a retried
+    batch overwrites them with the same rows.  New keys continue after the
+    warehouse's largest key (computed once at start) and the keys written by
+    earlier micro-batches.
+    """
+    spark = lines.sparkSession
     checked = checked_stream(lines, files)
+    base_tx = facts.agg(F.coalesce(F.max("tx_id"), F.lit(0)).alias("m")).first()["m"] if facts is not None else 0
 
     def load(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            valid = batch.where("valid")
-            emitted = emitted_rows(valid, scorer)
-            emitted.write.mode("overwrite").parquet(f"{target}/emitted/epoch={epoch}")
+            valid = batch.where("valid").select("file_id", "line_no", "received_at", *uploads.VALID_SCHEMA_COLUMNS)
+            scored = (scorer(valid) if scorer is not None else ingest.unscored(valid)).persist()
+            emitted_rows(scored).write.mode("overwrite").parquet(f"{target}/emitted/epoch={epoch}")
             (batch.where(~F.col("valid")).groupBy("file_id").agg(F.count(F.lit(1)).alias("rejected"))
              .write.mode("overwrite").parquet(f"{target}/rejected/epoch={epoch}"))
+            if accounts is not None:
+                known = accounts.select(*ACCOUNT_COLUMNS)
+                earlier_accounts = _earlier(spark, f"{target}/accounts", epoch)
+                if earlier_accounts is not None:
+                    known = known.unionByName(earlier_accounts.select(*ACCOUNT_COLUMNS))
+                added = ingest.new_accounts(known, scored)
+                added.write.mode("overwrite").parquet(f"{target}/accounts/epoch={epoch}")
+                added = spark.read.parquet(f"{target}/accounts/epoch={epoch}")
+                stored_ids = spark.createDataFrame([(int(base_tx),)], "tx_id long")
+                earlier_facts = _earlier(spark, f"{target}/facts", epoch)
+                if earlier_facts is not None:
+                    stored_ids = stored_ids.unionByName(earlier_facts.select("tx_id"))
+                rows = ingest.fact_rows(scored, known.unionByName(added), stored_ids)
+                (rows.drop("received_at").withColumn("ingested_at", F.localtimestamp())
+                 .write.mode("overwrite").parquet(f"{target}/facts/epoch={epoch}"))
+            scored.unpersist()
         finally:
             batch.unpersist()
 
