@@ -120,3 +120,37 @@ SELECT drift_id, detected_at_step, error_rate_before, error_rate_after, is_injec
                  THEN coalesce(json_array_length(rules_json, '$.shifted'), 0) ELSE 0 END AS INTEGER) AS total_shifted
 FROM drift_events
 """
+
+# Reference SQL: the feed after cursors 0 and 0.
+CHANGE_FEED_SQL = """
+WITH tx AS (
+  SELECT 'tx' AS kind, tx_id AS id, step_number AS step FROM fact_transactions
+  WHERE type_key BETWEEN 1 AND 5 AND tx_id > 0 AND (is_fraud_pred = 1 OR is_fraud_actual = 1)
+  ORDER BY tx_id LIMIT 200
+), ev AS (
+  SELECT 'drift' AS kind, drift_id AS id, detected_at_step AS step FROM drift_events
+  WHERE drift_id > 0 ORDER BY drift_id LIMIT 50
+), cursors AS (
+  SELECT CASE WHEN (SELECT count(*) FROM tx) = 200 THEN (SELECT max(id) FROM tx)
+              ELSE (SELECT coalesce(max(tx_id), 0) FROM fact_transactions) END AS next_tx_id,
+         CASE WHEN (SELECT count(*) FROM ev) = 50 THEN (SELECT max(id) FROM ev)
+              ELSE (SELECT coalesce(max(drift_id), 0) FROM drift_events) END AS next_drift_id
+)
+SELECT kind, id, step, next_tx_id, next_drift_id FROM (SELECT * FROM tx UNION ALL SELECT * FROM ev), cursors
+"""
+
+# Reference SQL: the saved runs history.
+RUN_REGISTRY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (ORDER BY created_at DESC, run_id DESC) AS position,
+         row_number() OVER (PARTITION BY kind ORDER BY created_at DESC, run_id DESC) = 1 AS newest_of_kind
+  FROM mining_runs
+), evaluated AS (SELECT run_id, count(*) AS n FROM model_evaluations GROUP BY run_id)
+SELECT CAST(r.position AS INTEGER) AS position, r.run_id, r.kind, r.created_at, r.newest_of_kind,
+       coalesce(e.n, 0) AS evaluated_rows,
+       CASE WHEN r.newest_of_kind THEN coalesce(
+         TRY_CAST(json_extract_string(r.report_json, '$.quality.warehouse_rows') AS BIGINT)
+           <> (SELECT count(*) FROM fact_transactions), true) END AS stale
+FROM ranked r LEFT JOIN evaluated e USING (run_id)
+WHERE r.position <= 15
+"""

@@ -204,3 +204,59 @@ FROM sides s JOIN fact_transactions f ON f.step_number >= s.lo AND f.step_number
 JOIN types t ON f.type_key = t.type_key
 GROUP BY s.drift_id, s.period, t.type_name
 """
+
+# Reference SQL: both sides per type and the totals row, per detection.
+DRIFT_TYPE_DELTA_SQL = """
+WITH comparison AS (""" + DRIFT_COMPARISON_SQL + """), per_type AS (
+  SELECT drift_id, type_name,
+         sum(CASE WHEN period = 'before' THEN transactions ELSE 0 END) AS before_transactions,
+         sum(CASE WHEN period = 'before' THEN confirmed ELSE 0 END) AS before_confirmed,
+         sum(CASE WHEN period = 'before' THEN flagged ELSE 0 END) AS before_flagged,
+         sum(CASE WHEN period = 'after' THEN transactions ELSE 0 END) AS after_transactions,
+         sum(CASE WHEN period = 'after' THEN confirmed ELSE 0 END) AS after_confirmed,
+         sum(CASE WHEN period = 'after' THEN flagged ELSE 0 END) AS after_flagged
+  FROM comparison GROUP BY drift_id, type_name
+), totals AS (
+  SELECT e.drift_id, NULL AS type_name,
+         coalesce(sum(p.before_transactions), 0) AS before_transactions,
+         coalesce(sum(p.before_confirmed), 0) AS before_confirmed,
+         coalesce(sum(p.before_flagged), 0) AS before_flagged,
+         coalesce(sum(p.after_transactions), 0) AS after_transactions,
+         coalesce(sum(p.after_confirmed), 0) AS after_confirmed,
+         coalesce(sum(p.after_flagged), 0) AS after_flagged
+  FROM drift_events e LEFT JOIN per_type p ON e.drift_id = p.drift_id GROUP BY e.drift_id
+), rows AS (SELECT * FROM per_type UNION ALL SELECT * FROM totals)
+SELECT drift_id, type_name,
+       CAST(before_transactions AS BIGINT) AS before_transactions, CAST(before_confirmed AS BIGINT) AS before_confirmed,
+       CAST(before_flagged AS BIGINT) AS before_flagged, CAST(after_transactions AS BIGINT) AS after_transactions,
+       CAST(after_confirmed AS BIGINT) AS after_confirmed, CAST(after_flagged AS BIGINT) AS after_flagged,
+       CAST(after_confirmed - before_confirmed AS BIGINT) AS confirmed_change,
+       before_confirmed / nullif(before_transactions, 0) AS before_rate,
+       after_confirmed / nullif(after_transactions, 0) AS after_rate
+FROM rows
+"""
+
+# Reference SQL: the type whose confirmed-fraud rate moved most, per detection.
+STRONGEST_TYPE_SHIFT_SQL = """
+WITH delta AS (""" + DRIFT_TYPE_DELTA_SQL + """), totals AS (
+  SELECT * FROM delta WHERE type_name IS NULL
+), best AS (
+  SELECT drift_id, arg_min(type_name, (-abs(after_rate - before_rate), type_name)) AS type_name
+  FROM delta
+  WHERE type_name IS NOT NULL AND before_transactions >= 10 AND after_transactions >= 10
+    AND (before_confirmed > 0 OR after_confirmed > 0)
+  GROUP BY drift_id
+)
+SELECT t.drift_id,
+       CASE WHEN t.before_transactions = 0 OR t.after_transactions = 0 THEN 'no_data'
+            WHEN b.type_name IS NULL THEN 'too_little' ELSE 'shift' END AS status,
+       CASE WHEN t.before_transactions = 0 OR t.after_transactions = 0 THEN NULL ELSE b.type_name END AS type_name,
+       CASE WHEN t.before_transactions = 0 OR t.after_transactions = 0 THEN NULL ELSE d.before_rate END AS before_rate,
+       CASE WHEN t.before_transactions = 0 OR t.after_transactions = 0 THEN NULL ELSE d.after_rate END AS after_rate,
+       CASE WHEN t.before_transactions = 0 OR t.after_transactions = 0 THEN NULL ELSE t.before_rate END
+         AS overall_before_rate,
+       CASE WHEN t.before_transactions = 0 OR t.after_transactions = 0 THEN NULL ELSE t.after_rate END
+         AS overall_after_rate
+FROM totals t LEFT JOIN best b ON t.drift_id = b.drift_id
+LEFT JOIN delta d ON d.drift_id = b.drift_id AND d.type_name = b.type_name
+"""

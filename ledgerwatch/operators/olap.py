@@ -299,3 +299,33 @@ UNION ALL
 SELECT 'night', day_number, count(*), sum(amount), count(*) FILTER (WHERE is_fraud_actual = 1),
        count(is_fraud_actual) FROM star WHERE is_night GROUP BY day_number
 """
+
+# Reference SQL: the stored report requests answered as roll-ups with the partial flag.
+PERIOD_REPORTS_SQL = STAR_CTE_SQL + """, coverage AS (
+  SELECT min(step_number) AS first_step, max(step_number) AS last_step FROM fact_transactions
+), valid AS (
+  SELECT r.*, r.span_count * CASE r.unit WHEN 'HOUR' THEN 1 WHEN 'DAY' THEN 24 WHEN 'WEEK' THEN 168 ELSE 720 END
+           AS span, coalesce(r.grain, r.unit) AS g
+  FROM report_requests r
+  WHERE r.anchor IN ('first', 'last') AND r.span_count BETWEEN 1 AND 30
+    AND r.unit IN ('HOUR', 'DAY', 'WEEK', 'MONTH')
+    AND (r.grain IS NULL OR r.grain IN ('HOUR', 'DAY', 'WEEK', 'MONTH'))
+    AND (r.type_filter IS NULL OR r.type_filter IN ('PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN'))
+), ranges AS (
+  SELECT v.*,
+         CASE WHEN anchor = 'first' THEN 1 ELSE greatest(1, c.last_step - span + 1) END AS lo,
+         CASE WHEN anchor = 'first' THEN span ELSE c.last_step END AS hi,
+         (c.last_step < CASE WHEN anchor = 'first' THEN span ELSE c.last_step END)
+           OR (c.first_step > CASE WHEN anchor = 'first' THEN 1 ELSE c.last_step - span + 1 END) AS partial
+  FROM valid v, coverage c
+)
+SELECT r.request_id,
+       CASE r.g WHEN 'HOUR' THEN s.hour_of_day WHEN 'DAY' THEN s.day_number WHEN 'WEEK' THEN s.week_number
+                ELSE s.month_number END AS period,
+       count(*) AS tx_count, sum(s.amount) AS total_amount,
+       count(*) FILTER (WHERE s.is_fraud_actual = 1) AS fraud_count, count(s.is_fraud_actual) AS labelled_count,
+       r.partial
+FROM ranges r JOIN star s ON s.step_number BETWEEN r.lo AND r.hi
+  AND (r.type_filter IS NULL OR s.type_name = r.type_filter) AND (r.is_night IS NULL OR s.is_night = r.is_night)
+GROUP BY r.request_id, 2, r.partial
+"""

@@ -101,3 +101,25 @@ CROSS JOIN LATERAL (VALUES ('null_keys', null_keys), ('orphan_time', orphan_time
                            ('negative_amount', negative_amount), ('duplicate_ids', duplicate_ids),
                            ('balance_anomaly', balance_anomaly)) c("check", count)
 """
+
+# Reference SQL of the single checks.
+NULL_KEYS_SQL = """
+SELECT count(*) AS count, CASE WHEN count(*) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM fact_transactions WHERE time_key IS NULL OR type_key IS NULL OR amount IS NULL
+"""
+ORPHAN_TIME_SQL = _SPAN_SQL + """
+SELECT count(*) AS count, CASE WHEN count(*) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM fact_transactions, span WHERE time_key IS NULL OR time_key < 1 OR time_key > span.d
+"""
+NEGATIVE_AMOUNT_SQL = """
+SELECT count(*) AS count, CASE WHEN count(*) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM fact_transactions WHERE amount < 0 AND NOT isnan(amount)
+"""
+DUPLICATE_IDS_SQL = """
+SELECT count(*) AS count, CASE WHEN count(*) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (SELECT tx_id FROM fact_transactions GROUP BY tx_id HAVING count(*) > 1)
+"""
+BALANCE_ANOMALY_SQL = """
+SELECT count(*) AS count, CASE WHEN count(*) = 0 THEN 'PASS' ELSE 'WARNING' END AS status
+FROM fact_transactions WHERE NOT isnan(orig_balance_delta) AND NOT isnan(amount) AND orig_balance_delta > amount
+"""
