@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.sequence import dense_ordinals
 from ledgerwatch.operators.star import type_key_of
+from ledgerwatch.sources.uploads import CHECKED_LINES_CTE_SQL
 
 # Lines per ordering bucket inside one file.
 LINE_BUCKET = 100_000
@@ -143,3 +144,81 @@ def what_if_shift(lines: DataFrame, from_step: int = 350) -> DataFrame:
         "newbalanceOrig": F.when(shifted, F.round(F.greatest(F.lit(0.0), F.col("oldbalanceOrg") - new_amount), 2))
                            .otherwise(F.col("newbalanceOrig")),
     })
+
+
+# Reference SQL (DuckDB), built on the validated lines of ``sources.uploads``.
+_NEW_ACCOUNTS_CTE_SQL = """, named AS (
+  SELECT nameOrig AS account_id, received_at, file_id, line_no, 0 AS role, step FROM valid_lines
+  UNION ALL
+  SELECT nameDest, received_at, file_id, line_no, 1, step FROM valid_lines
+), firsts AS (
+  SELECT account_id, arg_min(step, (received_at, file_id, line_no, role)) AS first_seen_step,
+         min((received_at, file_id, line_no, role)) AS first_pos
+  FROM named WHERE account_id NOT IN (SELECT account_id FROM accounts) GROUP BY account_id
+), new_accounts AS (
+  SELECT (SELECT coalesce(max(acc_key), 0) FROM accounts) + row_number() OVER (ORDER BY first_pos) AS acc_key,
+         account_id,
+         CASE substr(account_id, 1, 1) WHEN 'C' THEN 'CUSTOMER' WHEN 'M' THEN 'MERCHANT' ELSE 'UNKNOWN' END
+           AS account_type,
+         substr(account_id, 1, 1) AS name_prefix, CAST(first_seen_step AS INTEGER) AS first_seen_step,
+         'LOW' AS risk_tier
+  FROM firsts
+), all_accounts AS (
+  SELECT acc_key, account_id, account_type, name_prefix, first_seen_step, risk_tier FROM accounts
+  UNION ALL SELECT * FROM new_accounts
+)
+"""
+
+ACCOUNT_UPSERT_SQL = CHECKED_LINES_CTE_SQL + _NEW_ACCOUNTS_CTE_SQL + "SELECT * FROM all_accounts"
+
+UNSCORED_FACT_ROWS_SQL = CHECKED_LINES_CTE_SQL + _NEW_ACCOUNTS_CTE_SQL + """
+SELECT v.file_id, v.line_no,
+       (SELECT coalesce(max(tx_id), 0) FROM fact_transactions)
+         + row_number() OVER (ORDER BY v.received_at, v.file_id, v.line_no) AS tx_id,
+       v.step AS time_key,
+       CAST(list_position(['PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN'], v.type) AS INTEGER) AS type_key,
+       o.acc_key AS orig_acc_key, d.acc_key AS dest_acc_key, v.amount,
+       v.newbalanceOrig - v.oldbalanceOrg AS orig_balance_delta,
+       v.newbalanceDest - v.oldbalanceDest AS dest_balance_delta,
+       v.isFraud AS is_fraud_actual, CAST(NULL AS INTEGER) AS is_fraud_pred, CAST(NULL AS DOUBLE) AS fraud_probability,
+       CAST(NULL AS DOUBLE) AS prediction_error, v.step AS step_number, CAST(NULL AS VARCHAR) AS model_version
+FROM valid_lines v LEFT JOIN all_accounts o ON v.nameOrig = o.account_id
+LEFT JOIN all_accounts d ON v.nameDest = d.account_id
+"""
+
+# Reference SQL: which valid lines carry a signature new to the warehouse and to earlier lines.
+IMPORT_MARKS_SQL = CHECKED_LINES_CTE_SQL + """, types(type_key, type_name) AS (
+  VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
+), stored AS (
+  SELECT DISTINCT step_number AS s_step, type_name AS s_type, amount AS s_amount, orig_balance_delta AS s_o,
+         dest_balance_delta AS s_d, coalesce(is_fraud_actual, -1) AS s_label
+  FROM fact_transactions JOIN types USING (type_key)
+  WHERE isfinite(amount) AND isfinite(orig_balance_delta) AND isfinite(dest_balance_delta)
+    AND step_number IS NOT NULL AND amount >= 0 AND step_number >= 1
+), signed AS (
+  SELECT file_id, line_no, received_at, step AS s_step, type AS s_type, amount AS s_amount,
+         newbalanceOrig - oldbalanceOrg AS s_o, newbalanceDest - oldbalanceDest AS s_d,
+         coalesce(isFraud, -1) AS s_label,
+         row_number() OVER (PARTITION BY step, type, amount, newbalanceOrig - oldbalanceOrg,
+                                         newbalanceDest - oldbalanceDest, coalesce(isFraud, -1)
+                            ORDER BY received_at, file_id, line_no) AS k
+  FROM valid_lines
+)
+SELECT g.file_id, g.line_no,
+       g.k = 1 AND NOT EXISTS (SELECT 1 FROM stored t WHERE t.s_step = g.s_step AND t.s_type = g.s_type
+                               AND t.s_amount = g.s_amount AND t.s_o = g.s_o AND t.s_d = g.s_d
+                               AND t.s_label = g.s_label) AS keep
+FROM signed g
+"""
+
+# Reference SQL: fraud lines from step 350 on rewritten into smaller transfers.
+WHAT_IF_SHIFT_SQL = CHECKED_LINES_CTE_SQL + """
+SELECT file_id, line_no, step,
+       CASE WHEN isFraud = 1 AND step >= 350 THEN 'TRANSFER' ELSE type END AS type,
+       CASE WHEN isFraud = 1 AND step >= 350 THEN round(amount * 0.4, 2) ELSE amount END AS amount,
+       oldbalanceOrg,
+       CASE WHEN isFraud = 1 AND step >= 350 THEN round(greatest(0, oldbalanceOrg - round(amount * 0.4, 2)), 2)
+            ELSE newbalanceOrig END AS newbalanceOrig,
+       isFraud
+FROM valid_lines
+"""

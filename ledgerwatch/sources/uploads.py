@@ -142,3 +142,49 @@ WITH lines AS (
 SELECT c.file_id, len(c.missing) = 0 AS ok, c.missing, coalesce(l.lines, 0) AS lines
 FROM checked c LEFT JOIN lines l USING (file_id)
 """
+
+# Reference SQL (DuckDB): distinct lines of passing files with parsed cells and rejection reasons.
+_NUMBER_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') " \
+              "THEN TRY_CAST({c} AS DOUBLE) END"
+CHECKED_LINES_CTE_SQL = """
+WITH passing AS (
+  SELECT file_id, source, received_at FROM upload_files
+  WHERE len(list_filter(['step', 'type', 'amount', 'oldbalanceOrg', 'newbalanceOrig', 'oldbalanceDest',
+                         'newbalanceDest'], lambda c: NOT coalesce(list_contains(header, c), false))) = 0
+), parsed AS (
+  SELECT l.file_id, l.line_no, p.received_at, l.type, l.nameOrig, l.nameDest, l.isFraud,
+         """ + _NUMBER_SQL.format(c="l.step") + """ AS step_d,
+         """ + _NUMBER_SQL.format(c="l.amount") + """ AS amount_d,
+         """ + _NUMBER_SQL.format(c="l.oldbalanceOrg") + """ AS ob_o,
+         """ + _NUMBER_SQL.format(c="l.newbalanceOrig") + """ AS nb_o,
+         """ + _NUMBER_SQL.format(c="l.oldbalanceDest") + """ AS ob_d,
+         """ + _NUMBER_SQL.format(c="l.newbalanceDest") + """ AS nb_d,
+         """ + _NUMBER_SQL.format(c="l.isFraud") + """ AS label_d
+  FROM (SELECT DISTINCT * FROM raw_transfers) l JOIN passing p ON l.file_id = p.file_id
+), checked AS (
+  SELECT *, list_filter([
+      CASE WHEN NOT coalesce(step_d = floor(step_d) AND step_d BETWEEN 1 AND 100000, false) THEN 'bad_step' END,
+      CASE WHEN NOT coalesce(type IN ('PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN'), false)
+           THEN 'bad_type' END,
+      CASE WHEN NOT coalesce(isfinite(amount_d) AND amount_d >= 0, false) THEN 'bad_amount' END,
+      CASE WHEN NOT coalesce(isfinite(ob_o) AND ob_o >= 0 AND isfinite(nb_o) AND nb_o >= 0 AND isfinite(ob_d)
+                             AND ob_d >= 0 AND isfinite(nb_d) AND nb_d >= 0, false) THEN 'bad_balance' END,
+      CASE WHEN coalesce(nameOrig = '' OR nameDest = '', false) THEN 'bad_name' END,
+      CASE WHEN NOT (isFraud IS NULL OR isFraud = '' OR coalesce(label_d IN (0, 1), false)) THEN 'bad_label' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM parsed
+), valid_lines AS (
+  SELECT file_id, line_no, received_at, CAST(step_d AS INTEGER) AS step, type, amount_d AS amount,
+         coalesce(nameOrig, 'C_MANUAL') AS nameOrig, ob_o AS oldbalanceOrg, nb_o AS newbalanceOrig,
+         coalesce(nameDest, 'M_MANUAL') AS nameDest, ob_d AS oldbalanceDest, nb_d AS newbalanceDest,
+         CASE WHEN isFraud IS NULL OR isFraud = '' THEN NULL ELSE CAST(label_d AS INTEGER) END AS isFraud
+  FROM checked WHERE len(reasons) = 0
+)
+"""
+
+# Reference SQL: every distinct line of a passing file with its verdict and typed record.
+VALIDATED_LINES_SQL = CHECKED_LINES_CTE_SQL + """
+SELECT c.file_id, c.line_no, len(c.reasons) = 0 AS valid, c.reasons, v.step, v.type, v.amount, v.nameOrig,
+       v.oldbalanceOrg, v.newbalanceOrig, v.nameDest, v.oldbalanceDest, v.newbalanceDest, v.isFraud
+FROM checked c LEFT JOIN valid_lines v ON c.file_id = v.file_id AND c.line_no = v.line_no
+"""
