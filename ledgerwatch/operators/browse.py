@@ -108,7 +108,7 @@ def run_registry(mining_runs: DataFrame, model_evaluations: DataFrame, facts: Da
             .transform(ordered("position")))
 
 
-# Reference SQL (DuckDB): stored detections with their parsed rule summary.
+# Expected-result SQL (DuckDB): stored detections with their parsed rule summary.
 DRIFT_EVENT_LIST_SQL = """
 SELECT drift_id, detected_at_step, error_rate_before, error_rate_after, is_injected, model_version,
        coalesce(json_valid(rules_json) AND json_type(rules_json) = 'OBJECT', false) AS rules_ok,
@@ -121,7 +121,7 @@ SELECT drift_id, detected_at_step, error_rate_before, error_rate_after, is_injec
 FROM drift_events
 """
 
-# Reference SQL: the feed after cursors 0 and 0.
+# Expected-result SQL: the feed after cursors 0 and 0.
 CHANGE_FEED_SQL = """
 WITH tx AS (
   SELECT 'tx' AS kind, tx_id AS id, step_number AS step FROM fact_transactions
@@ -139,7 +139,7 @@ WITH tx AS (
 SELECT kind, id, step, next_tx_id, next_drift_id FROM (SELECT * FROM tx UNION ALL SELECT * FROM ev), cursors
 """
 
-# Reference SQL: the saved runs history.
+# Expected-result SQL: the saved runs history.
 RUN_REGISTRY_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (ORDER BY created_at DESC, run_id DESC) AS position,

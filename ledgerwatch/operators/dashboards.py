@@ -158,7 +158,7 @@ def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB): headline totals over every stored fact.
+# Expected-result SQL (DuckDB): headline totals over every stored fact.
 OVERVIEW_TOTALS_SQL = """
 SELECT count(*) AS transactions, coalesce(sum(amount), 0.0) AS amount,
        count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed,
@@ -173,7 +173,7 @@ SELECT count(*) AS transactions, coalesce(sum(amount), 0.0) AS amount,
 FROM fact_transactions
 """
 
-# Reference SQL: volume and fraud per type with share, rate and the review priority.
+# Expected-result SQL: volume and fraud per type with share, rate and the review priority.
 RISK_BY_TYPE_SQL = """
 WITH types(type_key, type_name) AS (
   VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
@@ -200,21 +200,21 @@ WITH span AS (
 )
 """
 
-# Reference SQL: transactions, confirmed and flagged per week.
+# Expected-result SQL: transactions, confirmed and flagged per week.
 WEEKLY_RISK_TREND_SQL = _TIME_ROWS_SQL + """
 SELECT week_number, count(*) AS transactions, count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed,
        count(*) FILTER (WHERE is_fraud_pred = 1) AS flagged
 FROM timed GROUP BY week_number
 """
 
-# Reference SQL: transactions, amount and confirmed per day.
+# Expected-result SQL: transactions, amount and confirmed per day.
 DAILY_VOLUME_SQL = _TIME_ROWS_SQL + """
 SELECT day_number, count(*) AS transactions, coalesce(sum(amount), 0.0) AS amount,
        count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed
 FROM timed GROUP BY day_number
 """
 
-# Reference SQL: the type x period-of-day grid.
+# Expected-result SQL: the type x period-of-day grid.
 ACTIVITY_HEATMAP_SQL = STAR_CTE_SQL + """, grid AS (
   SELECT t.type_name, p.period_of_day FROM types t,
          (VALUES ('Night'), ('Morning'), ('Afternoon'), ('Evening')) p(period_of_day)
@@ -229,7 +229,7 @@ SELECT type_name, period_of_day, transactions,
 FROM cells
 """
 
-# Reference SQL: rows and flags per model version.
+# Expected-result SQL: rows and flags per model version.
 PREDICTIONS_BY_VERSION_SQL = """
 SELECT coalesce(model_version, 'Not scored') AS version, count(*) AS transactions,
        count(*) FILTER (WHERE is_fraud_pred = 1) AS flagged

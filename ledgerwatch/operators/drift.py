@@ -187,7 +187,7 @@ def drift_event_log(detections: DataFrame, stored: DataFrame, window: int = LOG_
         F.lit("{}").alias("rules_json"))
 
 
-# Reference SQL (DuckDB): per-type counts in the 100-step windows around each detection.
+# Expected-result SQL (DuckDB): per-type counts in the 100-step windows around each detection.
 DRIFT_COMPARISON_SQL = """
 WITH types(type_key, type_name) AS (
   VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
@@ -205,7 +205,7 @@ JOIN types t ON f.type_key = t.type_key
 GROUP BY s.drift_id, s.period, t.type_name
 """
 
-# Reference SQL: both sides per type and the totals row, per detection.
+# Expected-result SQL: both sides per type and the totals row, per detection.
 DRIFT_TYPE_DELTA_SQL = """
 WITH comparison AS (""" + DRIFT_COMPARISON_SQL + """), per_type AS (
   SELECT drift_id, type_name,
@@ -236,7 +236,7 @@ SELECT drift_id, type_name,
 FROM rows
 """
 
-# Reference SQL: the type whose confirmed-fraud rate moved most, per detection.
+# Expected-result SQL: the type whose confirmed-fraud rate moved most, per detection.
 STRONGEST_TYPE_SHIFT_SQL = """
 WITH delta AS (""" + DRIFT_TYPE_DELTA_SQL + """), totals AS (
   SELECT * FROM delta WHERE type_name IS NULL

@@ -146,7 +146,7 @@ def what_if_shift(lines: DataFrame, from_step: int = 350) -> DataFrame:
     })
 
 
-# Reference SQL (DuckDB), built on the validated lines of ``sources.uploads``.
+# Expected-result SQL (DuckDB), built on the validated lines of ``sources.uploads``.
 _NEW_ACCOUNTS_CTE_SQL = """, named AS (
   SELECT nameOrig AS account_id, received_at, file_id, line_no, 0 AS role, step FROM valid_lines
   UNION ALL
@@ -186,7 +186,7 @@ FROM valid_lines v LEFT JOIN all_accounts o ON v.nameOrig = o.account_id
 LEFT JOIN all_accounts d ON v.nameDest = d.account_id
 """
 
-# Reference SQL: which valid lines carry a signature new to the warehouse and to earlier lines.
+# Expected-result SQL: which valid lines carry a signature new to the warehouse and to earlier lines.
 IMPORT_MARKS_SQL = CHECKED_LINES_CTE_SQL + """, types(type_key, type_name) AS (
   VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
 ), stored AS (
@@ -211,7 +211,7 @@ SELECT g.file_id, g.line_no,
 FROM signed g
 """
 
-# Reference SQL: fraud lines from step 350 on rewritten into smaller transfers.
+# Expected-result SQL: fraud lines from step 350 on rewritten into smaller transfers.
 WHAT_IF_SHIFT_SQL = CHECKED_LINES_CTE_SQL + """
 SELECT file_id, line_no, step,
        CASE WHEN isFraud = 1 AND step >= 350 THEN 'TRANSFER' ELSE type END AS type,

@@ -84,7 +84,7 @@ def mining_sample(frame: DataFrame, n: int = 20_000, seed: int = 42) -> DataFram
     return frame.orderBy(rank, *SIGNATURE_COLUMNS, "tx_id").limit(int(n))
 
 
-# Reference SQL (DuckDB): the de-duplicated, cleaned mining frame.
+# Expected-result SQL (DuckDB): the de-duplicated, cleaned mining frame.
 MINING_FRAME_SQL = """
 WITH types(type_key, type_name) AS (
   VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')

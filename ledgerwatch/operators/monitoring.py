@@ -140,7 +140,7 @@ def rate_at(col: Column) -> Column:
     return F.bround(col, 4)
 
 
-# Reference SQL (DuckDB): rolling accuracy and F1 over each version's last 500 labelled scored rows.
+# Expected-result SQL (DuckDB): rolling accuracy and F1 over each version's last 500 labelled scored rows.
 ROLLING_METRICS_SQL = """
 WITH seq AS (
   SELECT model_version, tx_id, is_fraud_actual AS y, is_fraud_pred AS p,
@@ -158,7 +158,7 @@ WITH seq AS (
 SELECT model_version, ordinal, tx_id, accuracy, coalesce(2.0 * tp / nullif(pos, 0), 0.0) AS f1 FROM w
 """
 
-# Reference SQL: error rates of the last 50 rows and of up to 150 before them.
+# Expected-result SQL: error rates of the last 50 rows and of up to 150 before them.
 DRIFT_ERROR_RATES_SQL = """
 WITH seq AS (
   SELECT model_version, tx_id, CASE WHEN is_fraud_actual <> is_fraud_pred THEN 1.0 ELSE 0.0 END AS err,

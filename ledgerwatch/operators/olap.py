@@ -228,35 +228,35 @@ def preset_reports(spark: SparkSession, star: DataFrame) -> DataFrame:
             .transform(ordered("preset", "period")))
 
 
-# Reference SQL (DuckDB) of the default roll-up: every star row by week.
+# Expected-result SQL (DuckDB) of the default roll-up: every star row by week.
 WEEKLY_ROLLUP_SQL = STAR_CTE_SQL + """
 SELECT week_number AS period, count(*) AS tx_count, sum(amount) AS total_amount, avg(amount) AS avg_amount,
        count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
 FROM star GROUP BY week_number
 """
 
-# Reference SQL: the days of week 1.
+# Expected-result SQL: the days of week 1.
 WEEK_ONE_DRILLDOWN_SQL = STAR_CTE_SQL + """
 SELECT day_number AS child_period, count(*) AS tx_count, sum(amount) AS total_amount,
        count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
 FROM star WHERE week_number = 1 GROUP BY day_number
 """
 
-# Reference SQL: cash-outs by week.
+# Expected-result SQL: cash-outs by week.
 WEEKLY_CASHOUT_SQL = STAR_CTE_SQL + """
 SELECT week_number AS period, count(*) AS tx_count, sum(amount) AS total_amount, avg(amount) AS avg_amount,
        count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
 FROM star WHERE type_name = 'CASH_OUT' GROUP BY week_number
 """
 
-# Reference SQL: transfers and cash-outs side by side per week.
+# Expected-result SQL: transfers and cash-outs side by side per week.
 WEEKLY_DICE_SQL = STAR_CTE_SQL + """
 SELECT week_number AS period, type_name, count(*) AS tx_count, sum(amount) AS total_amount,
        count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
 FROM star WHERE type_name IN ('TRANSFER', 'CASH_OUT') GROUP BY week_number, type_name
 """
 
-# Reference SQL: summed amount by weekday against the five types.
+# Expected-result SQL: summed amount by weekday against the five types.
 WEEKDAY_TYPE_PIVOT_SQL = STAR_CTE_SQL + """
 SELECT day_of_week AS row_label,
        sum(amount) FILTER (WHERE type_name = 'PAYMENT') AS PAYMENT,
@@ -267,7 +267,7 @@ SELECT day_of_week AS row_label,
 FROM star GROUP BY day_of_week
 """
 
-# Reference SQL: the weekly roll-up with its total row and both rates.
+# Expected-result SQL: the weekly roll-up with its total row and both rates.
 WEEKLY_TOTALS_SQL = STAR_CTE_SQL + """, periods AS (
   SELECT week_number AS period, count(*) AS tx_count, count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count,
          count(is_fraud_actual) AS labelled_count, sum(amount) AS total_amount
@@ -284,7 +284,7 @@ SELECT period, is_total, CAST(tx_count AS BIGINT) AS tx_count, CAST(fraud_count
 FROM rows
 """
 
-# Reference SQL: the four saved report scopes.
+# Expected-result SQL: the four saved report scopes.
 PRESET_REPORTS_SQL = STAR_CTE_SQL + """
 SELECT 'weekly' AS preset, week_number AS period, count(*) AS tx_count, sum(amount) AS total_amount,
        count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
@@ -300,7 +300,7 @@ SELECT 'night', day_number, count(*), sum(amount), count(*) FILTER (WHERE is_fra
        count(is_fraud_actual) FROM star WHERE is_night GROUP BY day_number
 """
 
-# Reference SQL: the stored report requests answered as roll-ups with the partial flag.
+# Expected-result SQL: the stored report requests answered as roll-ups with the partial flag.
 PERIOD_REPORTS_SQL = STAR_CTE_SQL + """, coverage AS (
   SELECT min(step_number) AS first_step, max(step_number) AS last_step FROM fact_transactions
 ), valid AS (

@@ -83,7 +83,7 @@ WITH span AS (
 )
 """
 
-# Reference SQL (DuckDB): the five checks with status and count.
+# Expected-result SQL (DuckDB): the five checks with status and count.
 QUALITY_REPORT_SQL = _SPAN_SQL + """, counts AS (
   SELECT
     (SELECT count(*) FROM fact_transactions WHERE time_key IS NULL OR type_key IS NULL OR amount IS NULL) AS null_keys,
@@ -102,7 +102,7 @@ CROSS JOIN LATERAL (VALUES ('null_keys', null_keys), ('orphan_time', orphan_time
                            ('balance_anomaly', balance_anomaly)) c("check", count)
 """
 
-# Reference SQL of the single checks.
+# Expected-result SQL of the single checks.
 NULL_KEYS_SQL = """
 SELECT count(*) AS count, CASE WHEN count(*) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM fact_transactions WHERE time_key IS NULL OR type_key IS NULL OR amount IS NULL

@@ -129,7 +129,7 @@ def write_quarantine(files: DataFrame, raw: DataFrame, path: str) -> DataFrame:
     return rejected.sparkSession.read.parquet(path)
 
 
-# Reference SQL (DuckDB): header verdict and distinct line count per uploaded file.
+# Expected-result SQL (DuckDB): header verdict and distinct line count per uploaded file.
 CSV_SCAN_SQL = """
 WITH lines AS (
   SELECT file_id, count(*) AS lines FROM (SELECT DISTINCT file_id, line_no FROM raw_transfers) GROUP BY file_id
@@ -143,7 +143,7 @@ SELECT c.file_id, len(c.missing) = 0 AS ok, c.missing, coalesce(l.lines, 0) AS l
 FROM checked c LEFT JOIN lines l USING (file_id)
 """
 
-# Reference SQL (DuckDB): distinct lines of passing files with parsed cells and rejection reasons.
+# Expected-result SQL (DuckDB): distinct lines of passing files with parsed cells and rejection reasons.
 _NUMBER_SQL = "CASE WHEN regexp_full_match({c}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') " \
               "THEN TRY_CAST({c} AS DOUBLE) END"
 CHECKED_LINES_CTE_SQL = """
@@ -182,7 +182,7 @@ WITH passing AS (
 )
 """
 
-# Reference SQL: every distinct line of a passing file with its verdict and typed record.
+# Expected-result SQL: every distinct line of a passing file with its verdict and typed record.
 VALIDATED_LINES_SQL = CHECKED_LINES_CTE_SQL + """
 SELECT c.file_id, c.line_no, len(c.reasons) = 0 AS valid, c.reasons, v.step, v.type, v.amount, v.nameOrig,
        v.oldbalanceOrg, v.newbalanceOrig, v.nameDest, v.oldbalanceDest, v.newbalanceDest, v.isFraud
