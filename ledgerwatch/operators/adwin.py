@@ -17,6 +17,7 @@ import math
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerwatch.session import ship_package
 
@@ -27,7 +28,10 @@ DETECTION_SCHEMA = ("model_version string, ordinal long, tx_id long, step_number
 class Adwin:
     """ADWIN2 over a stream of numbers in [0, 1]."""
 
-    def __init__(self, delta: float = 0.002, max_buckets: int = 5, min_side: int = 5, clock: int = 32):
+    def __init__(self, delta: float = 0.002, max_buckets: int = 5, min_side: int = 5, clock: int = 32,
+                 unit: int = 1):
+        """``unit`` rows per base bucket: 1 feeds single values, a power of two feeds block sums."""
+        self.unit = unit
         self.delta = delta
         self.max_buckets = max_buckets
         self.min_side = min_side
@@ -43,24 +47,31 @@ class Adwin:
         return self.total / self.width if self.width else 0.0
 
     def update(self, value: float) -> bool:
-        """Add one value; True when the window shrank because of a change."""
+        """Add one value (or, with ``unit`` > 1, the sum of one block of 0/1 values).
+
+        Returns True when the window shrank because of a change.
+        """
         self.updates += 1
+        size = self.unit
+        inner = value - value * value / size if size > 1 else 0.0
         if self.width:
             mean = self.total / self.width
-            self.variance += self.width * (value - mean) ** 2 / (self.width + 1)
-        self.width += 1
+            self.variance += inner + self.width * size * (value / size - mean) ** 2 / (self.width + size)
+        else:
+            self.variance = inner
+        self.width += size
         self.total += value
         if not self.levels:
             self.levels.append([])
-        self.levels[0].append((value, 0.0))
+        self.levels[0].append((value, inner))
         self._compress()
-        return self.updates % self.clock == 0 and self._detect()
+        return self.updates % max(1, self.clock // size) == 0 and self._detect()
 
     def _compress(self) -> None:
         level = 0
         while level < len(self.levels) and len(self.levels[level]) > self.max_buckets:
             (s1, v1), (s2, v2) = self.levels[level][0], self.levels[level][1]
-            size = 2 ** level
+            size = self.unit * 2 ** level
             merged = (s1 + s2, v1 + v2 + size * size * (s1 / size - s2 / size) ** 2 / (2 * size))
             del self.levels[level][:2]
             if level + 1 == len(self.levels):
@@ -73,7 +84,7 @@ class Adwin:
         while not self.levels[level]:
             level -= 1
         s, v = self.levels[level].pop(0)
-        size = 2 ** level
+        size = self.unit * 2 ** level
         rest = self.width - size
         if rest > 0:
             self.variance -= v + size * rest * (s / size - (self.total - s) / rest) ** 2 / (size + rest)
@@ -92,7 +103,7 @@ class Adwin:
             # Walk cut points from the oldest bucket to the newest.
             for level in range(len(self.levels) - 1, -1, -1):
                 for s, _ in self.levels[level]:
-                    head_n += 2 ** level
+                    head_n += self.unit * 2 ** level
                     head_sum += s
                     tail_n = self.width - head_n
                     if head_n < self.min_side or tail_n < self.min_side:
@@ -116,27 +127,42 @@ class Adwin:
         return math.sqrt(2.0 / m * var * log_term) + 2.0 / (3.0 * m) * log_term
 
 
-def detect_changes(errors: DataFrame, delta: float = 0.002, burn_in: int = 100, by: list[str] | None = None
-                   ) -> DataFrame:
+def detect_changes(errors: DataFrame, delta: float = 0.002, burn_in: int = 100, by: list[str] | None = None,
+                   block_rows: int | None = None) -> DataFrame:
     """Detections per group of an error stream.
 
     ``errors`` holds ``model_version``, ``ordinal``, ``tx_id``,
     ``step_number`` and ``error`` (0/1).  A detection fires only after more
-    than ``burn_in`` updates.
+    than ``burn_in`` rows.  With ``block_rows`` (a power of two) Spark first
+    sums the errors of each full block of that many rows, and the detector
+    takes one update per block: the serial work shrinks by that factor, and a
+    detection is reported at the last row of its block.  Rows of a block that
+    is not yet full wait for it to fill.
     """
     by = by or ["model_version"]
+    ship_package(errors.sparkSession)
+    unit = 1
+    if block_rows:
+        if block_rows & (block_rows - 1):
+            raise ValueError("block_rows must be a power of two")
+        unit = block_rows
+        block = F.floor((F.col("ordinal") - 1) / block_rows)
+        errors = (errors.groupBy(*by, block.alias("_block"))
+                  .agg(F.sum("error").alias("error"), F.count(F.lit(1)).alias("_rows"),
+                       F.max("ordinal").alias("ordinal"), F.max_by("tx_id", "ordinal").alias("tx_id"),
+                       F.max_by("step_number", "ordinal").alias("step_number"))
+                  .where(F.col("_rows") == block_rows).drop("_rows", "_block"))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ordinal", kind="stable")
-        detector = Adwin(delta)
+        detector = Adwin(delta, unit=unit)
         out = []
         for ordinal, tx_id, step, err in zip(pdf["ordinal"], pdf["tx_id"], pdf["step_number"], pdf["error"]):
-            if detector.update(float(err)) and detector.updates > burn_in:
+            if detector.update(float(err)) and detector.updates * unit > burn_in:
                 out.append((ordinal, tx_id, step, detector.estimate, detector.width))
         frame = pd.DataFrame(out, columns=["ordinal", "tx_id", "step_number", "estimate", "width"])
         frame.insert(0, "model_version", pdf["model_version"].iloc[0] if len(pdf) else None)
         return frame.astype({"ordinal": "int64", "tx_id": "int64", "step_number": "int32", "width": "int64"})
 
-    ship_package(errors.sparkSession)
     cols = ["model_version", "ordinal", "tx_id", "step_number", "error", *[c for c in by if c != "model_version"]]
     return errors.select(*cols).groupBy(*by).applyInPandas(run, DETECTION_SCHEMA)

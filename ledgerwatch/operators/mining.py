@@ -73,15 +73,31 @@ def feature_vectors(frame: DataFrame) -> DataFrame:
     return frame.select("tx_id", "step", "label", feature_array().alias("features"))
 
 
+def uniform_rank(seed: int) -> Column:
+    """A repeatable uniform number in [0, 1) per mining-frame row (a seeded hash of the whole row)."""
+    hashed = F.xxhash64(F.lit(seed), *[F.col(c) for c in MINING_COLUMNS])
+    return (hashed.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63))).cast("double")
+
+
 def mining_sample(frame: DataFrame, n: int = 20_000, seed: int = 42) -> DataFrame:
-    """A repeatable uniform sample of ``min(n, rows)`` rows.
+    """A repeatable uniform sample of ``min(n, rows)`` distinct rows.
 
-    Each row gets a seeded hash of its signature (unique in the frame) and
-    the ``n`` smallest hashes win: a distributed top-k whose result does not
-    depend on partitioning.
+    Rows are ranked by a seeded hash and the ``n`` smallest win, whatever the
+    partitioning.  A threshold just above ``n / rows`` first keeps about ``n``
+    candidates, so the final top-k never gathers ``n`` rows from every task;
+    if the threshold keeps too few (a vanishingly rare draw) every row stays
+    a candidate, so the result is exactly the ``n`` smallest either way.
     """
-    rank = F.xxhash64(F.lit(seed), *[F.col(c) for c in MINING_COLUMNS])
-    return frame.orderBy(rank, *SIGNATURE_COLUMNS, "tx_id").limit(int(n))
+    n = int(n)
+    total = frame.count()
+    if n >= total:
+        return frame
+    ranked = frame.withColumn("_u", uniform_rank(seed))
+    threshold = min(1.0, (n + 10.0 * n ** 0.5 + 10.0) / total)
+    candidates = ranked.where(F.col("_u") < threshold).checkpoint()
+    if candidates.count() < n:
+        candidates = ranked
+    return candidates.orderBy("_u", *SIGNATURE_COLUMNS, "tx_id").limit(n).drop("_u")
 
 
 # Expected-result SQL (DuckDB): the de-duplicated, cleaned mining frame.

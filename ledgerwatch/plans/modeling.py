@@ -29,6 +29,7 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mining_sample(spark: SparkSession, data_dir: str, n: int = 20_000, seed: int = 42) -> DataFrame:
+    scratch_path(spark, "sample")
     return mining.mining_sample(mining_frame(spark, data_dir), n, seed)
 
 

@@ -34,3 +34,20 @@ def test_grouped_detection_per_version(spark):
     found = detect_changes(df.repartition(3)).collect()
     assert {r.model_version for r in found} == {"v1"}
     assert min(r.ordinal for r in found) > 2000
+
+
+def test_block_mode_detects_the_same_change(spark):
+    errors = _series(4096, 2048, 0.01, 0.3, seed=8)
+    rows = [("v1", i + 1, 1000 + i, 1 + i // 10, e) for i, e in enumerate(errors)]
+    df = spark.createDataFrame(rows, "model_version string, ordinal long, tx_id long, step_number int, error int")
+    exact = detect_changes(df).collect()
+    blocked = detect_changes(df, block_rows=16).collect()
+    assert exact and blocked
+    assert 4096 < min(r.ordinal for r in blocked) < 4096 + 512
+    assert all(r.ordinal % 16 == 0 for r in blocked)
+
+
+def test_block_mode_on_constant_series_never_fires(spark):
+    rows = [("v1", i + 1, i, 1, 0) for i in range(3000)]
+    df = spark.createDataFrame(rows, "model_version string, ordinal long, tx_id long, step_number int, error int")
+    assert detect_changes(df, block_rows=32).count() == 0

@@ -83,3 +83,20 @@ def test_feature_importance_sums_to_one(spark, medium_dir):
     rows = modeling.feature_importance(spark, medium_dir).collect()
     assert rows and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
     assert all(0 < r.importance <= 1 for r in rows)
+
+
+def test_mining_sample_is_repeatable_and_exact(spark, small_dir):
+    frame = modeling.mining_frame(spark, small_dir)
+    total = frame.count()
+    first = modeling.mining_sample(spark, small_dir, n=50, seed=7).collect()
+    again = modeling.mining_sample(spark, small_dir, n=50, seed=7).collect()
+    assert len(first) == 50 and sorted(first) == sorted(again)
+    assert len({tuple(r) for r in first}) == 50
+    assert modeling.mining_sample(spark, small_dir, n=total + 5).count() == total
+
+
+def test_mining_sample_equals_plain_top_n(spark, small_dir):
+    from ledgerwatch.operators import mining
+    frame = modeling.mining_frame(spark, small_dir)
+    plain = frame.orderBy(mining.uniform_rank(7), *mining.SIGNATURE_COLUMNS, "tx_id").limit(40).collect()
+    assert sorted(modeling.mining_sample(spark, small_dir, n=40, seed=7).collect()) == sorted(plain)
