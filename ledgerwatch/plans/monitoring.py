@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.order import ordered
 from ledgerwatch.operators import adwin, drift, monitoring, rules
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.tables import Warehouse
-from ledgerwatch.functions.order import ordered
 
 
 def drift_comparison(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
@@ -99,13 +99,25 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.stream_progress(facts, fired)
 
 
-def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detections with the error rates they record and the rolling metrics at that point."""
-    facts = Warehouse(spark, data_dir).facts()
+def drift_monitor(spark: SparkSession, data_dir: str, target: str | None = None,
+                  block_rows: int | None = None) -> DataFrame:
+    """Detections with the error rates they record and the rolling metrics at that point.
+
+    Each detection is also logged as a new detection row (``drift_event_log``)
+    appended below ``target``.
+    """
+    wh = Warehouse(spark, data_dir)
+    facts = wh.facts()
     seq = monitoring.version_sequence(facts)
-    detections = adwin.detect_changes(monitoring.error_stream(facts))
+    detections = adwin.detect_changes(monitoring.error_stream(facts), block_rows=block_rows).checkpoint()
     rates = monitoring.error_rates(seq).select("model_version", "ordinal", "error_rate_before", "error_rate_after")
     metrics = monitoring.rolling_metrics(facts).select("model_version", "ordinal", "accuracy", "f1")
+    records = (detections.join(rates, ["model_version", "ordinal"], "left")
+               .select(F.col("step_number").alias("detected_at_step"), "error_rate_before", "error_rate_after",
+                       "model_version", F.lit(False).alias("is_injected"), "tx_id"))
+    target = target or scratch_path(spark, "drift_log")
+    drift.drift_event_log(records, wh.drift_events(), order=["tx_id"]).write.mode("append") \
+        .parquet(f"{target}/drift_events")
     return (detections.join(rates, ["model_version", "ordinal"], "left")
             .join(metrics, ["model_version", "ordinal"], "left")
             .select("model_version", "ordinal", "tx_id", F.col("step_number").alias("detected_at_step"),

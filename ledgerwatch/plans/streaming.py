@@ -8,7 +8,7 @@ from ledgerwatch.plans import registry
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.streams import stream_table
 from ledgerwatch.sources.tables import Warehouse
-from ledgerwatch.streaming import alerts, ingest
+from ledgerwatch.streaming import alerts, drift_mining, ingest
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -34,3 +34,14 @@ def alert_stream(spark: SparkSession, data_dir: str, target: str | None = None)
     query = alerts.start_alerts(facts, events, target, f"{target}/_checkpoint")
     query.awaitTermination()
     return alerts.read_alerts(spark, target)
+
+
+def drift_triggered_mining_stream(spark: SparkSession, data_dir: str, target: str | None = None,
+                                  window: int = 200) -> DataFrame:
+    """Mine rules for detections as they arrive; return the newest mining of each detection."""
+    target = target or scratch_path(spark, "drift_mining")
+    events = stream_table(spark, data_dir, "drift_events")
+    query = drift_mining.start_drift_mining(events, Warehouse(spark, data_dir).facts(), target,
+                                            f"{target}/_checkpoint", window)
+    query.awaitTermination()
+    return drift_mining.read_mined(spark, target)

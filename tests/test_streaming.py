@@ -74,3 +74,23 @@ def test_alert_stream_equals_batch(spark, small_dir):
                       .select("alert_id", "kind", "source_id", F.col("step").cast("int")).collect())
     assert got == expected
     assert len({g[0] for g in got}) == len(got)
+
+
+def test_drift_mining_stream_equals_batch(spark, medium_dir):
+    from ledgerwatch.operators import drift
+    from ledgerwatch.streaming import drift_mining
+    wh = Warehouse(spark, medium_dir)
+    facts, events = wh.facts(), wh.drift_events()
+    work = tempfile.mkdtemp(prefix="drift-mining-")
+    event_dir, target = os.path.join(work, "events"), os.path.join(work, "out")
+    for part in range(2):
+        events.where(F.col("drift_id") % 2 == part).write.mode("append").parquet(event_dir)
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(event_dir)
+    drift_mining.start_drift_mining(stream, facts, target, os.path.join(work, "checkpoint")).awaitTermination()
+    got = sorted(tuple(r) for r in drift_mining.read_mined(spark, target)
+                 .select("drift_id", "status", "rank", "rule_id", "support", "window_complete").collect())
+    batch = drift.drift_triggered_mining(drift.drift_rules(spark, events, facts), events, facts)
+    expected = sorted(tuple(r) for r in batch.select("drift_id", "status", "rank", "rule_id", "support",
+                                                     "window_complete").collect())
+    assert got == expected
+    assert drift_mining.read_summaries(spark, target).count() == events.count()
