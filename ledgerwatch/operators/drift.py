@@ -17,6 +17,7 @@ from ledgerwatch.functions.order import ordered
 from ledgerwatch.functions.sequence import dense_ordinals
 from ledgerwatch.operators import rules as rl
 from ledgerwatch.operators.star import transaction_types
+from ledgerwatch.session import checkpoint_root, materialize
 
 WINDOW_RANGE = (10, 500)
 LOG_WINDOW = 200
@@ -128,10 +129,13 @@ def drift_rules(spark: SparkSession, events: DataFrame, facts: DataFrame, window
                 min_support: float = 0.01, min_confidence: float = 0.5, min_lift: float = 1.5) -> DataFrame:
     """Rules mined on each side of every detection, diffed into EMERGED / EXTINCT / SHIFTED."""
     by = ["_s", "period"]
+    checkpoint_root(spark)
+    # Both small tables (bounded by detection steps times the item vocabulary) are
+    # read several times below, so they are materialised once.
     baskets = (window_steps(events, window).join(raw_baskets_per_step(spark, facts), "step_number", "inner")
-               .groupBy(*by, "items").agg(F.sum("_weight").alias("_weight")))
-    itemsets = rl.frequent_itemsets(baskets, min_support, 3, by=by, weight="_weight")
-    found = rl.association_rules(itemsets, min_confidence, by=by)
+               .groupBy(*by, "items").agg(F.sum("_weight").alias("_weight"))).transform(materialize)
+    itemsets = rl.frequent_itemsets(baskets, min_support, 3, by=by, weight="_weight").transform(materialize)
+    found = rl.association_rules(itemsets, min_confidence, by=by).transform(materialize)
     pre = found.where(F.col("period") == "before").drop("period")
     post = found.where(F.col("period") == "after").drop("period")
     diff = rl.rule_diff(pre, post, min_lift, by=["_s"])

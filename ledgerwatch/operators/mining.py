@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numbers import is_finite
 from ledgerwatch.operators.star import TYPE_NAMES, transaction_types
+from ledgerwatch.session import materialize
 
 # Names of the eight features, in vector order.
 FEATURE_NAMES = ["Amount", "Origin balance change", "Destination balance change", "Type: PAYMENT",
@@ -94,7 +95,7 @@ def mining_sample(frame: DataFrame, n: int = 20_000, seed: int = 42) -> DataFram
         return frame
     ranked = frame.withColumn("_u", uniform_rank(seed))
     threshold = min(1.0, (n + 10.0 * n ** 0.5 + 10.0) / total)
-    candidates = ranked.where(F.col("_u") < threshold).checkpoint()
+    candidates = ranked.where(F.col("_u") < threshold).transform(materialize)
     if candidates.count() < n:
         candidates = ranked
     return candidates.orderBy("_u", *SIGNATURE_COLUMNS, "tx_id").limit(n).drop("_u")

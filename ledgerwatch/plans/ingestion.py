@@ -19,7 +19,7 @@ from ledgerwatch.functions import time as tm
 from ledgerwatch.functions.order import ordered
 from ledgerwatch.operators import adwin, ingest, mining, monitoring, star
 from ledgerwatch.plans import registry
-from ledgerwatch.session import checkpoint_root, scratch_path
+from ledgerwatch.session import checkpoint_root, materialize, scratch_path
 from ledgerwatch.sources import uploads
 from ledgerwatch.sources.tables import Warehouse
 
@@ -47,14 +47,14 @@ def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid typed lines written once to the checkpoint folder.
+    """Valid typed lines written once as a table below the checkpoint folder.
 
     Several steps read the lines (names, keys, ordinals); materialising them
     once avoids re-reading and re-validating the raw files for each, and cuts
     the lineage so a lost executor does not restart the validation.
     """
     checkpoint_root(spark)
-    return valid_lines(spark, data_dir).checkpoint()
+    return valid_lines(spark, data_dir).transform(materialize)
 
 
 def dim_account_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def fact_load(spark: SparkSession, data_dir: str, scored: DataFrame | None = Non
     wh = Warehouse(spark, data_dir)
     lines = scored if scored is not None else ingest.unscored(materialized_lines(spark, data_dir))
     stored = wh.accounts()
-    added = ingest.new_accounts(stored, lines).checkpoint()
+    added = ingest.new_accounts(stored, lines).transform(materialize)
     accounts = stored.select(*added.columns).unionByName(added)
     return ingest.fact_rows(lines, accounts, wh.facts()).select(*ingest.FACT_COLUMNS)
 
@@ -154,7 +154,7 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
 
     ``scorer`` maps typed valid lines to lines with ``verdict``,
     ``fraud_probability`` and ``model_version``; without it facts are stored
-    unscored.  Lines are validated once (checkpointed).  Order of writes:
+    unscored.  Lines are validated once (written and read back).  Order of writes:
     quarantine, new accounts, time rows, facts, file reports, then the audit
     rows, which mark the files as loaded.
     """
@@ -167,13 +167,13 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
     batch_id = uuid.uuid4().hex
     cells = [c for c in raw.columns if c not in ("file_id", "line_no")]
     accepted = uploads.accepted_lines(files, raw).withColumns({f"_raw_{c}": F.col(c) for c in cells})
-    checked = uploads.validate(accepted).checkpoint()
+    checked = uploads.validate(accepted).transform(materialize)
     (checked.where(~F.col("valid"))
      .select("file_id", "line_no", "reasons", *[F.col(f"_raw_{c}").alias(c) for c in cells])
      .write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}"))
     lines = checked.where("valid").select("file_id", "line_no", "received_at", "source",
                                           *uploads.VALID_SCHEMA_COLUMNS)
-    lines = scorer(lines).checkpoint() if scorer is not None else ingest.unscored(lines)
+    lines = scorer(lines).transform(materialize) if scorer is not None else ingest.unscored(lines)
     stored_accounts = wh.accounts()
     try:
         stored_accounts = stored_accounts.unionByName(spark.read.parquet(f"{target}/accounts").drop("batch_id"))

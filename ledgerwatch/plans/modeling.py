@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.order import ordered
 from ledgerwatch.operators import classify, cluster, mining, rules
 from ledgerwatch.plans import registry
-from ledgerwatch.session import scratch_path
+from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import Warehouse
 
 
@@ -40,7 +40,7 @@ def chronological_split(spark: SparkSession, data_dir: str, test_fraction: float
 def _fit(spark: SparkSession, data_dir: str, settings: classify.TreeSettings):
     settings.check()
     tagged = classify.tag_sides(classify.labelled_rows(mining_frame(spark, data_dir)), settings.test_fraction)
-    tagged = tagged.checkpoint()
+    tagged = tagged.transform(materialize)
     classify.check_split(tagged)
     model = classify.fit_tree(tagged.where(F.col("side") == "train"), settings)
     return tagged, model
@@ -82,7 +82,7 @@ def train_tree_job(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf:
     settings = classify.TreeSettings(depth, min_leaf, test_fraction, criterion)
     runs_dir = runs_dir or scratch_path(spark, "runs")
     tagged, model = _fit(spark, data_dir, settings)
-    scored = classify.score_with(model, tagged).withColumn("baseline", F.lit(0)).checkpoint()
+    scored = classify.score_with(model, tagged).withColumn("baseline", F.lit(0)).transform(materialize)
     summary = (scored.groupBy("side").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1)
                                           .alias("frauds"), F.min("step").alias("first_step"),
                                           F.max("step").alias("last_step")))
@@ -93,7 +93,7 @@ def train_tree_job(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf:
     report = (sides.join(metrics.unionByName(baseline).drop("rows"), "side", "inner")
               .select(F.col("side").alias("split"), "rows", "frauds", F.col("first_step").cast("int"),
                       F.col("last_step").cast("int"), "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")
-              .transform(ordered("split"))).checkpoint()
+              .transform(ordered("split"))).transform(materialize)
     version = f"cart-{uuid.uuid4().hex[:10]}"
     evaluations = scored.where(F.col("side") == "test").select(
         "tx_id", F.col("label").alias("actual"), "predicted", "score")
@@ -149,7 +149,7 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_clusters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     scratch_path(spark, "clusters")
-    scaled = scaled_vectors(spark, data_dir).checkpoint()
+    scaled = scaled_vectors(spark, data_dir).transform(materialize)
     return cluster.kmeans_assign(scaled, k)
 
 
@@ -164,12 +164,12 @@ def cluster_profiles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 def cluster_job(spark: SparkSession, data_dir: str, k: int = 3, runs_dir: str | None = None) -> DataFrame:
     """Cluster the mining frame; save assignments, then a run row with profiles, elbow, silhouette, projection."""
     runs_dir = runs_dir or scratch_path(spark, "runs")
-    scaled = scaled_vectors(spark, data_dir).checkpoint()
+    scaled = scaled_vectors(spark, data_dir).transform(materialize)
     cluster.check_clusterable(scaled, k)
     _, model = cluster.best_kmeans(scaled, k)
-    assigned = cluster.assign(scaled, cluster.ordered_centres(model)).checkpoint()
+    assigned = cluster.assign(scaled, cluster.ordered_centres(model)).transform(materialize)
     run_id = f"kmeans-{uuid.uuid4().hex[:10]}"
-    profiles = cluster.cluster_profiles(assigned).checkpoint()
+    profiles = cluster.cluster_profiles(assigned).transform(materialize)
     projection = cluster.pca_projection(scaled)
     shown = projection.orderBy(F.xxhash64("tx_id")).limit(800)
     report = {"run_id": run_id, "kind": "clustering", "algorithm": "K-means", "k": k,
@@ -187,30 +187,45 @@ def baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.discretize(mining_frame(spark, data_dir))
 
 
+def basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct baskets of the mining frame with their counts, materialised once.
+
+    The table is bounded by the item vocabulary, however many rows the
+    warehouse holds, and every mining step below reads it.
+    """
+    scratch_path(spark, "rules")
+    return (baskets(spark, data_dir).groupBy("items").agg(F.count(F.lit(1)).alias("_weight"))).transform(materialize)
+
+
+def mined_itemsets(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
+    counts = basket_counts(spark, data_dir)
+    return rules.frequent_itemsets(counts, min_support, weight="_weight").transform(materialize)
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
-    return rules.frequent_itemsets(baskets(spark, data_dir), min_support).transform(ordered("size", "items"))
+    return mined_itemsets(spark, data_dir, min_support).transform(ordered("size", "items"))
 
 
 def association_rules(spark: SparkSession, data_dir: str, min_support: float = 0.05,
                       min_confidence: float = 0.5) -> DataFrame:
-    itemsets = rules.frequent_itemsets(baskets(spark, data_dir), min_support)
+    itemsets = mined_itemsets(spark, data_dir, min_support)
     return rules.association_rules(itemsets, min_confidence).transform(ordered("rule_id"))
 
 
 def top_rules(spark: SparkSession, data_dir: str, min_support: float = 0.01, min_confidence: float = 0.5,
               min_lift: float = 1.2) -> DataFrame:
     """The strongest rules of the whole warehouse, with no label on the left."""
-    frame = mining_frame(spark, data_dir)
-    if frame.limit(20).count() < 20:
+    counts = basket_counts(spark, data_dir)
+    if (counts.agg(F.sum("_weight").alias("n")).first()["n"] or 0) < 20:
         raise ValueError("rule mining needs at least 20 rows")
-    itemsets = rules.frequent_itemsets(rules.discretize(frame), min_support)
+    itemsets = rules.frequent_itemsets(counts, min_support, weight="_weight").transform(materialize)
     return rules.top_rules(rules.association_rules(itemsets, min_confidence), min_lift)
 
 
 def top_rules_run(spark: SparkSession, data_dir: str, runs_dir: str | None = None, **thresholds) -> DataFrame:
     """Mine the top rules and save them as an association run."""
     runs_dir = runs_dir or scratch_path(spark, "runs")
-    best = top_rules(spark, data_dir, **thresholds).checkpoint()
+    best = top_rules(spark, data_dir, **thresholds).transform(materialize)
     run_id = f"apriori-{uuid.uuid4().hex[:10]}"
     report = {"run_id": run_id, "kind": "association", "thresholds": thresholds,
               "rules": [json.loads(r) for r in best.toJSON().collect()]}

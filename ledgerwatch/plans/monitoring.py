@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.order import ordered
 from ledgerwatch.operators import adwin, drift, monitoring, rules
-from ledgerwatch.session import scratch_path
+from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import Warehouse
 
 
@@ -109,7 +109,7 @@ def drift_monitor(spark: SparkSession, data_dir: str, target: str | None = None,
     wh = Warehouse(spark, data_dir)
     facts = wh.facts()
     seq = monitoring.version_sequence(facts)
-    detections = adwin.detect_changes(monitoring.error_stream(facts), block_rows=block_rows).checkpoint()
+    detections = adwin.detect_changes(monitoring.error_stream(facts), block_rows=block_rows).transform(materialize)
     rates = monitoring.error_rates(seq).select("model_version", "ordinal", "error_rate_before", "error_rate_after")
     metrics = monitoring.rolling_metrics(facts).select("model_version", "ordinal", "accuracy", "f1")
     records = (detections.join(rates, ["model_version", "ordinal"], "left")

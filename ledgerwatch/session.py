@@ -89,3 +89,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     context.addPyFile(archive)
     _SHIPPED.add(id(context))
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` as a Parquet table below the checkpoint root and return it read back.
+
+    The written table cuts the lineage (a lost executor never forces the
+    upstream work to run again) and costs one computation of ``df`` in a
+    columnar format.  Each call writes a fresh folder.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

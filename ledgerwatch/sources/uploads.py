@@ -31,8 +31,15 @@ VALID_SCHEMA_COLUMNS = ["step", "type", "amount", "nameOrig", "oldbalanceOrg", "
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); byte-identical redeliveries collapse."""
-    return raw.dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no); byte-identical redeliveries collapse.
+
+    Lines that share (file_id, line_no) are byte-identical copies, so a plain
+    ``distinct`` over all columns keeps one per key.  It runs as a hash
+    aggregate with the columns as keys; ``dropDuplicates`` on the two keys
+    would carry the other cells in an aggregate buffer and fall back to a
+    sort-based aggregate.
+    """
+    return raw.distinct()
 
 
 def header_check(files: DataFrame) -> DataFrame:
