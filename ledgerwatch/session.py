@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
-# skew-join splitting for the hot account keys), UTC session time, no web UI.
+# skew-join splitting for the hot account keys), UTC session time, no web UI,
+# and a disk-backed state store for the streams' de-duplication state, which
+# holds one key per line ever seen.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
