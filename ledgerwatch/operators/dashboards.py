@@ -235,3 +235,28 @@ SELECT coalesce(model_version, 'Not scored') AS version, count(*) AS transaction
        count(*) FILTER (WHERE is_fraud_pred = 1) AS flagged
 FROM fact_transactions GROUP BY 1
 """
+
+# Expected-result SQL: headline figures with the active model's latest 500-row window.
+KPI_SUMMARY_SQL = """
+WITH active AS (
+  SELECT run_id FROM mining_runs WHERE kind = 'classification' ORDER BY created_at DESC, run_id DESC LIMIT 1
+), scored AS (
+  SELECT is_fraud_actual AS y, is_fraud_pred AS p,
+         row_number() OVER (ORDER BY tx_id DESC, ingested_at DESC) AS r
+  FROM fact_transactions
+  WHERE model_version = (SELECT run_id FROM active) AND is_fraud_actual IS NOT NULL AND is_fraud_pred IS NOT NULL
+), latest AS (
+  SELECT avg(CASE WHEN y = p THEN 1.0 ELSE 0.0 END) AS acc,
+         count(*) FILTER (WHERE y = 1 AND p = 1) AS tp,
+         count(*) FILTER (WHERE y = 1) + count(*) FILTER (WHERE p = 1) AS pos
+  FROM scored WHERE r <= 500
+), totals AS (
+  SELECT count(*) AS total_tx, count(*) FILTER (WHERE is_fraud_actual = 1) AS confirmed FROM fact_transactions
+)
+SELECT t.total_tx, CASE WHEN t.total_tx > 0 THEN round(100.0 * t.confirmed / t.total_tx, 2) ELSE 0.0 END AS fraud_rate,
+       (SELECT count(*) FROM drift_events) AS drift_count,
+       CASE WHEN (SELECT count(*) FROM scored) > 10 THEN round(l.acc, 4) ELSE 0.0 END AS accuracy,
+       CASE WHEN (SELECT count(*) FROM scored) > 10 THEN round(coalesce(2.0 * l.tp / nullif(l.pos, 0), 0.0), 4)
+            ELSE 0.0 END AS f1
+FROM totals t, latest l
+"""

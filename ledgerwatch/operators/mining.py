@@ -113,3 +113,13 @@ WHERE isfinite(amount) AND isfinite(orig_balance_delta) AND isfinite(dest_balanc
   AND step_number IS NOT NULL AND amount >= 0 AND step_number >= 1
 GROUP BY step_number, type_name, amount, orig_balance_delta, dest_balance_delta, is_fraud_actual
 """
+
+# Expected-result SQL: the eight-number feature vector of each mining-frame row.
+FEATURE_VECTORS_SQL = "WITH frame AS (" + MINING_FRAME_SQL + """)
+SELECT tx_id, step, label,
+       [amount, orig_balance_delta, dest_balance_delta,
+        CASE WHEN type = 'PAYMENT' THEN 1.0 ELSE 0.0 END, CASE WHEN type = 'TRANSFER' THEN 1.0 ELSE 0.0 END,
+        CASE WHEN type = 'CASH_OUT' THEN 1.0 ELSE 0.0 END, CASE WHEN type = 'DEBIT' THEN 1.0 ELSE 0.0 END,
+        CASE WHEN type = 'CASH_IN' THEN 1.0 ELSE 0.0 END] AS features
+FROM frame
+"""

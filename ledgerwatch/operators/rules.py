@@ -157,3 +157,85 @@ def rule_diff(pre: DataFrame, post: DataFrame, min_lift: float = 1.0, by: list[s
               .withColumn("rank", F.row_number().over(per_status.orderBy(key.desc(), F.asc("rule_id"))).cast("int"))
               .withColumn("total_in_status", F.count(F.lit(1)).over(per_status)))
     return ranked.where(F.col("rank") <= top).select(*by, *RULE_DIFF_COLUMNS)
+
+
+# Expected-result SQL (DuckDB), built on the mining frame's expected-result SQL.
+def _baskets_sql(frame_sql: str) -> str:
+    return """
+WITH frame AS (""" + frame_sql + """), baskets AS (
+  SELECT tx_id, list_sort(list_filter([
+      'type=' || upper(type),
+      'amount_bin=' || CASE WHEN amount >= 0 AND amount < 1000 THEN 'MICRO'
+                            WHEN amount >= 1000 AND amount < 50000 THEN 'LOW'
+                            WHEN amount >= 50000 AND amount < 200000 THEN 'MEDIUM'
+                            WHEN amount >= 200000 AND amount < 1000000 THEN 'HIGH' ELSE 'VERY_HIGH' END,
+      'time_period=' || ['LATE_NIGHT', 'MORNING', 'AFTERNOON', 'EVENING'][((step - 1) % 24) // 6 + 1],
+      'drain_type=' || CASE WHEN orig_balance_delta < 0 THEN 'DECREASE' WHEN orig_balance_delta > 0 THEN 'INCREASE'
+                            ELSE 'UNCHANGED' END,
+      CASE label WHEN 1 THEN 'isFraud=FRAUD' WHEN 0 THEN 'isFraud=LEGIT' END
+    ], lambda x: x IS NOT NULL)) AS items
+  FROM frame
+)
+"""
+
+
+def _itemsets_sql(frame_sql: str, min_support: float) -> str:
+    return _baskets_sql(frame_sql) + f""", numbered AS (
+  SELECT row_number() OVER () AS id, items FROM baskets
+), elems AS (
+  SELECT id, unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM numbered
+), subsets AS (
+  SELECT a.id, [a.item] AS items FROM elems a
+  UNION ALL
+  SELECT a.id, [a.item, b.item] FROM elems a JOIN elems b ON a.id = b.id AND a.pos < b.pos
+  UNION ALL
+  SELECT a.id, [a.item, b.item, c.item] FROM elems a JOIN elems b ON a.id = b.id AND a.pos < b.pos
+    JOIN elems c ON b.id = c.id AND b.pos < c.pos
+), itemsets AS (
+  SELECT items, CAST(len(items) AS INTEGER) AS size, count(*) / (SELECT count(*) FROM baskets) AS support
+  FROM subsets GROUP BY items HAVING count(*) / (SELECT count(*) FROM baskets) >= {min_support}
+)
+"""
+
+
+def _rules_sql(frame_sql: str, min_support: float, min_confidence: float) -> str:
+    return _itemsets_sql(frame_sql, min_support) + f""", splits AS (
+  SELECT [items[1]] AS a, [items[2]] AS c, support FROM itemsets WHERE size = 2
+  UNION ALL SELECT [items[2]], [items[1]], support FROM itemsets WHERE size = 2
+  UNION ALL SELECT [items[1]], [items[2], items[3]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT [items[2]], [items[1], items[3]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT [items[3]], [items[1], items[2]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT [items[1], items[2]], [items[3]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT [items[1], items[3]], [items[2]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT [items[2], items[3]], [items[1]], support FROM itemsets WHERE size = 3
+), rules AS (
+  SELECT array_to_string(s.a, ',') || ' -> ' || array_to_string(s.c, ',') AS rule_id, s.a AS antecedents,
+         s.c AS consequents, s.support, s.support / ia.support AS confidence,
+         s.support / ia.support / ic.support AS lift
+  FROM splits s JOIN itemsets ia ON ia.items = s.a JOIN itemsets ic ON ic.items = s.c
+  WHERE s.support / ia.support >= {min_confidence}
+)
+"""
+
+
+def baskets_sql(frame_sql: str) -> str:
+    return _baskets_sql(frame_sql) + "SELECT tx_id, items FROM baskets"
+
+
+def frequent_itemsets_sql(frame_sql: str, min_support: float = 0.05) -> str:
+    return _itemsets_sql(frame_sql, min_support) + "SELECT items, size, support FROM itemsets"
+
+
+def association_rules_sql(frame_sql: str, min_support: float = 0.05, min_confidence: float = 0.5) -> str:
+    return _rules_sql(frame_sql, min_support, min_confidence) + "SELECT * FROM rules"
+
+
+def top_rules_sql(frame_sql: str, min_support: float = 0.01, min_confidence: float = 0.5,
+                  min_lift: float = 1.2) -> str:
+    return _rules_sql(frame_sql, min_support, min_confidence) + f""", kept AS (
+  SELECT * FROM rules WHERE lift >= {min_lift} AND NOT list_bool_or([starts_with(x, 'isFraud=') FOR x IN antecedents])
+)
+SELECT CAST(row_number() OVER (ORDER BY lift DESC, support DESC, rule_id) AS INTEGER) AS rank, rule_id,
+       antecedents, consequents, support, confidence, lift, count(*) OVER () AS matching_rules
+FROM kept QUALIFY rank <= 30
+"""
