@@ -154,3 +154,11 @@ SELECT CAST(r.position AS INTEGER) AS position, r.run_id, r.kind, r.created_at,
 FROM ranked r LEFT JOIN evaluated e USING (run_id)
 WHERE r.position <= 15
 """
+
+# Expected-result SQL: the search with the empty text, which every fact row matches.
+SEARCH_ALL_SQL = """
+SELECT tx_id, coalesce(CASE WHEN type_key BETWEEN 1 AND 5
+                             THEN ['PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN'][type_key] END, '') AS type,
+       step_number, amount
+FROM fact_transactions
+"""

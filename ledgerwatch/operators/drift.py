@@ -264,3 +264,14 @@ SELECT t.drift_id,
 FROM totals t LEFT JOIN best b ON t.drift_id = b.drift_id
 LEFT JOIN delta d ON d.drift_id = b.drift_id AND d.type_name = b.type_name
 """
+
+# Expected-result SQL: stored detections logged again under new ids.
+DETECTION_LOG_SQL = """
+SELECT (SELECT max(drift_id) FROM drift_events) + row_number() OVER (ORDER BY drift_id) AS drift_id,
+       detected_at_step, CAST(greatest(0, detected_at_step - 200) AS INTEGER) AS pre_window_start,
+       detected_at_step AS pre_window_end, detected_at_step AS post_window_start,
+       CAST(detected_at_step + 200 AS INTEGER) AS post_window_end, error_rate_before, error_rate_after,
+       coalesce(is_injected, false) AS is_injected, coalesce(model_version, 'legacy-online') AS model_version,
+       '{}' AS rules_json
+FROM drift_events
+"""

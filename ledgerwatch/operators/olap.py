@@ -329,3 +329,11 @@ FROM ranges r JOIN star s ON s.step_number BETWEEN r.lo AND r.hi
   AND (r.type_filter IS NULL OR s.type_name = r.type_filter) AND (r.is_night IS NULL OR s.is_night = r.is_night)
 GROUP BY r.request_id, 2, r.partial
 """
+
+# Expected-result SQL: customer-origin facts by week.
+CUSTOMER_SLICE_SQL = STAR_CTE_SQL + """
+SELECT s.week_number AS period, count(*) AS tx_count, sum(s.amount) AS total_amount,
+       count(*) FILTER (WHERE s.is_fraud_actual = 1) AS fraud_count, count(s.is_fraud_actual) AS labelled_count
+FROM star s JOIN accounts a ON s.orig_acc_key = a.acc_key
+WHERE a.account_type = 'CUSTOMER' GROUP BY s.week_number
+"""

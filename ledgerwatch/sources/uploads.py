@@ -195,3 +195,58 @@ SELECT c.file_id, c.line_no, len(c.reasons) = 0 AS valid, c.reasons, v.step, v.t
        v.oldbalanceOrg, v.newbalanceOrig, v.nameDest, v.oldbalanceDest, v.newbalanceDest, v.isFraud
 FROM checked c LEFT JOIN valid_lines v ON c.file_id = v.file_id AND c.line_no = v.line_no
 """
+
+# Expected-result SQL: per-file status and line counts of an unscored load.
+_FILE_SUMMARY_CTE_SQL = CHECKED_LINES_CTE_SQL + """, files AS (
+  SELECT f.file_id, f.source, f.received_at,
+         len(list_filter(['step', 'type', 'amount', 'oldbalanceOrg', 'newbalanceOrig', 'oldbalanceDest',
+                          'newbalanceDest'], lambda c: NOT coalesce(list_contains(f.header, c), false))) = 0 AS ok,
+         (SELECT count(*) FROM (SELECT DISTINCT file_id, line_no FROM raw_transfers) r
+          WHERE r.file_id = f.file_id) AS total
+  FROM upload_files f
+), summary AS (
+  SELECT f.file_id, f.source, f.received_at, CASE WHEN f.ok THEN 'LOADED' ELSE 'FAILED' END AS status, f.total,
+         CASE WHEN f.ok THEN (SELECT count(*) FROM checked c WHERE c.file_id = f.file_id AND len(c.reasons) = 0)
+              ELSE 0 END AS valid,
+         CASE WHEN f.ok THEN (SELECT count(*) FROM checked c WHERE c.file_id = f.file_id AND len(c.reasons) > 0)
+              ELSE 0 END AS rejected
+  FROM files f
+)
+"""
+
+UPLOAD_SUMMARY_SQL = _FILE_SUMMARY_CTE_SQL + """
+SELECT file_id, status, total, valid, rejected, CAST(0 AS BIGINT) AS fraud_flagged, CAST(0 AS BIGINT) AS drift_triggered
+FROM summary
+"""
+
+NEWEST_AUDIT_SQL = _FILE_SUMMARY_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY received_at DESC, file_id DESC) AS INTEGER) AS position, file_id, source,
+       received_at, total, valid, rejected
+FROM summary WHERE status = 'LOADED'
+QUALIFY position <= 8
+"""
+
+# Expected-result SQL: appended facts per 30-day month of a bulk load.
+BULK_MONTHS_SQL = CHECKED_LINES_CTE_SQL + """
+SELECT CAST((step - 1) // 720 + 1 AS INTEGER) AS month_number, count(*) AS loaded,
+       count(*) FILTER (WHERE isFraud = 1) AS fraud_labelled
+FROM valid_lines GROUP BY 1
+"""
+
+# Expected-result SQL: uploaded valid lines against stored facts.
+DATASET_PROFILE_SQL = CHECKED_LINES_CTE_SQL + """
+SELECT 'source' AS side, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS confirmed,
+       count(*) FILTER (WHERE isFraud IS NULL) AS pending, min(step) AS first_step, max(step) AS last_step
+FROM valid_lines
+UNION ALL
+SELECT 'warehouse', count(*), count(*) FILTER (WHERE is_fraud_actual = 1), count(*) FILTER (WHERE is_fraud_actual IS NULL),
+       min(step_number), max(step_number)
+FROM fact_transactions
+"""
+
+# Expected-result SQL: the rows a drained ingestion stream emits when no model is active.
+UNSCORED_STREAM_SQL = CHECKED_LINES_CTE_SQL + """
+SELECT file_id, line_no, step, type, amount, isFraud AS label, CAST(NULL AS INTEGER) AS verdict,
+       CAST(NULL AS DOUBLE) AS fraud_probability, CAST(NULL AS VARCHAR) AS model_version
+FROM valid_lines
+"""

@@ -50,3 +50,17 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
     """The delivered feed: one row per alert id."""
     return (spark.read.parquet(f"{target}/alerts")
             .groupBy("alert_id", "kind", "source_id").agg(F.min("step").cast("int").alias("step")))
+
+
+# Expected-result SQL (DuckDB): the drained alert feed.
+ALERT_FEED_SQL = """
+SELECT alert_id, kind, source_id, CAST(min(step) AS INTEGER) AS step FROM (
+  SELECT 'review-' || CAST(tx_id AS VARCHAR) AS alert_id, 'review' AS kind, tx_id AS source_id, step_number AS step
+  FROM fact_transactions WHERE is_fraud_pred = 1
+  UNION ALL
+  SELECT 'confirmed-' || CAST(tx_id AS VARCHAR), 'confirmed', tx_id, step_number
+  FROM fact_transactions WHERE is_fraud_actual = 1
+  UNION ALL
+  SELECT 'drift-' || CAST(drift_id AS VARCHAR), 'drift', drift_id, detected_at_step FROM drift_events
+) GROUP BY alert_id, kind, source_id
+"""
