@@ -222,3 +222,8 @@ SELECT file_id, line_no, step,
        isFraud
 FROM valid_lines
 """
+
+# Expected-result SQL: per file, the considered lines an import skips.
+ALREADY_PRESENT_SQL = "WITH marks AS (" + IMPORT_MARKS_SQL + """)
+SELECT file_id, count(*) FILTER (WHERE NOT keep) AS already_present FROM marks GROUP BY file_id
+"""

@@ -123,3 +123,18 @@ SELECT tx_id, step, label,
         CASE WHEN type = 'CASH_IN' THEN 1.0 ELSE 0.0 END] AS features
 FROM frame
 """
+
+# Expected-result SQL: cleaning counts of the mining frame.
+MINING_QUALITY_SQL = """
+WITH types(type_key, type_name) AS (
+  VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
+), typed AS (
+  SELECT f.*, coalesce(isfinite(amount) AND isfinite(orig_balance_delta) AND isfinite(dest_balance_delta)
+                       AND step_number IS NOT NULL AND amount >= 0 AND step_number >= 1, false) AS ok
+  FROM fact_transactions f JOIN types USING (type_key)
+), frame AS (""" + MINING_FRAME_SQL + """)
+SELECT count(*) AS warehouse_rows, count(*) FILTER (WHERE NOT ok) AS invalid_excluded,
+       count(*) - count(*) FILTER (WHERE NOT ok) - (SELECT count(*) FROM frame) AS duplicate_signatures_excluded,
+       (SELECT count(*) FROM frame) AS unique_rows
+FROM typed
+"""

@@ -337,3 +337,24 @@ SELECT s.week_number AS period, count(*) AS tx_count, sum(s.amount) AS total_amo
 FROM star s JOIN accounts a ON s.orig_acc_key = a.acc_key
 WHERE a.account_type = 'CUSTOMER' GROUP BY s.week_number
 """
+
+# Expected-result SQL: cash-out fraud by week over steps 1-720.
+FIRST_MONTH_CASHOUT_SQL = STAR_CTE_SQL + """
+SELECT week_number AS period, count(*) AS tx_count, sum(amount) AS total_amount, avg(amount) AS avg_amount,
+       count(*) FILTER (WHERE is_fraud_actual = 1) AS fraud_count, count(is_fraud_actual) AS labelled_count
+FROM star WHERE type_name = 'CASH_OUT' AND step_number BETWEEN 1 AND 720 GROUP BY week_number
+"""
+
+# Expected-result SQL: report requests that cannot be answered, with the first failing rule.
+REJECTED_REQUESTS_SQL = """
+SELECT * FROM (
+SELECT request_id,
+       CASE WHEN anchor NOT IN ('first', 'last') THEN 'bad_anchor'
+            WHEN span_count < 1 OR span_count > 30 THEN 'bad_span_count'
+            WHEN unit IS NULL OR unit NOT IN ('HOUR', 'DAY', 'WEEK', 'MONTH') THEN 'bad_unit'
+            WHEN grain IS NOT NULL AND grain NOT IN ('HOUR', 'DAY', 'WEEK', 'MONTH') THEN 'bad_grain'
+            WHEN type_filter IS NOT NULL AND type_filter NOT IN ('PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN')
+              THEN 'bad_type' END AS reason
+FROM report_requests
+) WHERE reason IS NOT NULL
+"""
