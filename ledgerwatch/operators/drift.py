@@ -275,3 +275,113 @@ SELECT (SELECT max(drift_id) FROM drift_events) + row_number() OVER (ORDER BY dr
        '{}' AS rules_json
 FROM drift_events
 """
+
+
+def drift_rules_sql(window: int = 200, min_support: float = 0.01, min_confidence: float = 0.5,
+                    min_lift: float = 1.5, earliest_only: bool = False) -> str:
+    """Expected-result SQL (DuckDB) of ``drift_rules``: window baskets, itemsets, rules and their diff."""
+    detections = ("(SELECT * FROM drift_events WHERE drift_id = (SELECT min(drift_id) FROM drift_events))"
+                  if earliest_only else "drift_events")
+    return f"""
+WITH types(type_key, type_name) AS (
+  VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
+), sides AS (
+  SELECT drift_id, 'before' AS period, greatest(0, detected_at_step - {window}) AS lo, detected_at_step AS hi
+  FROM {detections}
+  UNION ALL
+  SELECT drift_id, 'after', detected_at_step, detected_at_step + {window} FROM {detections}
+), baskets AS (
+  SELECT s.drift_id, s.period, list_sort(list_filter([
+      'type=' || coalesce(upper(t.type_name), 'NONE'),
+      'amount_bin=' || CASE WHEN f.amount >= 0 AND f.amount < 1000 THEN 'MICRO'
+                            WHEN f.amount >= 1000 AND f.amount < 50000 THEN 'LOW'
+                            WHEN f.amount >= 50000 AND f.amount < 200000 THEN 'MEDIUM'
+                            WHEN f.amount >= 200000 AND f.amount < 1000000 THEN 'HIGH' ELSE 'VERY_HIGH' END,
+      'time_period=' || ['LATE_NIGHT', 'MORNING', 'AFTERNOON', 'EVENING'][
+                           (((f.step_number - 1) % 24 + 24) % 24) // 6 + 1],
+      'drain_type=' || CASE WHEN f.orig_balance_delta IS NULL OR isnan(f.orig_balance_delta) THEN 'UNCHANGED'
+                            WHEN f.orig_balance_delta < 0 THEN 'DECREASE'
+                            WHEN f.orig_balance_delta > 0 THEN 'INCREASE' ELSE 'UNCHANGED' END,
+      CASE f.is_fraud_actual WHEN 1 THEN 'isFraud=FRAUD' WHEN 0 THEN 'isFraud=LEGIT' END
+    ], lambda x: x IS NOT NULL)) AS items
+  FROM sides s JOIN fact_transactions f ON f.step_number >= s.lo AND f.step_number < s.hi
+  LEFT JOIN types t ON f.type_key = t.type_key
+), numbered AS (
+  SELECT row_number() OVER () AS id, drift_id, period, items FROM baskets
+), totals AS (
+  SELECT drift_id, period, count(*) AS n FROM baskets GROUP BY drift_id, period
+), elems AS (
+  SELECT id, drift_id, period, unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM numbered
+), subsets AS (
+  SELECT drift_id, period, [a.item] AS items FROM elems a
+  UNION ALL
+  SELECT a.drift_id, a.period, [a.item, b.item] FROM elems a JOIN elems b ON a.id = b.id AND a.pos < b.pos
+  UNION ALL
+  SELECT a.drift_id, a.period, [a.item, b.item, c.item] FROM elems a JOIN elems b ON a.id = b.id AND a.pos < b.pos
+    JOIN elems c ON b.id = c.id AND b.pos < c.pos
+), itemsets AS (
+  SELECT s.drift_id, s.period, s.items, len(s.items) AS size, count(*) / max(t.n) AS support
+  FROM subsets s JOIN totals t ON s.drift_id = t.drift_id AND s.period = t.period
+  GROUP BY s.drift_id, s.period, s.items HAVING count(*) / max(t.n) >= {min_support}
+), splits AS (
+  SELECT drift_id, period, [items[1]] AS a, [items[2]] AS c, support FROM itemsets WHERE size = 2
+  UNION ALL SELECT drift_id, period, [items[2]], [items[1]], support FROM itemsets WHERE size = 2
+  UNION ALL SELECT drift_id, period, [items[1]], [items[2], items[3]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT drift_id, period, [items[2]], [items[1], items[3]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT drift_id, period, [items[3]], [items[1], items[2]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT drift_id, period, [items[1], items[2]], [items[3]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT drift_id, period, [items[1], items[3]], [items[2]], support FROM itemsets WHERE size = 3
+  UNION ALL SELECT drift_id, period, [items[2], items[3]], [items[1]], support FROM itemsets WHERE size = 3
+), rules AS (
+  SELECT s.drift_id, s.period, array_to_string(s.a, ',') || ' -> ' || array_to_string(s.c, ',') AS rule_id,
+         s.c AS consequents, s.support, s.support / ia.support AS confidence,
+         s.support / ia.support / ic.support AS lift
+  FROM splits s
+  JOIN itemsets ia ON ia.drift_id = s.drift_id AND ia.period = s.period AND ia.items = s.a
+  JOIN itemsets ic ON ic.drift_id = s.drift_id AND ic.period = s.period AND ic.items = s.c
+  WHERE s.support / ia.support >= {min_confidence}
+), fraud AS (
+  SELECT * FROM rules WHERE lift >= {min_lift} AND list_contains(consequents, 'isFraud=FRAUD')
+), pre AS (SELECT * FROM fraud WHERE period = 'before'), post AS (SELECT * FROM fraud WHERE period = 'after'
+), joined AS (
+  SELECT coalesce(pre.drift_id, post.drift_id) AS drift_id, coalesce(pre.rule_id, post.rule_id) AS rule_id,
+         pre.support AS pre_support, pre.confidence AS pre_confidence, pre.lift AS pre_lift,
+         post.support AS post_support, post.confidence AS post_confidence, post.lift AS post_lift
+  FROM pre FULL OUTER JOIN post ON pre.drift_id = post.drift_id AND pre.rule_id = post.rule_id
+), classified AS (
+  SELECT *, CASE WHEN pre_lift IS NULL THEN 'EMERGED' WHEN post_lift IS NULL THEN 'EXTINCT'
+                 WHEN abs(post_confidence - pre_confidence) > 0.1 OR abs(post_lift - pre_lift) > 0.5 THEN 'SHIFTED'
+            END AS status
+  FROM joined
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY drift_id, status ORDER BY
+                 CASE status WHEN 'EMERGED' THEN post_lift WHEN 'EXTINCT' THEN pre_lift
+                      ELSE abs(post_lift - pre_lift) END DESC, rule_id) AS INTEGER) AS rank,
+         count(*) OVER (PARTITION BY drift_id, status) AS total_in_status
+  FROM classified WHERE status IS NOT NULL
+), diff AS (
+  SELECT drift_id, status, rank, rule_id, pre_support, pre_confidence, pre_lift, post_support, post_confidence,
+         post_lift, total_in_status
+  FROM ranked WHERE rank <= 10
+)
+"""
+
+
+# Expected-result SQL of the rule changes around every detection.
+DRIFT_RULES_SQL = drift_rules_sql() + "SELECT * FROM diff"
+
+# Expected-result SQL of the rule diff around the earliest detection (min_lift 1.0).
+EARLIEST_RULE_DIFF_SQL = drift_rules_sql(min_lift=1.0, earliest_only=True) + """
+SELECT status, rank, rule_id, pre_support, pre_confidence, pre_lift, post_support, post_confidence, post_lift,
+       total_in_status FROM diff
+"""
+
+# Expected-result SQL of the reported rules per detection with the side they belong to.
+TRIGGERED_MINING_SQL = drift_rules_sql() + """
+SELECT d.drift_id, d.status, d.rank, d.rule_id,
+       CASE WHEN d.status = 'EXTINCT' THEN d.pre_support ELSE d.post_support END AS support,
+       CASE WHEN d.status = 'EXTINCT' THEN d.pre_confidence ELSE d.post_confidence END AS confidence,
+       CASE WHEN d.status = 'EXTINCT' THEN d.pre_lift ELSE d.post_lift END AS lift,
+       coalesce((SELECT max(step_number) FROM fact_transactions) >= e.detected_at_step + 199, false) AS window_complete
+FROM diff d JOIN drift_events e ON d.drift_id = e.drift_id
+"""
