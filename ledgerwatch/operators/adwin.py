@@ -42,6 +42,20 @@ class Adwin:
         self.variance = 0.0
         self.updates = 0
 
+    def to_state(self) -> dict:
+        """The detector as plain values, to be kept in streaming state."""
+        return {"unit": self.unit, "delta": self.delta, "max_buckets": self.max_buckets, "min_side": self.min_side,
+                "clock": self.clock, "levels": self.levels, "width": self.width, "total": self.total,
+                "variance": self.variance, "updates": self.updates}
+
+    @classmethod
+    def from_state(cls, state: dict) -> "Adwin":
+        detector = cls(state["delta"], state["max_buckets"], state["min_side"], state["clock"], state["unit"])
+        detector.levels = [[tuple(b) for b in level] for level in state["levels"]]
+        detector.width, detector.total = state["width"], state["total"]
+        detector.variance, detector.updates = state["variance"], state["updates"]
+        return detector
+
     @property
     def estimate(self) -> float:
         return self.total / self.width if self.width else 0.0

@@ -8,7 +8,7 @@ from ledgerwatch.plans import registry
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.streams import stream_table
 from ledgerwatch.sources.tables import Warehouse
-from ledgerwatch.streaming import alerts, drift_mining, ingest
+from ledgerwatch.streaming import alerts, drift_mining, ingest, monitor
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -45,3 +45,11 @@ def drift_triggered_mining_stream(spark: SparkSession, data_dir: str, target: st
                                             f"{target}/_checkpoint", window)
     query.awaitTermination()
     return drift_mining.read_mined(spark, target)
+
+
+def stream_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Follow the stored facts as a stream: rolling accuracy and F1 and ADWIN detections per model version."""
+    target = target or scratch_path(spark, "monitor")
+    facts = stream_table(spark, data_dir, "fact_transactions")
+    monitor.start_monitor(facts, target, f"{target}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{target}/monitor")

@@ -94,3 +94,27 @@ def test_drift_mining_stream_equals_batch(spark, medium_dir):
                                                      "window_complete").collect())
     assert got == expected
     assert drift_mining.read_summaries(spark, target).count() == events.count()
+
+
+def test_monitor_stream_equals_batch(spark, small_dir):
+    from ledgerwatch.operators import adwin, monitoring
+    from ledgerwatch.streaming import monitor
+    facts = Warehouse(spark, small_dir).facts()
+    work = tempfile.mkdtemp(prefix="monitor-")
+    source, target = os.path.join(work, "facts"), os.path.join(work, "out")
+    # Deliver facts in tx_id order, a range of ids per file, as arrivals would.
+    bounds = facts.agg(F.min("tx_id").alias("lo"), F.max("tx_id").alias("hi")).first()
+    step = (bounds.hi - bounds.lo) // 3 + 1
+    for part in range(3):
+        lo = bounds.lo + part * step
+        facts.where((F.col("tx_id") >= lo) & (F.col("tx_id") < lo + step)).coalesce(1) \
+            .write.mode("append").parquet(source)
+    stream = spark.readStream.schema(facts.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    monitor.start_monitor(stream, target, os.path.join(work, "checkpoint")).awaitTermination()
+    got = {(r.model_version, r.ordinal): (r.tx_id, round(r.accuracy, 9), round(r.f1, 9))
+           for r in spark.read.parquet(f"{target}/monitor").collect()}
+    batch = {(r.model_version, r.ordinal): (r.tx_id, round(r.accuracy, 9), round(r.f1, 9))
+             for r in monitoring.rolling_metrics(facts).collect()}
+    assert got == batch
+    fired = spark.read.parquet(f"{target}/monitor").where("drift_detected").count()
+    assert fired == adwin.detect_changes(monitoring.error_stream(facts)).count()
