@@ -145,9 +145,9 @@ def _map_of(mapping: dict) -> Column:
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def request_checks(requests: DataFrame) -> DataFrame:
@@ -186,7 +186,9 @@ def period_reports(star: DataFrame, requests: DataFrame, facts: DataFrame) -> Da
               .withColumn("partial", (F.col("_last") < F.col("_end")) | (F.col("_first") > unclamped))
               .select("request_id", "_start", "_end", "_grain", F.col("type_filter").alias("_type"),
                       F.col("is_night").alias("_night"), "partial"))
-    ranges = broadcast_if_bounded(ranges, MAX_BROADCAST_REQUESTS)
+    # The range table has at most one row per request; broadcast it only when the request table is small.
+    if has_at_most(requests, MAX_BROADCAST_REQUESTS):
+        ranges = F.broadcast(ranges)
     cond = ((F.col("step_number") >= F.col("_start")) & (F.col("step_number") <= F.col("_end"))
             & (F.col("_type").isNull() | (F.col("type_name") == F.col("_type")))
             & (F.col("_night").isNull() | (F.col("is_night") == F.col("_night"))))

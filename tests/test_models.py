@@ -100,3 +100,12 @@ def test_mining_sample_equals_plain_top_n(spark, small_dir):
     frame = modeling.mining_frame(spark, small_dir)
     plain = frame.orderBy(mining.uniform_rank(7), *mining.SIGNATURE_COLUMNS, "tx_id").limit(40).collect()
     assert sorted(modeling.mining_sample(spark, small_dir, n=40, seed=7).collect()) == sorted(plain)
+
+
+def test_exact_median_with_a_hot_value(spark):
+    import statistics
+    rows = [("a", 5.0)] * 300 + [("a", float(i)) for i in range(41)] + [("b", 2.5), ("b", 7.5)] + [("c", 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.m for r in cluster.exact_median(df, "g", "v", "m").collect()}
+    for g in "abc":
+        assert got[g] == statistics.median([v for k, v in rows if k == g])
