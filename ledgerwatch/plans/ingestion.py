@@ -148,19 +148,22 @@ def _written(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwri
     return spark.read.parquet(path)
 
 
-def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, partition_by_month: bool = False
-                 ) -> tuple[str, DataFrame]:
+def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, partition_by_month: bool = False,
+                 only_files: list[str] | None = None) -> tuple[str, DataFrame]:
     """Load every upload not yet audited under ``target``; return the batch id and the per-file summary.
 
     ``scorer`` maps typed valid lines to lines with ``verdict``,
     ``fraud_probability`` and ``model_version``; without it facts are stored
-    unscored.  Lines are validated once (written and read back).  Order of writes:
+    unscored.  ``only_files`` restricts the run to those uploaded files.
+    Lines are validated once (written and read back).  Order of writes:
     quarantine, new accounts, time rows, facts, file reports, then the audit
     rows, which mark the files as loaded.
     """
     checkpoint_root(spark)
     wh = Warehouse(spark, data_dir)
     files, raw = wh.upload_files(), wh.raw_lines()
+    if only_files is not None:
+        files = files.where(F.col("file_id").isin(list(only_files)))
     done = _loaded_before(spark, target)
     if done is not None:
         files = files.join(done, "file_id", "left_anti")
