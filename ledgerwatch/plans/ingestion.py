@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import time as tm
 from ledgerwatch.functions.order import ordered
-from ledgerwatch.operators import adwin, ingest, mining, monitoring, star
+from ledgerwatch.operators import adwin, dashboards, ingest, mining, monitoring, star
 from ledgerwatch.plans import registry
 from ledgerwatch.session import checkpoint_root, materialize, scratch_path
 from ledgerwatch.sources import uploads
@@ -260,3 +260,18 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning counts of the mining frame, shown beside the dataset profile."""
     return mining.mining_quality(spark, Warehouse(spark, data_dir).facts())
+
+
+def dataset_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The dataset page in one row: both profile sides, the cleaning counts and the type mix.
+
+    The row is also written as JSON below ``target``.
+    """
+    sides = dataset_profile(spark, data_dir).agg(F.collect_list(F.struct("*")).alias("profile"))
+    quality = dataset_quality(spark, data_dir).select(F.struct("*").alias("quality"))
+    mix = (dashboards.risk_by_type(spark, Warehouse(spark, data_dir).facts())
+           .agg(F.collect_list(F.struct("type_name", "transactions", "confirmed", "fraud_share")).alias("type_mix")))
+    report = sides.crossJoin(quality).crossJoin(mix)
+    target = target or scratch_path(spark, "dataset_report")
+    report.coalesce(1).write.mode("overwrite").json(target)
+    return spark.read.json(target)
