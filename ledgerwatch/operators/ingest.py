@@ -110,7 +110,8 @@ def import_marks(lines: DataFrame, mining_rows: DataFrame) -> DataFrame:
 
     The earliest line of each signature comes from an aggregate (partial per
     task, so a hot signature costs one row per task) joined back on the
-    signature; the warehouse check is a join to its distinct signatures.
+    signature; the warehouse check is a join to the mining frame's signatures,
+    which are unique.
     """
     signed = lines.select(
         "file_id", "line_no", "received_at",
@@ -119,10 +120,11 @@ def import_marks(lines: DataFrame, mining_rows: DataFrame) -> DataFrame:
                       F.col("newbalanceDest") - F.col("oldbalanceDest"), F.col("isFraud")))
     position = F.struct("received_at", "file_id", "line_no")
     first = signed.groupBy(*SIGNATURE).agg(F.min(position).alias("_first"))
+    # The mining frame holds one row per signature already, so no de-duplication is needed here.
     stored = (mining_rows.select(*signature_of(F.col("step"), F.col("type"), F.col("amount"),
                                                F.col("orig_balance_delta"), F.col("dest_balance_delta"),
                                                F.col("label")))
-              .distinct().withColumn("_stored", F.lit(True)))
+              .withColumn("_stored", F.lit(True)))
     marked = (signed.join(first, SIGNATURE, "inner").join(stored, SIGNATURE, "left")
               .withColumn("keep", (position == F.col("_first")) & F.col("_stored").isNull()))
     return marked.select("file_id", "line_no", "keep")

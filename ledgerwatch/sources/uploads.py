@@ -78,38 +78,45 @@ def _label(text: Column) -> tuple[Column, Column]:
 
 
 def validate(lines: DataFrame) -> DataFrame:
-    """Add ``valid``, ``reasons`` and the typed fields (NULL unless valid)."""
-    step = _integral_step(F.col("step"))
-    amount = parse_number(F.col("amount"))
-    balances = {c: parse_number(F.col(c)) for c in BALANCE_COLUMNS}
+    """Add ``valid``, ``reasons`` and the typed fields (NULL unless valid).
+
+    Every cell is parsed once into a helper column; the reasons and the typed
+    fields then read those columns, so filtering on ``valid`` never parses a
+    cell twice.
+    """
     label, bad_label = _label(F.col("isFraud"))
+    parsed = lines.withColumns({
+        "_step": _integral_step(F.col("step")),
+        "_amount": parse_number(F.col("amount")),
+        **{f"_{c}": parse_number(F.col(c)) for c in BALANCE_COLUMNS},
+        "_label": label,
+        "_bad_label": bad_label,
+    })
+    balances_ok = F.lit(True)
+    for c in BALANCE_COLUMNS:
+        balances_ok = balances_ok & is_finite_non_negative(F.col(f"_{c}"))
     bad_name = (F.col("nameOrig") == "") | (F.col("nameDest") == "")
     checks = {
-        "bad_step": step.isNull(),
+        "bad_step": F.col("_step").isNull(),
         "bad_type": ~F.coalesce(F.col("type").isin(TYPE_NAMES), F.lit(False)),
-        "bad_amount": ~is_finite_non_negative(amount),
-        "bad_balance": ~F.coalesce(
-            is_finite_non_negative(balances["oldbalanceOrg"]) & is_finite_non_negative(balances["newbalanceOrig"])
-            & is_finite_non_negative(balances["oldbalanceDest"])
-            & is_finite_non_negative(balances["newbalanceDest"]), F.lit(False)),
+        "bad_amount": ~is_finite_non_negative(F.col("_amount")),
+        "bad_balance": ~F.coalesce(balances_ok, F.lit(False)),
         "bad_name": F.coalesce(bad_name, F.lit(False)),
-        "bad_label": bad_label,
+        "bad_label": F.col("_bad_label"),
     }
     reasons = F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in REASONS]))
     typed = {
-        "step": step,
+        "step": F.col("_step"),
         "type": F.col("type"),
-        "amount": amount,
+        "amount": F.col("_amount"),
         "nameOrig": F.coalesce(F.col("nameOrig"), F.lit(DEFAULT_ORIGIN)),
-        "oldbalanceOrg": balances["oldbalanceOrg"],
-        "newbalanceOrig": balances["newbalanceOrig"],
+        **{c: F.col(f"_{c}") for c in BALANCE_COLUMNS},
         "nameDest": F.coalesce(F.col("nameDest"), F.lit(DEFAULT_DESTINATION)),
-        "oldbalanceDest": balances["oldbalanceDest"],
-        "newbalanceDest": balances["newbalanceDest"],
-        "isFraud": label,
+        "isFraud": F.col("_label"),
     }
-    checked = lines.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
-    return checked.withColumns({name: F.when(F.col("valid"), expr) for name, expr in typed.items()})
+    checked = parsed.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
+    helpers = ["_step", "_amount", *[f"_{c}" for c in BALANCE_COLUMNS], "_label", "_bad_label"]
+    return checked.withColumns({name: F.when(F.col("valid"), expr) for name, expr in typed.items()}).drop(*helpers)
 
 
 VALIDATION_COLUMNS = ["file_id", "line_no", "valid", "reasons", *VALID_SCHEMA_COLUMNS]
@@ -120,10 +127,22 @@ def validate_transactions(files: DataFrame, raw: DataFrame) -> DataFrame:
     return validate(accepted_lines(files, raw)).select(*VALIDATION_COLUMNS)
 
 
+def keep_valid(checked: DataFrame) -> DataFrame:
+    """Keep the valid rows of ``validate`` without parsing any cell again.
+
+    A plain filter on ``valid`` would be pushed below the parsing projection,
+    repeating every parse inside the filter; exploding a one-element (or
+    empty) array keeps the same rows behind a generator, which predicates are
+    not pushed through.
+    """
+    keep = F.explode(F.when(F.col("valid"), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return checked.select("*", keep.alias("_keep")).drop("_keep")
+
+
 def valid_lines(files: DataFrame, raw: DataFrame) -> DataFrame:
     """The typed valid lines with their file's arrival time and source."""
-    checked = validate(accepted_lines(files, raw))
-    return checked.where("valid").select("file_id", "line_no", "received_at", "source", *VALID_SCHEMA_COLUMNS)
+    checked = keep_valid(validate(accepted_lines(files, raw)))
+    return checked.select("file_id", "line_no", "received_at", "source", *VALID_SCHEMA_COLUMNS)
 
 
 def write_quarantine(files: DataFrame, raw: DataFrame, path: str) -> DataFrame:
