@@ -65,7 +65,8 @@ def change_feed(facts: DataFrame, drift_events: DataFrame, after_tx_id: int | No
                       F.col("detected_at_step").alias("step")))
     pages = alerts.unionByName(events)
     page_ends = pages.groupBy().agg(
-        F.count_if(F.col("kind") == "tx").alias("_ntx"), F.max(F.when(F.col("kind") == "tx", F.col("id"))).alias("_ltx"),
+        F.count_if(F.col("kind") == "tx").alias("_ntx"),
+        F.max(F.when(F.col("kind") == "tx", F.col("id"))).alias("_ltx"),
         F.count_if(F.col("kind") == "drift").alias("_nd"),
         F.max(F.when(F.col("kind") == "drift", F.col("id"))).alias("_ld"))
     cursors = page_ends.select(

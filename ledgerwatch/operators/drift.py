@@ -46,7 +46,8 @@ def drift_comparison(spark: SparkSession, events: DataFrame, facts: DataFrame, w
     types = F.broadcast(transaction_types(spark).select("type_key", "type_name"))
     per_step = (facts.join(types, "type_key", "inner")
                 .groupBy("step_number", "type_name")
-                .agg(F.count(F.lit(1)).alias("transactions"), F.count_if(F.col("is_fraud_actual") == 1).alias("confirmed"),
+                .agg(F.count(F.lit(1)).alias("transactions"),
+                     F.count_if(F.col("is_fraud_actual") == 1).alias("confirmed"),
                      F.count_if(F.col("is_fraud_pred") == 1).alias("flagged")))
     per_window = (window_steps(events, window).join(per_step, "step_number", "inner")
                   .groupBy("_s", "period", "type_name")

@@ -94,7 +94,8 @@ QUALITY_REPORT_SQL = _SPAN_SQL + """, counts AS (
     (SELECT count(*) FROM fact_transactions
       WHERE NOT isnan(orig_balance_delta) AND NOT isnan(amount) AND orig_balance_delta > amount) AS balance_anomaly
 )
-SELECT c."check" AS "check", CASE WHEN c.count = 0 THEN 'PASS' WHEN c."check" = 'balance_anomaly' THEN 'WARNING' ELSE 'FAIL' END
+SELECT c."check" AS "check",
+       CASE WHEN c.count = 0 THEN 'PASS' WHEN c."check" = 'balance_anomaly' THEN 'WARNING' ELSE 'FAIL' END
          AS status, CAST(c.count AS BIGINT) AS count
 FROM counts
 CROSS JOIN LATERAL (VALUES ('null_keys', null_keys), ('orphan_time', orphan_time),

@@ -250,7 +250,8 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def side(df: DataFrame, name: str, label: str, step: str) -> DataFrame:
         return df.agg(F.lit(name).alias("side"), F.count(F.lit(1)).alias("rows"),
-                      F.count_if(F.col(label) == 1).alias("confirmed"), F.count_if(F.col(label).isNull()).alias("pending"),
+                      F.count_if(F.col(label) == 1).alias("confirmed"),
+                      F.count_if(F.col(label).isNull()).alias("pending"),
                       F.min(step).cast("int").alias("first_step"), F.max(step).cast("int").alias("last_step"))
 
     return side(lines, "source", "isFraud", "step").unionByName(

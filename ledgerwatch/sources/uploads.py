@@ -239,7 +239,8 @@ FROM summary
 """
 
 NEWEST_AUDIT_SQL = _FILE_SUMMARY_CTE_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY received_at DESC, file_id DESC) AS INTEGER) AS position, file_id, source,
+SELECT CAST(row_number() OVER (ORDER BY received_at DESC, file_id DESC) AS INTEGER) AS position,
+       file_id, source,
        received_at, total, valid, rejected
 FROM summary WHERE status = 'LOADED'
 QUALIFY position <= 8
@@ -258,7 +259,8 @@ SELECT 'source' AS side, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) A
        count(*) FILTER (WHERE isFraud IS NULL) AS pending, min(step) AS first_step, max(step) AS last_step
 FROM valid_lines
 UNION ALL
-SELECT 'warehouse', count(*), count(*) FILTER (WHERE is_fraud_actual = 1), count(*) FILTER (WHERE is_fraud_actual IS NULL),
+SELECT 'warehouse', count(*), count(*) FILTER (WHERE is_fraud_actual = 1),
+       count(*) FILTER (WHERE is_fraud_actual IS NULL),
        min(step_number), max(step_number)
 FROM fact_transactions
 """
