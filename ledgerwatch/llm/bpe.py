@@ -30,6 +30,8 @@ from ledgerwatch.llm.words import text_blocks
 from ledgerwatch.session import ship_package
 
 _NEVER = 1 << 60
+# Answers that a worker remembers about pairs of tokens.
+REMEMBERED_PAIRS = 500_000
 # Texts that are spelled out before they are passed on.
 DECODED_ROWS = 256
 
@@ -59,7 +61,7 @@ class Vocabulary:
             left, right = (self.numbers[spelled[t]] for t in (merge if isinstance(merge, list) else merge.split(" ")))
             self.merges[left, right] = rank
             self.built.setdefault(self.numbers[self.bytes[left] + self.bytes[right]], (left, right, rank))
-        self._may_follow: dict[tuple[int, int], bool] = {}
+        self._may_follow: dict[int, bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """Tokens that stood at one end of ``token`` while it was built, with the rank at which each was merged away."""
@@ -72,10 +74,13 @@ class Vocabulary:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the encoding of both tokens' text is these two tokens."""
-        known = self._may_follow.get((left, right))
+        pair = left << 32 | right
+        known = self._may_follow.get(pair)
         if known is None:
+            if len(self._may_follow) >= REMEMBERED_PAIRS:
+                self._may_follow.clear()
             # On equal ranks the merge further left comes first.
-            known = self._may_follow[left, right] = not any(
+            known = self._may_follow[pair] = not any(
                 rank < gone_left and rank <= gone_right
                 for a, gone_left in self._edge(left, 1) for b, gone_right in self._edge(right, 0)
                 if (rank := self.merges.get((a, b))) is not None)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, language, mixing, quality, token_counts, toxicity, urls, warc
+from ledgerwatch.llm import bpe, language, mixing, quality, similar, token_counts, toxicity, urls, warc
 from ledgerwatch.sources.tables import read_table
 
 
@@ -76,3 +76,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | N
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     counted = token_counts.count_tokens(docs, bpe.read_vocabulary(tokenizer or tokenizer_file()))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word runs."""
+    return similar.similar_documents(read_table(spark, data_dir, "documents"))

@@ -22,7 +22,7 @@ from ledgerwatch.llm.words import TextBlock, span_hashes
 
 LETTER, NUMBER, WHITE, OTHER = range(1, 5)
 # Pieces remembered by a worker, at some tens of bytes each; beyond that it starts afresh.
-MAX_PIECES = 2_000_000
+MAX_PIECES = 1_000_000
 
 
 @cache
