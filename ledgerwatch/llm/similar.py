@@ -12,12 +12,13 @@ The join computes of it only what can matter:
   in order of their hashes;
 * columns are dealt to blocks.  A block multiplies its part and gives, for every
   column with several rows, the rows whose sizes allow a link;
-* the overlap of such pairs is counted over their whole sets, and pairs below the
-  bound ``t / (1 + t) * (n + m)`` are dropped.
+* two sets need an overlap of ``t / (1 + t) * (n + m)``.  Pairs whose n-grams fall
+  into too few equal classes to reach it are dropped first, by short profiles;
+  the overlap of the others is counted over their whole sets.
 
 Rows that are linked already need no link of their own.  So each column first
-pairs its rows with its smallest one only, which joins groups of copies without
-listing all their pairs; afterwards only pairs between different components are
+pairs its rows with its smallest one and with their neighbours in size only, which
+joins groups of copies without listing all their pairs; afterwards only pairs between different components are
 left to test.  Nothing is capped: every link between different components is found.
 
 Sets are told apart by 64-bit hashes.  Null texts and texts without words have
@@ -46,6 +47,8 @@ SAMPLE_ROWS = 4_000
 COMMON_ROWS = 4
 BLOCK_BYTES = 32 << 20
 ENTRY = np.dtype([("column", "<u4"), ("size", "<u4"), ("row", "<i8")])
+# Counts that bound from above what two sets share: n-grams by hash value modulo this.
+PROFILE = 256
 # Bits of the filter that keeps documents without any candidate from being moved; its size is fixed.
 FILTER_BITS = 26
 
@@ -68,8 +71,15 @@ def _set_names(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _profiles(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many n-grams of each row fall into each of ``PROFILE`` classes; 255 stands for any larger number."""
+    row = row_of(bounds)
+    counts = np.bincount(row * PROFILE + (hashes % np.uint64(PROFILE)).astype(np.int64), minlength=(len(bounds) - 1) * PROFILE)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE)
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node``, which equal sets have in common (null for an empty set)."""
+    """``doc_id``, ``n_shingles``, ``node``, which equal sets have in common (null for an empty set), and ``profile``."""
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
@@ -77,9 +87,11 @@ def document_sets(docs: DataFrame) -> DataFrame:
                 sizes = np.diff(bounds)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, len(sizes)), pa.array(sizes.astype(np.int64)),
-                     pa.array(_set_names(hashes, bounds), mask=sizes == 0)], ["doc_id", "n_shingles", "node"])
+                     pa.array(_set_names(hashes, bounds), mask=sizes == 0),
+                     pa.array([p.tobytes() for p in _profiles(hashes, bounds)], pa.binary())],
+                    ["doc_id", "n_shingles", "node", "profile"])
 
-    return docs.select("doc_id", "text").mapInArrow(named, "doc_id long, n_shingles long, node long")
+    return docs.select("doc_id", "text").mapInArrow(named, "doc_id long, n_shingles long, node long, profile binary")
 
 
 def common_shingles(docs: DataFrame, rows: int) -> np.ndarray:
@@ -132,32 +144,55 @@ def matrix_blocks(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFrame
     return docs.select("text").mapInArrow(packed, "block int, entries binary")
 
 
+LIST_COLUMNS = ("list_id", "row", "size", "head", "head_size", "previous", "previous_size")
+
+
 def multiply_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Columns of a block that have several rows, as ``(list_id, row, size)``; columns with the same rows once."""
+    """Columns of a block that have several rows, as ``LIST_COLUMNS``; columns with the same rows once.
+
+    The rows of a column are in order of their sizes.  Each comes with the first
+    one, the head, and with the one before it.
+    """
     entries = np.frombuffer(b"".join(rows["entries"]), ENTRY)
-    entries = np.unique(entries[np.lexsort((entries["row"], entries["column"]))])
-    column = entries["column"]
-    starts = np.flatnonzero(np.concatenate([[True], column[1:] != column[:-1]]))
+    entries = entries[np.lexsort((entries["row"], entries["size"], entries["column"]))]
+    column, row, size = entries["column"], entries["row"].astype(np.int64), entries["size"].astype(np.int64)
+    new = np.ones(len(entries), bool)
+    new[1:] = (column[1:] != column[:-1]) | (row[1:] != row[:-1])
+    column, row, size = column[new], row[new], size[new]
+    starts = np.flatnonzero(np.concatenate([[True], column[1:] != column[:-1]])[:len(column)])
     counts = np.diff(np.append(starts, len(column)))
-    entries = entries[np.repeat(counts > 1, counts)]
-    counts = counts[counts > 1]
-    if not len(counts):
-        return pd.DataFrame({"list_id": np.zeros(0, np.int64), "row": np.zeros(0, np.int64), "size": np.zeros(0, np.int64)})
+    starts, counts = starts[counts > 1], counts[counts > 1]
     # A list is named by the hash of its rows.
-    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    names = mix(np.add.reduceat(mix(entries["row"].astype(np.uint64)), starts)).view(np.int64)
-    _, first = np.unique(names, return_index=True)
-    kept = np.zeros(len(counts), bool)
-    kept[first] = True
-    inside = np.repeat(kept, counts)
-    return pd.DataFrame({"list_id": np.repeat(names, counts)[inside], "row": entries["row"][inside].astype(np.int64),
-                         "size": entries["size"][inside].astype(np.int64)})
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(row.view(np.uint64)), dtype=np.uint64)])
+    names, first = np.unique(mix(sums[starts + counts] - sums[starts]).view(np.int64), return_index=True)
+    starts, counts = starts[first], counts[first]
+    at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    head = np.repeat(starts, counts)
+    before = np.maximum(at - 1, head)
+    return pd.DataFrame(dict(zip(LIST_COLUMNS, (np.repeat(names, counts), row[at], size[at], row[head], size[head], row[before],
+                                                size[before]), strict=True)))
 
 
 def _sizes_allow(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
+def possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose profiles leave room for enough overlap."""
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(f"profile_{s}").to_pylist()), np.uint8).reshape(-1, PROFILE) for s in "ab")
+            least = np.minimum(left, right)
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            room = (100 + PERCENT) * least.sum(axis=1, dtype=np.int64) >= PERCENT * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(room | (least == 255).any(axis=1)))
+
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("profile").alias(f"profile_{side}"),
+                                        F.col("n_shingles").alias(f"size_{side}")), side)
+    return pairs.mapInArrow(bounded, "a long, b long")
+
+
 def candidate_texts(docs: DataFrame, owners: DataFrame) -> DataFrame:
     """``node`` and ``text`` for the documents of ``owners`` (``doc_id``, ``node``).
 
@@ -181,8 +216,8 @@ def candidate_texts(docs: DataFrame, owners: DataFrame) -> DataFrame:
     return near.join(owners, "doc_id").select("node", "text")
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose sets are similar, by their whole overlap."""
+def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose sets are similar, by their whole overlap; written out."""
     def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Both texts of a pair follow each other.
@@ -204,9 +239,13 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 keep[i] = 100 * overlap >= PERCENT * (len(together) - overlap)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
 
+    pairs = materialize(pairs, "possible-pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = materialize(candidate_texts(docs, materialize(nodes.join(used, "node").select("node", "doc_id"), "candidates")), "candidate-texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(tested, "a long, b long")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    return materialize(both.mapInArrow(tested, "a long, b long"), "links")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -217,32 +256,31 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rows, total = sets.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     blocks = max(2 * spark.sparkContext.defaultParallelism, -(-total * (100 - PERCENT) * ENTRY.itemsize // (100 * BLOCK_BYTES)))
     entries = matrix_blocks(docs, common_shingles(docs, rows), blocks)
-    lists = materialize(entries.groupBy("block").applyInPandas(multiply_block, "list_id long, row long, size long")
+    lists = materialize(entries.groupBy("block").applyInPandas(multiply_block, ", ".join(f"{c} long" for c in LIST_COLUMNS))
                         .dropDuplicates(["list_id", "row"]), "shared-columns")
 
-    nodes = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    owners = materialize(lists.select(F.col("row").alias("node")).distinct().join(nodes, "node"), "candidates")
-    texts = materialize(candidate_texts(docs, owners), "candidate-texts")
+    firsts = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = materialize(sets.drop("node").join(firsts, "doc_id"), "distinct-sets")
 
-    heads = lists.groupBy("list_id").agg(F.min_by(F.struct("row", "size"), F.struct("size", "row")).alias("head"))
-    stars = (lists.join(heads, "list_id").where(F.col("row") != F.col("head.row")).where(_sizes_allow("size", "head.size"))
-             .select(F.col("row").alias("a"), F.col("head.row").alias("b")).distinct())
-    stars = materialize(stars, "star-pairs")
-    first_links = materialize(linked(stars, texts), "links")
+    near = [lists.where(F.col("row") != F.col(other)).where(_sizes_allow("size", f"{other}_size"))
+            .select(F.col("row").alias("a"), F.col(other).alias("b")) for other in ("head", "previous")]
+    tried_first = near[0].unionByName(near[1]).distinct()
+    tried_first = materialize(tried_first, "first-pairs")
+    first_links = linked(possible(tried_first, nodes), nodes, docs)
     labels = components(first_links)
 
-    placed = materialize(lists.join(labels.withColumnRenamed("node", "row"), "row", "left")
+    placed = materialize(lists.select("list_id", "row", "size").join(labels.withColumnRenamed("node", "row"), "row", "left")
                          .withColumn("component", F.coalesce("component", "row")), "labelled-columns")
     mixed = placed.groupBy("list_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     split = placed.join(mixed.select("list_id"), "list_id")
     one, other = (split.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component"))) for side in "ab")
     crossing = (one.join(other, "list_id").where("component_a < component_b").where(_sizes_allow("size_a", "size_b"))
                 .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct())
-    tried = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more_links = linked(crossing.join(tried, ["a", "b"], "left_anti"), texts)
+    tried = tried_first.unionByName(tried_first.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    more_links = linked(possible(crossing.join(tried, ["a", "b"], "left_anti"), nodes), nodes, docs)
     labels = components(first_links.unionByName(more_links))
 
     reached = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = reached.join(smallest, "component").select("node", "component_id")
-    return sets.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.drop("profile").join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
