@@ -32,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
@@ -49,6 +49,10 @@ BLOCK_BYTES = 32 << 20
 ENTRY = np.dtype([("column", "<u4"), ("size", "<u4"), ("row", "<i8")])
 # Counts that bound from above what two sets share: n-grams by hash value modulo this.
 PROFILE = 256
+# The same in fewer classes, for the join that makes the pairs.
+OUTLINE = 64
+# Passes over neighbours before all remaining pairs are made.
+ROUNDS = 2
 # Bits of the filter that keeps documents without any candidate from being moved; its size is fixed.
 FILTER_BITS = 26
 
@@ -72,26 +76,31 @@ def _set_names(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _profiles(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many n-grams of each row fall into each of ``PROFILE`` classes; 255 stands for any larger number."""
+    """How many n-grams of each row fall into each of ``PROFILE`` classes."""
     row = row_of(bounds)
     counts = np.bincount(row * PROFILE + (hashes % np.uint64(PROFILE)).astype(np.int64), minlength=(len(bounds) - 1) * PROFILE)
-    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, PROFILE)
+    return counts.reshape(-1, PROFILE)
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node``, which equal sets have in common (null for an empty set), and ``profile``."""
+    """``doc_id``, ``n_shingles``, ``node``, which equal sets have in common (null for an empty set),
+    ``profile`` and ``outline``.
+
+    A profile has one byte per class, in which 255 stands for any larger number.
+    """
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 hashes, bounds = _sets(block)
-                sizes = np.diff(bounds)
+                sizes, profiles = np.diff(bounds), _profiles(hashes, bounds)
+                outlines = profiles.reshape(len(sizes), OUTLINE, -1).sum(axis=2, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, len(sizes)), pa.array(sizes.astype(np.int64)),
                      pa.array(_set_names(hashes, bounds), mask=sizes == 0),
-                     pa.array([p.tobytes() for p in _profiles(hashes, bounds)], pa.binary())],
-                    ["doc_id", "n_shingles", "node", "profile"])
+                     pa.array([p.tobytes() for p in np.minimum(profiles, 255).astype(np.uint8)], pa.binary()),
+                     pa.array(list(outlines), pa.list_(pa.int32()))], ["doc_id", "n_shingles", "node", "profile", "outline"])
 
-    return docs.select("doc_id", "text").mapInArrow(named, "doc_id long, n_shingles long, node long, profile binary")
+    return docs.select("doc_id", "text").mapInArrow(named, "doc_id long, n_shingles long, node long, profile binary, outline array<int>")
 
 
 def common_shingles(docs: DataFrame, rows: int) -> np.ndarray:
@@ -248,6 +257,33 @@ def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(both.mapInArrow(tested, "a long, b long"), "links")
 
 
+def mixed_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Lists whose rows are not yet in one component: ``list_id``, ``row``, ``size``, ``component``."""
+    placed = lists.select("list_id", "row", "size").join(labels.withColumnRenamed("node", "row"), "row", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "row")), "labelled-columns")
+    mixed = placed.groupBy("list_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(mixed.select("list_id"), "list_id")
+
+
+def neighbour_pairs(mixed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of rows that follow each other in a shuffled list and are in different components."""
+    before = F.lag(F.struct("row", "size", "component")).over(Window.partitionBy("list_id").orderBy(F.xxhash64("row", F.lit(turn)), "row"))
+    return (mixed.withColumn("before", before).where("before.component <> component").where(_sizes_allow("size", "before.size"))
+            .select(F.col("row").alias("a"), F.col("before.row").alias("b")))
+
+
+def crossing_pairs(mixed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """All pairs of a list's rows in different components whose outlines leave room for enough overlap."""
+    drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row")
+    one, other = (drawn.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component", "outline")))
+                  for side in "ab")
+    room = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    near = ((F.col("component_a") < F.col("component_b")) & _sizes_allow("size_a", "size_b")
+            & ((100 + PERCENT) * room >= PERCENT * (F.col("size_a") + F.col("size_b"))))
+    return (one.withColumnRenamed("list_id", "other_list").join(other, (F.col("other_list") == F.col("list_id")) & near)
+            .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, of every document."""
     spark = docs.sparkSession
@@ -269,18 +305,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     first_links = linked(possible(tried_first, nodes), nodes, docs)
     labels = components(first_links)
 
-    placed = materialize(lists.select("list_id", "row", "size").join(labels.withColumnRenamed("node", "row"), "row", "left")
-                         .withColumn("component", F.coalesce("component", "row")), "labelled-columns")
-    mixed = placed.groupBy("list_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    split = placed.join(mixed.select("list_id"), "list_id")
-    one, other = (split.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component"))) for side in "ab")
-    crossing = (one.join(other, "list_id").where("component_a < component_b").where(_sizes_allow("size_a", "size_b"))
-                .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct())
-    tried = tried_first.unionByName(tried_first.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    more_links = linked(possible(crossing.join(tried, ["a", "b"], "left_anti"), nodes), nodes, docs)
-    labels = components(first_links.unionByName(more_links))
+    links, tried = first_links, tried_first
+    for turn in range(ROUNDS + 1):
+        mixed = mixed_lists(lists, labels)
+        if turn < ROUNDS:
+            pairs = neighbour_pairs(mixed, turn)
+        else:
+            pairs = crossing_pairs(mixed, nodes)
+        both_ways = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        pairs = materialize(pairs.distinct().join(both_ways, ["a", "b"], "left_anti"), "further-pairs")
+        tried = tried.unionByName(pairs)
+        links = links.unionByName(linked(possible(pairs, nodes), nodes, docs))
+        labels = components(links)
 
     reached = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = reached.join(smallest, "component").select("node", "component_id")
-    return sets.drop("profile").join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.drop("profile", "outline").join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
