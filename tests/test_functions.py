@@ -59,3 +59,9 @@ def test_number_parsing(spark):
     expected = [12.0, -3.0, 744.0, 12.5, 1000.0, 0.25, None, None, None, None, None, None, None, 7.0]
     for g, e in zip(got, expected):
         assert (g is None and e is None) or math.isclose(g, e)
+
+
+def test_number_with_line_break_is_not_a_number(spark):
+    from ledgerwatch.functions.numbers import parse_number
+    rows = spark.createDataFrame([("5",), ("5\n",), ("0\r",), ("-1.5e2",)], "text string")
+    assert [r[0] for r in rows.select(parse_number(rows["text"])).collect()] == [5.0, None, None, -150.0]
