@@ -97,12 +97,12 @@ def _risk_weights(features: np.ndarray, toxic: np.ndarray, prior: float) -> tupl
 
 
 def _first_of_copies(rows: pd.DataFrame) -> np.ndarray:
-    """Drop near copies, whose common words would look telling: rows that share two min-hashes with an earlier one."""
+    """Drop near copies, whose common words would look telling: rows that share two min-hashes with an earlier one of their kind."""
     keep = np.ones(len(rows), bool)
     for pair in range(3):
         least = pd.DataFrame({side: [int(mix(f.astype(np.uint64) + np.uint64((2 * pair + side + 1) << 32)).min()) if len(f) else 0
                                      for f in rows["features"]] for side in (0, 1)})
-        keep &= ~least.duplicated().to_numpy()
+        keep &= ~least.assign(toxic=rows["toxic"].to_numpy()).duplicated().to_numpy()
     return keep
 
 
@@ -144,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, max_positives: int =
     texts = docs.where(usable).select("doc_id", "text")
     toxic = texts.join(confirmed, "doc_id").select("text", F.explode(F.sequence(F.lit(0), F.lit(CLASSIFIERS - 1))).alias("part"),
                                                    F.lit(True).alias("toxic"))
-    others = _sample(texts, "doc_id", max_unlabelled).join(confirmed, "doc_id", "left_anti").select(
+    others = _sample(texts, "doc_id", max_unlabelled).select(
         "text", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(CLASSIFIERS - 1)),
                                          F.pmod(F.xxhash64("doc_id"), F.lit(CLASSIFIERS)).cast("int"))).alias("part"),
         F.lit(False).alias("toxic"))
