@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
 # skew-join splitting for the hot account keys), UTC session time, no web UI,
@@ -60,6 +61,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerwatch/{name}-{uuid.uuid4().hex}"
 
 
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SHIPPED: set[int] = set()
 
 
@@ -95,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(context))
 
 
-def materialize(df, name: str = "table"):
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint root and return it read back.
 
     The written table cuts the lineage (a lost executor never forces the
@@ -104,4 +106,13 @@ def materialize(df, name: str = "table"):
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_PATHS.pop(table))
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
