@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import components
 from ledgerwatch.llm.words import LOWER_CODES, TextBlock, find_words, mix, row_of, shingles, span_hashes, text_blocks
-from ledgerwatch.session import materialize, ship_package
+from ledgerwatch.session import discard, materialize, ship_package
 
 SHINGLE = 5
 # Least similarity in percent.
@@ -250,17 +250,24 @@ def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     pairs = materialize(pairs, "possible-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = materialize(candidate_texts(docs, materialize(nodes.join(used, "node").select("node", "doc_id"), "candidates")), "candidate-texts")
+    owners = materialize(nodes.join(used, "node").select("node", "doc_id"), "candidates")
+    texts = materialize(candidate_texts(docs, owners), "candidate-texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return materialize(both.mapInArrow(tested, "a long, b long"), "links")
+    links = materialize(both.mapInArrow(tested, "a long, b long"), "links")
+    discard(pairs, owners, texts)
+    return links
 
 
-def mixed_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """Lists whose rows are not yet in one component: ``list_id``, ``row``, ``size``, ``component``."""
+def placed_rows(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of all lists with their components: ``list_id``, ``row``, ``size``, ``component``; written out."""
     placed = lists.select("list_id", "row", "size").join(labels.withColumnRenamed("node", "row"), "row", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "row")), "labelled-columns")
+    return materialize(placed.withColumn("component", F.coalesce("component", "row")), "labelled-columns")
+
+
+def mixed_lists(placed: DataFrame) -> DataFrame:
+    """Those lists of ``placed`` whose rows are not yet in one component."""
     mixed = placed.groupBy("list_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     return placed.join(mixed.select("list_id"), "list_id")
 
@@ -307,13 +314,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     links, tried = first_links, tried_first
     for turn in range(ROUNDS + 1):
-        mixed = mixed_lists(lists, labels)
+        placed = placed_rows(lists, labels)
+        mixed = mixed_lists(placed)
         if turn < ROUNDS:
             pairs = neighbour_pairs(mixed, turn)
         else:
             pairs = crossing_pairs(mixed, nodes)
         both_ways = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
         pairs = materialize(pairs.distinct().join(both_ways, ["a", "b"], "left_anti"), "further-pairs")
+        discard(placed)
         tried = tried.unionByName(pairs)
         links = links.unionByName(linked(possible(pairs, nodes), nodes, docs))
         labels = components(links)
