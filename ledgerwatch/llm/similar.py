@@ -17,8 +17,9 @@ The join computes of it only what can matter:
   the overlap of the others is counted over their whole sets.
 
 Rows that are linked already need no link of their own.  So each column first
-pairs its rows with its smallest one and with their neighbours in size only, which
-joins groups of copies without listing all their pairs; afterwards only pairs between different components are
+pairs its rows with its smallest one only, then with their neighbours in a shuffled
+order where that left several components.  This joins groups of copies without
+listing all their pairs; afterwards only pairs between different components are
 left to test.  Nothing is capped: every link between different components is found.
 
 Sets are told apart by 64-bit hashes.  Null texts and texts without words have
@@ -51,6 +52,8 @@ ENTRY = np.dtype([("column", "<u4"), ("size", "<u4"), ("row", "<i8")])
 PROFILE = 256
 # The same in fewer classes, for the join that makes the pairs.
 OUTLINE = 64
+# List ids that a row carries to meet another row once; its smallest ones.
+OWN_LISTS = 32
 # Passes over neighbours before all remaining pairs are made.
 ROUNDS = 2
 # Bits of the filter that keeps documents without any candidate from being moved; its size is fixed.
@@ -153,14 +156,13 @@ def matrix_blocks(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFrame
     return docs.select("text").mapInArrow(packed, "block int, entries binary")
 
 
-LIST_COLUMNS = ("list_id", "row", "size", "head", "head_size", "previous", "previous_size")
+LIST_COLUMNS = ("list_id", "row", "size", "head", "head_size")
 
 
 def multiply_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Columns of a block that have several rows, as ``LIST_COLUMNS``; columns with the same rows once.
 
-    The rows of a column are in order of their sizes.  Each comes with the first
-    one, the head, and with the one before it.
+    The rows of a column are in order of their sizes.  Each comes with the first one, the head.
     """
     entries = np.frombuffer(b"".join(rows["entries"]), ENTRY)
     entries = entries[np.lexsort((entries["row"], entries["size"], entries["column"]))]
@@ -177,9 +179,7 @@ def multiply_block(rows: pd.DataFrame) -> pd.DataFrame:
     starts, counts = starts[first], counts[first]
     at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     head = np.repeat(starts, counts)
-    before = np.maximum(at - 1, head)
-    return pd.DataFrame(dict(zip(LIST_COLUMNS, (np.repeat(names, counts), row[at], size[at], row[head], size[head], row[before],
-                                                size[before]), strict=True)))
+    return pd.DataFrame(dict(zip(LIST_COLUMNS, (np.repeat(names, counts), row[at], size[at], row[head], size[head]), strict=True)))
 
 
 def _sizes_allow(a: str, b: str) -> Column:
@@ -280,12 +280,20 @@ def neighbour_pairs(mixed: DataFrame, turn: int) -> DataFrame:
 
 
 def crossing_pairs(mixed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All pairs of a list's rows in different components whose outlines leave room for enough overlap."""
-    drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row")
-    one, other = (drawn.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component", "outline")))
+    """All pairs of a list's rows in different components whose outlines leave room for enough overlap.
+
+    Rows that share many lists would meet in each.  Every row carries its smallest
+    list ids; where two rows have some of these in common, they meet in the first
+    of them only.
+    """
+    own = mixed.groupBy("row").agg(F.slice(F.sort_array(F.collect_list("list_id")), 1, OWN_LISTS).alias("own"))
+    drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row").join(own, "row")
+    one, other = (drawn.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component", "outline", "own")))
                   for side in "ab")
     room = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    meeting = F.array_min(F.array_intersect("own_a", "own_b"))
     near = ((F.col("component_a") < F.col("component_b")) & _sizes_allow("size_a", "size_b")
+            & (F.coalesce(meeting, "list_id") == F.col("list_id"))
             & ((100 + PERCENT) * room >= PERCENT * (F.col("size_a") + F.col("size_b"))))
     return (one.withColumnRenamed("list_id", "other_list").join(other, (F.col("other_list") == F.col("list_id")) & near)
             .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
@@ -305,9 +313,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     firsts = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = materialize(sets.drop("node").join(firsts, "doc_id"), "distinct-sets")
 
-    near = [lists.where(F.col("row") != F.col(other)).where(_sizes_allow("size", f"{other}_size"))
-            .select(F.col("row").alias("a"), F.col(other).alias("b")) for other in ("head", "previous")]
-    tried_first = near[0].unionByName(near[1]).distinct()
+    tried_first = (lists.where("row <> head").where(_sizes_allow("size", "head_size"))
+                   .select(F.col("row").alias("a"), F.col("head").alias("b")).distinct())
     tried_first = materialize(tried_first, "first-pairs")
     first_links = linked(possible(tried_first, nodes), nodes, docs)
     labels = components(first_links)
