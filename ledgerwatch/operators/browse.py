@@ -80,7 +80,9 @@ SUMMARY_SECTIONS = ("emerged", "extinct", "shifted")
 
 def drift_event_list(drift_events: DataFrame) -> DataFrame:
     """Detections newest first with their stored rule summary parsed; broken summaries count 0."""
-    is_object = F.json_object_keys("rules_json").isNotNull()
+    # Text behind the value can close one of the two wrappers early, but not both.
+    wrapped = [F.try_parse_json(F.concat(F.lit(before), "rules_json", F.lit(after))) for before, after in (("[", "]"), ('{"v":', "}"))]
+    is_object = wrapped[0].isNotNull() & wrapped[1].isNotNull() & F.json_object_keys("rules_json").isNotNull()
     counts = {
         f"total_{s}": F.when(is_object, F.coalesce(F.json_array_length(F.get_json_object("rules_json", f"$.{s}")),
                                                    F.lit(0))).otherwise(0).cast("int")

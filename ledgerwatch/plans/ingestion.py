@@ -2,9 +2,9 @@
 
 The loading jobs write below a target folder (by default a fresh folder under
 ``spark.checkpoint.dir``) in a fixed order: quarantine, new accounts, time
-rows, facts, and the audit rows last.  Facts of one run go to their own
-``batch_id`` folder and are overwritten on retry; a file already in the audit
-is never loaded again, so a stopped run can simply be started again.
+rows, facts, and the audit rows last.  Each run writes to its own ``batch_id``
+folders, and a batch counts only once its audit rows exist: ``stored`` skips
+what a stopped run left behind, and the next run loads those files anew.
 """
 
 from __future__ import annotations
@@ -117,11 +117,27 @@ def file_summary(files: DataFrame, raw: DataFrame, flagged: DataFrame | None = N
         F.when(loaded, F.coalesce("drift_triggered", F.lit(0))).otherwise(0).cast("long").alias("drift_triggered"))
 
 
-def _loaded_before(spark: SparkSession, target: str) -> DataFrame | None:
+REPORT_COLUMNS = ["file_id", "status", "total", "valid", "rejected", "fraud_flagged", "drift_triggered"]
+
+
+def _audit(spark: SparkSession, target: str) -> DataFrame | None:
+    """One row per loaded file: its report, ``already_present`` and the batch that loaded it."""
     try:
-        return spark.read.parquet(f"{target}/audit").select("file_id")
-    except AnalysisException:  # no audit yet: nothing loaded
+        return spark.read.parquet(f"{target}/audit")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing loaded yet
+
+
+def stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` (``facts`` or ``accounts``) that completed runs wrote below ``target``; None before the first."""
+    audit = _audit(spark, target)
+    if audit is None:
         return None
+    batches = [r["batch_id"] for r in audit.select("batch_id").distinct().collect()]
+    folders = [f"{target}/{table}/batch_id={b}" for b in batches]
+    return spark.read.option("basePath", f"{target}/{table}").parquet(*folders)
 
 
 def detections_per_file(facts: DataFrame) -> DataFrame:
@@ -145,16 +161,18 @@ def _written(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwri
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, partition_by_month: bool = False,
-                 only_files: list[str] | None = None) -> tuple[str, DataFrame]:
-    """Load every upload not yet audited under ``target``; return the batch id and the per-file summary.
+                 only_files: list[str] | None = None, only_new: bool = False) -> DataFrame:
+    """Load every upload not yet audited under ``target``; report on every upload, those loaded earlier included.
 
     ``scorer`` maps typed valid lines to lines with ``verdict``,
     ``fraud_probability`` and ``model_version``; without it facts are stored
-    unscored.  ``only_files`` restricts the run to those uploaded files.
+    unscored.  ``only_files`` restricts the run to those uploaded files.  With
+    ``only_new`` a line is skipped, and counted as ``already_present``, when its
+    signature is in the warehouse, in the store or in an earlier line.
     Lines are validated once (written and read back).  Order of writes:
     quarantine, new accounts, time rows, facts, file reports, then the audit
     rows, which mark the files as loaded.
@@ -164,8 +182,9 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
     files, raw = wh.upload_files(), wh.raw_lines()
     if only_files is not None:
         files = files.where(F.col("file_id").isin(list(only_files)))
-    done = _loaded_before(spark, target)
+    done = _audit(spark, target)
     if done is not None:
+        done = done.join(files.select("file_id"), "file_id", "left_semi").transform(materialize)
         files = files.join(done, "file_id", "left_anti")
     batch_id = uuid.uuid4().hex
     cells = [c for c in raw.columns if c not in ("file_id", "line_no")]
@@ -176,36 +195,45 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
      .write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}"))
     lines = checked.where("valid").select("file_id", "line_no", "received_at", "source",
                                           *uploads.VALID_SCHEMA_COLUMNS)
+    earlier_facts, earlier_accounts = stored(spark, target, "facts"), stored(spark, target, "accounts")
+    known_facts = wh.facts()
+    if earlier_facts is not None:
+        known_facts = known_facts.unionByName(earlier_facts.select(*known_facts.columns))
+    present = None
+    if only_new:
+        marks = ingest.import_marks(lines, mining.mining_frame(spark, known_facts)).transform(materialize)
+        lines = lines.join(marks.where("keep"), ["file_id", "line_no"], "left_semi")
+        present = ingest.already_present(marks)
     lines = scorer(lines).transform(materialize) if scorer is not None else ingest.unscored(lines)
     stored_accounts = wh.accounts()
-    try:
-        stored_accounts = stored_accounts.unionByName(spark.read.parquet(f"{target}/accounts").drop("batch_id"))
-    except AnalysisException:  # first batch: only the warehouse accounts exist
-        pass
+    if earlier_accounts is not None:
+        stored_accounts = stored_accounts.unionByName(earlier_accounts.drop("batch_id"))
     added = _written(spark, ingest.new_accounts(stored_accounts, lines),
                      f"{target}/accounts/batch_id={batch_id}")
     accounts = stored_accounts.unionByName(added)
-    stored_facts = wh.facts().select("tx_id")
-    try:
-        stored_facts = stored_facts.unionByName(spark.read.parquet(f"{target}/facts").select("tx_id"))
-    except AnalysisException:  # first batch: only the warehouse facts exist
-        pass
-    facts = (ingest.fact_rows(lines, accounts, stored_facts).drop("received_at")
+    facts = (ingest.fact_rows(lines, accounts, known_facts).drop("received_at")
              .withColumn("ingested_at", F.localtimestamp())
              .withColumn("month_number", tm.month_number(F.col("step_number"))))
     # The time dimension is a function of the largest step, so it is rewritten whole.
-    loaded_steps = wh.facts().select("step_number").unionByName(lines.select(F.col("step").alias("step_number")))
+    loaded_steps = known_facts.select("step_number").unionByName(lines.select(F.col("step").alias("step_number")))
     star.time_dimension(spark, loaded_steps).write.mode("overwrite").parquet(f"{target}/dim_time")
     facts = _written(spark, facts, f"{target}/facts/batch_id={batch_id}",
                      partition_by="month_number" if partition_by_month else None)
     flagged = facts.groupBy("file_id").agg(F.count_if(F.col("is_fraud_pred") == 1).alias("fraud_flagged"))
     drifts = detections_per_file(facts) if scorer is not None else None
-    summary = _written(spark, file_summary(files, raw, flagged, drifts, checked),
+    summary = file_summary(files, raw, flagged, drifts, checked)
+    if present is not None:
+        summary = summary.join(present, "file_id", "left")
+    else:
+        summary = summary.withColumn("already_present", F.lit(0).cast("long"))
+    summary = _written(spark, summary.withColumn("already_present", F.coalesce("already_present", F.lit(0))),
                        f"{target}/file_reports/batch_id={batch_id}")
     audit = (summary.where(F.col("status") == "LOADED")
              .join(files.select("file_id", "source", "received_at"), "file_id", "inner"))
-    audit.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{target}/audit")
-    return batch_id, summary
+    audit = audit.withColumn("batch_id", F.lit(batch_id)).transform(materialize)
+    if not audit.isEmpty():
+        audit.write.mode("append").parquet(f"{target}/audit")
+    return summary if done is None else summary.unionByName(done.select(*summary.columns))
 
 
 def upload_ingest_job(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -213,18 +241,24 @@ def upload_ingest_job(spark: SparkSession, data_dir: str, target: str | None = N
     """Load uploaded files into the warehouse under ``target`` and report per file.
 
     Lines are scored with the active model of ``runs_dir`` when one is saved.
-    A second run over the same files finds them audited and loads nothing.
+    A second run over the same files loads nothing and gives the same report.
     """
     target = target or scratch_path(spark, "uploads")
-    _, summary = load_uploads(spark, data_dir, target, registry.active_scorer(spark, runs_dir))
-    return summary
+    return load_uploads(spark, data_dir, target, registry.active_scorer(spark, runs_dir)).select(*REPORT_COLUMNS)
+
+
+def import_new_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load only lines that the warehouse does not hold yet; report per file how many it held (``already_present``)."""
+    return load_uploads(spark, data_dir, target or scratch_path(spark, "imports"), only_new=True)
 
 
 def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load the whole backlog at once into a month-partitioned store; report per month."""
+    """Load the whole backlog at once into a month-partitioned store; report what it holds per month."""
     target = target or scratch_path(spark, "bulk")
-    batch, _ = load_uploads(spark, data_dir, target, partition_by_month=True)
-    facts = spark.read.parquet(f"{target}/facts/batch_id={batch}")
+    load_uploads(spark, data_dir, target, partition_by_month=True)
+    facts = stored(spark, target, "facts")
+    if facts is None:
+        return spark.createDataFrame([], "month_number int, loaded long, fraud_labelled long")
     return (facts.groupBy("month_number").agg(F.count(F.lit(1)).alias("loaded"),
                                               F.count_if(F.col("is_fraud_actual") == 1).alias("fraud_labelled"))
             .transform(ordered("month_number")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +63,24 @@ def drift_rule_summaries(spark: SparkSession, data_dir: str, target: str | None
     return spark.read.parquet(f"{target}/drift_events")
 
 
+def _append_detections(spark: SparkSession, records: DataFrame, events: DataFrame, target: str, order: list[str]) -> None:
+    """Append ``records`` below ``target`` with ids above those of ``events`` and of earlier appends."""
+    ids = events.select("drift_id")
+    try:
+        ids = ids.unionByName(spark.read.parquet(f"{target}/drift_events").select("drift_id"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    drift.drift_event_log(records, ids, order=order).write.mode("append").parquet(f"{target}/drift_events")
+
+
 def drift_event_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Log stored detections again as new rows (ids above every stored id) and append them."""
     events = Warehouse(spark, data_dir).drift_events()
     records = events.select("drift_id", "detected_at_step", "error_rate_before", "error_rate_after",
                             "model_version", "is_injected")
-    logged = drift.drift_event_log(records, events, order=["drift_id"])
     target = target or scratch_path(spark, "drift_log")
-    logged.write.mode("append").parquet(f"{target}/drift_events")
+    _append_detections(spark, records, events, target, ["drift_id"])
     return spark.read.parquet(f"{target}/drift_events").transform(ordered("drift_id"))
 
 
@@ -116,8 +127,7 @@ def drift_monitor(spark: SparkSession, data_dir: str, target: str | None = None,
                .select(F.col("step_number").alias("detected_at_step"), "error_rate_before", "error_rate_after",
                        "model_version", F.lit(False).alias("is_injected"), "tx_id"))
     target = target or scratch_path(spark, "drift_log")
-    drift.drift_event_log(records, wh.drift_events(), order=["tx_id"]).write.mode("append") \
-        .parquet(f"{target}/drift_events")
+    _append_detections(spark, records, wh.drift_events(), target, ["tx_id"])
     return (detections.join(rates, ["model_version", "ordinal"], "left")
             .join(metrics, ["model_version", "ordinal"], "left")
             .select("model_version", "ordinal", "tx_id", F.col("step_number").alias("detected_at_step"),

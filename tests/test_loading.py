@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.plans import ingestion
@@ -16,15 +17,39 @@ def _facts(spark, target):
             for r in spark.read.parquet(f"{target}/facts").collect()}
 
 
-def test_second_run_loads_nothing(spark, small_dir):
+def test_second_run_loads_nothing_and_reports_the_same(spark, small_dir):
     target = tempfile.mkdtemp(prefix="uploads-")
-    ingestion.load_uploads(spark, small_dir, target)
+    first = sorted(ingestion.upload_ingest_job(spark, small_dir, target).collect())
     before = spark.read.parquet(f"{target}/facts").count()
-    _, summary = ingestion.load_uploads(spark, small_dir, target)
-    assert spark.read.parquet(f"{target}/facts").count() == before
-    assert summary.count() == 0
+    assert sorted(ingestion.upload_ingest_job(spark, small_dir, target).collect()) == first
+    assert ingestion.stored(spark, target, "facts").count() == before
+    assert before == ingestion.validate_transactions(spark, small_dir).where("valid").count()
+
+
+def test_stopped_load_is_repeated_once(spark, small_dir, monkeypatch):
+    target = tempfile.mkdtemp(prefix="stopped-")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingestion, "file_summary", stop)
+        with pytest.raises(RuntimeError):
+            ingestion.bulk_load(spark, small_dir, target)
+    months = ingestion.bulk_load(spark, small_dir, target).collect()
+    assert ingestion.bulk_load(spark, small_dir, target).collect() == months
+    facts = ingestion.stored(spark, target, "facts")
     valid = ingestion.validate_transactions(spark, small_dir).where("valid").count()
-    assert before == valid
+    assert facts.count() == facts.select("file_id", "line_no").distinct().count() == valid
+    assert spark.read.parquet(f"{target}/dim_time").count() >= facts.agg(F.max("step_number")).first()[0]
+
+
+def test_import_loads_only_new_lines(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="imports-")
+    report = ingestion.import_new_lines(spark, small_dir, target).collect()
+    kept = ingestion.idempotent_import(spark, small_dir).where("keep").count()
+    assert ingestion.stored(spark, target, "facts").count() == kept
+    assert sum(r.valid - r.already_present for r in report) == kept
 
 
 def test_file_by_file_equals_bulk(spark, small_dir):
