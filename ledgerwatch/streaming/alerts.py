@@ -3,9 +3,10 @@
 A fact raises ``review-<tx_id>`` when flagged and ``confirmed-<tx_id>`` when
 labelled fraud; a detection raises ``drift-<drift_id>``.  A streaming
 aggregate by alert id keeps each id once (with the smallest step) however
-often its source row is stored or replayed; each micro-batch writes its
-updated ids to its own epoch folder, and the feed is the per-id minimum over
-all epochs, so a retried batch or a restart never duplicates an alert.
+often its source row is stored or replayed.  Each micro-batch writes its
+updated ids to its own epoch folder of ``alerts``, whose per-id minimum is the
+feed, and those never seen before to ``delivered``, so a retried batch, a
+restart or a repeated row never delivers an alert again.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+ALERT_SCHEMA = "alert_id string, kind string, source_id long, step int"
+
+
 def fact_alerts(facts: DataFrame) -> DataFrame:
     kinds = F.array_compact(F.array(F.when(F.col("is_fraud_pred") == 1, F.lit("review")),
                                     F.when(F.col("is_fraud_actual") == 1, F.lit("confirmed"))))
@@ -38,7 +42,12 @@ def start_alerts(facts: DataFrame, events: DataFrame, target: str, checkpoint: s
     alerts = alert_rows(facts, events)
 
     def deliver(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{target}/alerts/epoch={epoch}")
+        feed = spark.read.schema(f"{ALERT_SCHEMA}, epoch long").parquet(f"{target}/alerts")
+        updated = feed.where(F.col("epoch") == epoch).drop("epoch")
+        (updated.join(feed.where(F.col("epoch") < epoch).select("alert_id"), "alert_id", "left_anti")
+         .write.mode("overwrite").parquet(f"{target}/delivered/epoch={epoch}"))
 
     writer = (alerts.writeStream.outputMode("update").foreachBatch(deliver)
               .option("checkpointLocation", checkpoint))

@@ -53,3 +53,14 @@ def test_change_feed_pages_and_missing_cursor(spark):
     assert {(r.next_tx_id, r.next_drift_id) for r in rows} == {(5, 2)}
     only = browse.change_feed(facts, events, after_tx_id=None, after_drift_id=0).collect()
     assert [(r.kind, r.next_tx_id, r.next_drift_id) for r in only] == [("cursor", 5, 2)]
+
+
+def test_only_whole_json_objects_are_rule_summaries(spark):
+    # Made-up summaries, most of them broken on purpose.
+    texts = ['{"emerged":[1,2]}', "{'emerged':[1]}", '{"a":1} junk', '{"a":1}] x', '{"a":1}} x', "[1]", None, ""]
+    events = spark.createDataFrame(
+        [(i, 1, 0.1, 0.2, False, "m", t) for i, t in enumerate(texts)],
+        "drift_id long, detected_at_step int, error_rate_before double, error_rate_after double, is_injected boolean, "
+        "model_version string, rules_json string")
+    listed = {r.drift_id: (r.rules_ok, r.total_emerged) for r in browse.drift_event_list(events).collect()}
+    assert listed == {0: (True, 2)} | {i: (False, 0) for i in range(1, len(texts))}

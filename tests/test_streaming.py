@@ -74,6 +74,8 @@ def test_alert_stream_equals_batch(spark, small_dir):
                       .select("alert_id", "kind", "source_id", F.col("step").cast("int")).collect())
     assert got == expected
     assert len({g[0] for g in got}) == len(got)
+    delivered = [r.alert_id for r in spark.read.parquet(f"{target}/delivered").collect()]
+    assert sorted(delivered) == sorted(g[0] for g in got)
 
 
 def test_drift_mining_stream_equals_batch(spark, medium_dir):
