@@ -33,13 +33,3 @@ def balance_direction(delta: Column) -> Column:
             .when(delta < 0, "DECREASE")
             .when(delta > 0, "INCREASE")
             .otherwise("UNCHANGED"))
-
-
-def drain_type(old_balance: Column, new_balance: Column) -> Column:
-    """How an origin account was drained, from its raw balances."""
-    return (F.when((old_balance > 0) & (new_balance == 0), "FULL_DRAIN")
-            .when((old_balance > 0) & (new_balance > 0) & (new_balance <= old_balance * 0.1), "HEAVY_DRAIN")
-            .when(old_balance > 0, "PARTIAL")
-            .when((old_balance == 0) & (new_balance == 0), "ZERO_BALANCE")
-            .when(new_balance > old_balance, "DEPOSIT")
-            .otherwise("UNKNOWN"))

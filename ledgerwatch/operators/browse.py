@@ -79,7 +79,7 @@ SUMMARY_SECTIONS = ("emerged", "extinct", "shifted")
 
 
 def drift_event_list(drift_events: DataFrame) -> DataFrame:
-    """Detections newest first with their stored rule summary parsed; broken summaries count 0."""
+    """Detections with their stored rule summary parsed; broken summaries count 0."""
     # Text behind the value can close one of the two wrappers early, but not both.
     wrapped = [F.try_parse_json(F.concat(F.lit(before), "rules_json", F.lit(after))) for before, after in (("[", "]"), ('{"v":', "}"))]
     is_object = wrapped[0].isNotNull() & wrapped[1].isNotNull() & F.json_object_keys("rules_json").isNotNull()
@@ -89,8 +89,7 @@ def drift_event_list(drift_events: DataFrame) -> DataFrame:
         for s in SUMMARY_SECTIONS}
     return (drift_events.select("drift_id", "detected_at_step", "error_rate_before", "error_rate_after", "is_injected",
                                 "model_version", F.coalesce(is_object, F.lit(False)).alias("rules_ok"),
-                                *[c.alias(n) for n, c in counts.items()])
-            .transform(ordered(F.desc("drift_id"))))
+                                *[c.alias(n) for n, c in counts.items()]))
 
 
 def run_registry(mining_runs: DataFrame, model_evaluations: DataFrame, facts: DataFrame) -> DataFrame:
@@ -99,10 +98,10 @@ def run_registry(mining_runs: DataFrame, model_evaluations: DataFrame, facts: Da
     evaluated = model_evaluations.groupBy("run_id").agg(F.count(F.lit(1)).alias("evaluated_rows"))
     fact_rows = facts.agg(F.count(F.lit(1)).alias("n")).scalar()
     stored_rows = F.get_json_object("report_json", "$.quality.warehouse_rows").try_cast("long")
-    runs = (mining_runs
+    # A kind's newest run is the first of that kind among the newest ones too.
+    runs = (mining_runs.orderBy(*order).limit(HISTORY_RUNS)
             .withColumn("position", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(*order)))
-            .withColumn("newest_of_kind", F.row_number().over(Window.partitionBy("kind").orderBy(*order)) == 1)
-            .where(F.col("position") <= HISTORY_RUNS))
+            .withColumn("newest_of_kind", F.row_number().over(Window.partitionBy("kind").orderBy(*order)) == 1))
     return (runs.join(evaluated, "run_id", "left")
             .select(F.col("position").cast("int"), "run_id", "kind", "created_at", "newest_of_kind",
                     F.coalesce("evaluated_rows", F.lit(0)).alias("evaluated_rows"),

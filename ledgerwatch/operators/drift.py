@@ -35,6 +35,15 @@ def window_steps(events: DataFrame, window: int) -> DataFrame:
             .select("_s", F.col("_w.period").alias("period"), F.explode("_w.steps").alias("step_number")))
 
 
+def facts_near(facts: DataFrame, events: DataFrame, window: int) -> DataFrame:
+    """The facts inside any detection's windows.
+
+    The broadcast side has one row per hour step at most, however many facts there are.
+    """
+    steps = window_steps(events, window).select("step_number").distinct()
+    return facts.join(F.broadcast(steps), "step_number", "left_semi")
+
+
 def _check_window(window: int) -> None:
     if not WINDOW_RANGE[0] <= window <= WINDOW_RANGE[1]:
         raise ValueError(f"window must lie in {WINDOW_RANGE}")
@@ -44,7 +53,7 @@ def drift_comparison(spark: SparkSession, events: DataFrame, facts: DataFrame, w
     """Transactions, confirmed and flagged fraud per detection, period and type."""
     _check_window(window)
     types = F.broadcast(transaction_types(spark).select("type_key", "type_name"))
-    per_step = (facts.join(types, "type_key", "inner")
+    per_step = (facts_near(facts, events, window).join(types, "type_key", "inner")
                 .groupBy("step_number", "type_name")
                 .agg(F.count(F.lit(1)).alias("transactions"),
                      F.count_if(F.col("is_fraud_actual") == 1).alias("confirmed"),
@@ -54,8 +63,7 @@ def drift_comparison(spark: SparkSession, events: DataFrame, facts: DataFrame, w
                   .agg(*[F.sum(c).cast("long").alias(c) for c in ("transactions", "confirmed", "flagged")]))
     ids = events.select("drift_id", F.col("detected_at_step").alias("_s"))
     return (ids.join(per_window, "_s", "inner")
-            .select("drift_id", "period", "type_name", "transactions", "confirmed", "flagged")
-            .transform(ordered("drift_id", "period", "type_name")))
+            .select("drift_id", "period", "type_name", "transactions", "confirmed", "flagged"))
 
 
 def _rate(confirmed: Column, transactions: Column) -> Column:
@@ -83,8 +91,7 @@ def drift_type_delta(comparison: DataFrame, events: DataFrame) -> DataFrame:
         "after_rate": _rate(F.col("after_confirmed"), F.col("after_transactions"))})
         .select("drift_id", "type_name", "before_transactions", "before_confirmed", "before_flagged",
                 "after_transactions", "after_confirmed", "after_flagged", "confirmed_change", "before_rate",
-                "after_rate")
-        .transform(ordered("drift_id", F.asc_nulls_last("type_name"))))
+                "after_rate"))
 
 
 MIN_SIDE_ROWS = 10
@@ -133,7 +140,7 @@ def drift_rules(spark: SparkSession, events: DataFrame, facts: DataFrame, window
     checkpoint_root(spark)
     # Both small tables (bounded by detection steps times the item vocabulary) are
     # read several times below, so they are materialised once.
-    baskets = (window_steps(events, window).join(raw_baskets_per_step(spark, facts), "step_number", "inner")
+    baskets = (window_steps(events, window).join(raw_baskets_per_step(spark, facts_near(facts, events, window)), "step_number", "inner")
                .groupBy(*by, "items").agg(F.sum("_weight").alias("_weight"))).transform(materialize)
     itemsets = rl.frequent_itemsets(baskets, min_support, 3, by=by, weight="_weight").transform(materialize)
     found = rl.association_rules(itemsets, min_confidence, by=by)

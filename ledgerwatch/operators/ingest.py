@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.sequence import dense_ordinals
 from ledgerwatch.operators.star import type_key_of
+from ledgerwatch.session import materialize
 from ledgerwatch.sources.uploads import CHECKED_LINES_CTE_SQL
 
 # Lines per ordering bucket inside one file.
@@ -28,23 +29,42 @@ def account_type_of(prefix: Column) -> Column:
     return F.when(prefix == "C", "CUSTOMER").when(prefix == "M", "MERCHANT").otherwise("UNKNOWN")
 
 
-def new_accounts(accounts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Accounts first named by ``lines`` (typed valid lines with arrival columns).
+def _not_stored(groups: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The aggregated ``groups`` whose keys ``stored`` lacks.
 
-    Keys continue after the largest stored key in order of first appearance,
-    the origin name before the destination name within a line.
+    Catalyst would move an anti-join below the aggregate, where it shuffles
+    every line by its key; an outer join stays above.
+    """
+    marked = groups.join(stored.select(*keys, F.lit(True).alias("_stored")), keys, "left")
+    return marked.where(F.col("_stored").isNull()).drop("_stored")
+
+
+def first_mentions(accounts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Where ``lines`` first name each account that is not stored yet.
+
+    Lines are reduced to one row per name before they meet the stored accounts,
+    so a busy account costs one row per task.
     """
     named = lines.select(
         "received_at", "file_id", "line_no", "step",
         F.explode(F.array(F.struct(F.col("nameOrig").alias("account_id"), F.lit(0).alias("role")),
                           F.struct(F.col("nameDest").alias("account_id"), F.lit(1).alias("role")))).alias("n"))
     named = named.select("received_at", "file_id", "line_no", "step", "n.account_id", "n.role")
-    unseen = named.join(accounts.select("account_id"), "account_id", "left_anti")
     position = F.struct("received_at", "file_id", "line_no", "role")
-    # Partial aggregation keeps hot names cheap: each task sends one row per name.
-    first = (unseen.groupBy("account_id")
-             .agg(F.min(position).alias("_first"), F.min_by("step", position).alias("first_seen_step"))
-             .select("account_id", "first_seen_step", "_first.*"))
+    first = (named.groupBy("account_id")
+             .agg(F.min(position).alias("_first"), F.min_by("step", position).alias("first_seen_step")))
+    return (_not_stored(first, accounts, ["account_id"])
+            .select("account_id", "first_seen_step", "_first.*"))
+
+
+def new_accounts(accounts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Accounts first named by ``lines`` (typed valid lines with arrival columns).
+
+    Keys continue after the largest stored key in order of first appearance,
+    the origin name before the destination name within a line.
+    """
+    # Numbering reads the names twice.
+    first = materialize(first_mentions(accounts, lines), "new-names")
     ordered = dense_ordinals(first, order=[*ARRIVAL_ORDER, "role"], buckets=arrival_buckets(), name="_ordinal")
     largest = accounts.agg(F.coalesce(F.max("acc_key"), F.lit(0)).alias("m")).scalar()
     prefix = F.substring("account_id", 1, 1)
@@ -78,10 +98,11 @@ def fact_rows(lines: DataFrame, accounts: DataFrame, facts: DataFrame) -> DataFr
     """
     orig = accounts.select(F.col("account_id").alias("nameOrig"), F.col("acc_key").alias("orig_acc_key"))
     dest = accounts.select(F.col("account_id").alias("nameDest"), F.col("acc_key").alias("dest_acc_key"))
-    keyed = lines.join(orig, "nameOrig", "left").join(dest, "nameDest", "left")
-    numbered = dense_ordinals(keyed, order=ARRIVAL_ORDER, buckets=arrival_buckets(), name="_ordinal")
+    # Numbering reads its input twice, so the accounts are joined afterwards.
+    numbered = dense_ordinals(lines, order=ARRIVAL_ORDER, buckets=arrival_buckets(), name="_ordinal")
+    keyed = numbered.join(orig, "nameOrig", "left").join(dest, "nameDest", "left")
     largest = facts.agg(F.coalesce(F.max("tx_id"), F.lit(0)).alias("m")).scalar()
-    return numbered.select(
+    return keyed.select(
         "file_id", "line_no", (largest + F.col("_ordinal")).cast("long").alias("tx_id"),
         F.col("step").alias("time_key"), type_key_of(F.col("type")).alias("type_key"),
         "orig_acc_key", "dest_acc_key", "amount",
@@ -109,9 +130,9 @@ def import_marks(lines: DataFrame, mining_rows: DataFrame) -> DataFrame:
     """Per valid line: ``keep`` when its signature is new to the warehouse and to earlier lines.
 
     The earliest line of each signature comes from an aggregate (partial per
-    task, so a hot signature costs one row per task) joined back on the
-    signature; the warehouse check is a join to the mining frame's signatures,
-    which are unique.
+    task, so a hot signature costs one row per task).  Signatures that the
+    warehouse holds leave it; the lines that remain mark the others by their
+    own place, never by a signature that many share.
     """
     signed = lines.select(
         "file_id", "line_no", "received_at",
@@ -121,13 +142,13 @@ def import_marks(lines: DataFrame, mining_rows: DataFrame) -> DataFrame:
     position = F.struct("received_at", "file_id", "line_no")
     first = signed.groupBy(*SIGNATURE).agg(F.min(position).alias("_first"))
     # The mining frame holds one row per signature already, so no de-duplication is needed here.
-    stored = (mining_rows.select(*signature_of(F.col("step"), F.col("type"), F.col("amount"),
-                                               F.col("orig_balance_delta"), F.col("dest_balance_delta"),
-                                               F.col("label")))
-              .withColumn("_stored", F.lit(True)))
-    marked = (signed.join(first, SIGNATURE, "inner").join(stored, SIGNATURE, "left")
-              .withColumn("keep", (position == F.col("_first")) & F.col("_stored").isNull()))
-    return marked.select("file_id", "line_no", "keep")
+    stored = mining_rows.select(*signature_of(F.col("step"), F.col("type"), F.col("amount"),
+                                              F.col("orig_balance_delta"), F.col("dest_balance_delta"),
+                                              F.col("label")))
+    kept = (_not_stored(first, stored, SIGNATURE)
+            .select("_first.file_id", "_first.line_no", F.lit(True).alias("keep")))
+    return (signed.select("file_id", "line_no").join(kept, ["file_id", "line_no"], "left")
+            .select("file_id", "line_no", F.coalesce("keep", F.lit(False)).alias("keep")))
 
 
 def already_present(marks: DataFrame) -> DataFrame:

@@ -17,8 +17,6 @@ from ledgerwatch.operators.star import STAR_CTE_SQL, TYPE_NAMES, scope_condition
 
 GRANULARITIES = ("HOUR", "DAY", "WEEK", "MONTH")
 PERIOD_COLUMNS = {"HOUR": "hour_of_day", "DAY": "day_number", "WEEK": "week_number", "MONTH": "month_number"}
-# Largest number of rows of a request table that is broadcast to the facts.
-MAX_BROADCAST_REQUESTS = 100_000
 
 
 def period_of(granularity: str) -> Column:
@@ -145,11 +143,6 @@ def _map_of(mapping: dict) -> Column:
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def request_checks(requests: DataFrame) -> DataFrame:
     """Each report request with ``reason`` (NULL when the request is valid)."""
     units = F.array(*[F.lit(u) for u in GRANULARITIES])
@@ -165,42 +158,54 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return request_checks(requests).where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
+PERIOD_KEYS = ("step_number", "type_name", "is_night", *PERIOD_COLUMNS.values())
+
+
+def hourly_measures(star: DataFrame) -> DataFrame:
+    """Counts and sums per hour step and type; at most five rows for each hour that the facts cover."""
+    return star.groupBy(*PERIOD_KEYS).agg(*base_measures())
+
+
+def summed_measures() -> list[Column]:
+    """``base_measures`` of coarser groups, from those of finer ones."""
+    return [F.sum(c).alias(c) for c in ("tx_count", "total_amount", "fraud_count", "labelled_count")]
+
+
 def period_reports(star: DataFrame, requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Answer structured report requests (first or last N units) as roll-ups.
 
-    Coverage is one aggregate over the facts; the valid requests, a table of
-    checked size, are broadcast and range-joined to the star rows, and one
-    aggregate by (request, period) answers them all in a single scan.
+    Facts are counted per hour and type once.  Requests that ask for the same
+    are answered once: valid requests can ask for 17,280 different things only
+    (2 anchors, 30 counts, 4 units, 4 grains, 6 types, 3 night settings).  A
+    question meets the counts through the days it covers, and requests get
+    the answer of their question by its key.
     """
     coverage = facts.agg(F.min("step_number").alias("_first"), F.max("step_number").alias("_last"))
-    valid = request_checks(requests).where(F.col("reason").isNull())
-    span = F.col("span_count") * F.element_at(_map_of(UNIT_HOURS), F.col("unit"))
-    unclamped = F.when(F.col("anchor") == "first", F.lit(1)).otherwise(F.col("_last") - F.col("_span") + 1)
-    ranges = (valid.crossJoin(F.broadcast(coverage))
-              .withColumn("_span", span)
-              .withColumns({
-                  "_start": F.when(F.col("anchor") == "first", F.lit(1))
-                             .otherwise(F.greatest(F.lit(1), F.col("_last") - F.col("_span") + 1)),
-                  "_end": F.when(F.col("anchor") == "first", F.col("_span")).otherwise(F.col("_last")),
-                  "_grain": F.coalesce(F.col("grain"), F.col("unit"))})
-              .withColumn("partial", (F.col("_last") < F.col("_end")) | (F.col("_first") > unclamped))
-              .select("request_id", "_start", "_end", "_grain", F.col("type_filter").alias("_type"),
-                      F.col("is_night").alias("_night"), "partial"))
-    # The range table has at most one row per request; broadcast it only when the request table is small.
-    if has_at_most(requests, MAX_BROADCAST_REQUESTS):
-        ranges = F.broadcast(ranges)
-    cond = ((F.col("step_number") >= F.col("_start")) & (F.col("step_number") <= F.col("_end"))
-            & (F.col("_type").isNull() | (F.col("type_name") == F.col("_type")))
-            & (F.col("_night").isNull() | (F.col("is_night") == F.col("_night"))))
-    period = (F.when(F.col("_grain") == "HOUR", F.col("hour_of_day"))
-              .when(F.col("_grain") == "DAY", F.col("day_number"))
-              .when(F.col("_grain") == "WEEK", F.col("week_number"))
-              .otherwise(F.col("month_number")))
-    return (star.join(ranges, cond, "inner")
-            .groupBy("request_id", period.alias("period"), "partial")
-            .agg(*base_measures())
-            .select("request_id", "period", "tx_count", "total_amount", "fraud_count", "labelled_count", "partial")
-            .transform(ordered("request_id", "period")))
+    question = ["anchor", "_span", "_grain", "_type", "_night"]
+    valid = request_checks(requests).where(F.col("reason").isNull()).select(
+        "request_id", "anchor",
+        (F.col("span_count") * F.element_at(_map_of(UNIT_HOURS), F.col("unit"))).alias("_span"),
+        F.coalesce("grain", "unit").alias("_grain"), F.coalesce("type_filter", F.lit("any")).alias("_type"),
+        F.coalesce(F.col("is_night").cast("string"), F.lit("any")).alias("_night"))
+    from_first = F.col("anchor") == "first"
+    unclamped = F.when(from_first, F.lit(1)).otherwise(F.col("_last") - F.col("_span") + 1)
+    ranges = (valid.select(*question).distinct().crossJoin(F.broadcast(coverage))
+              .withColumns({"_start": F.greatest(F.lit(1), unclamped),
+                            "_end": F.when(from_first, F.col("_span")).otherwise(F.col("_last"))})
+              .withColumn("partial", (F.col("_last") < F.col("_end")) | (F.col("_first") > unclamped)))
+    day = F.floor((F.col("step_number") - 1) / 24)
+    covered = F.sequence(F.floor((F.col("_start") - 1) / 24), F.floor((F.col("_end") - 1) / 24))
+    days = ranges.where(F.col("_start") <= F.col("_end")).withColumn("_day", F.explode(covered))
+    period = F.lit(None)
+    for grain, column in PERIOD_COLUMNS.items():
+        period = F.when(F.col("_grain") == grain, F.col(column)).otherwise(period)
+    answers = (hourly_measures(star).withColumn("_day", day).join(days, "_day")
+               .where(F.col("step_number").between(F.col("_start"), F.col("_end"))
+                      & F.col("_type").isin("any", F.col("type_name"))
+                      & F.col("_night").isin("any", F.col("is_night").cast("string")))
+               .groupBy(*question, period.alias("period"), "partial").agg(*summed_measures()))
+    return valid.join(answers, question).select(
+        "request_id", "period", "tx_count", "total_amount", "fraud_count", "labelled_count", "partial")
 
 
 # The saved report scopes: name, granularity, type (None = all), night flag (None = any).
@@ -219,14 +224,14 @@ PRESET_SCHEMA = T.StructType([
 
 
 def preset_reports(spark: SparkSession, star: DataFrame) -> DataFrame:
-    """The four saved report scopes in one scan of the star."""
+    """The four saved report scopes, from facts counted per hour and type in one scan."""
     presets = F.broadcast(spark.createDataFrame(PRESETS, PRESET_SCHEMA))
     cond = ((F.col("_type").isNull() | (F.col("type_name") == F.col("_type")))
             & (F.col("_night").isNull() | (F.col("is_night") == F.col("_night"))))
     period = (F.when(F.col("_grain") == "DAY", F.col("day_number")).otherwise(F.col("week_number")))
-    return (star.join(presets, cond, "inner")
+    return (hourly_measures(star).join(presets, cond, "inner")
             .groupBy("preset", period.alias("period"))
-            .agg(*base_measures())
+            .agg(*summed_measures())
             .transform(ordered("preset", "period")))
 
 

@@ -24,6 +24,11 @@ def mining_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.mining_quality(spark, Warehouse(spark, data_dir).facts())
 
 
+def cleaning_counts(spark: SparkSession, data_dir: str) -> dict:
+    """Cleaning counts that every saved run carries; they tell later whether the warehouse has changed."""
+    return mining_quality(spark, data_dir).first().asDict()
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.feature_vectors(mining_frame(spark, data_dir))
 
@@ -101,7 +106,7 @@ def train_tree_job(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf:
     warnings = classify.classification_warnings(report.where(F.col("split") == "test"))
     run_report = {"run_id": version, "kind": "classification", "algorithm": "CART decision tree",
                   "settings": settings.__dict__, "split": {"cutoff_step": cutoff},
-                  "quality": mining.mining_quality(spark, Warehouse(spark, data_dir).facts()).first().asDict(),
+                  "quality": cleaning_counts(spark, data_dir),
                   "metrics": [r.asDict() for r in report.collect()], "warnings": warnings}
     registry.write_run(spark, runs_dir, version, "classification", run_report, evaluations, "model_evaluations",
                        model)
@@ -162,7 +167,11 @@ def cluster_profiles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 
 
 def cluster_job(spark: SparkSession, data_dir: str, k: int = 3, runs_dir: str | None = None) -> DataFrame:
-    """Cluster the mining frame; save assignments, then a run row with profiles, elbow, silhouette, projection."""
+    """Cluster the mining frame and save the run.
+
+    Every row's cluster and projection are written first, then the run row with
+    profiles, elbow curve, silhouette and cleaning counts.
+    """
     runs_dir = runs_dir or scratch_path(spark, "runs")
     scaled = scaled_vectors(spark, data_dir).transform(materialize)
     cluster.check_clusterable(scaled, k)
@@ -170,16 +179,16 @@ def cluster_job(spark: SparkSession, data_dir: str, k: int = 3, runs_dir: str |
     assigned = cluster.assign(scaled, cluster.ordered_centres(model)).transform(materialize)
     run_id = f"kmeans-{uuid.uuid4().hex[:10]}"
     profiles = cluster.cluster_profiles(assigned).transform(materialize)
-    projection = cluster.pca_projection(scaled)
-    shown = projection.orderBy(F.xxhash64("tx_id")).limit(800)
+    projected = cluster.pca_projection(assigned, keep=("tx_id", "cluster")).transform(materialize)
+    variance = projected.select("explained_variance").first()[0]
     report = {"run_id": run_id, "kind": "clustering", "algorithm": "K-means", "k": k,
+              "quality": cleaning_counts(spark, data_dir),
               "profiles": [json.loads(r) for r in profiles.toJSON().collect()],
               "silhouette": cluster.silhouette(assigned).first()["silhouette"],
               "elbow": [r.asDict() for r in cluster.elbow_curve(scaled).collect()],
-              "explained_variance": projection.select("explained_variance").first()[0],
-              "projection": [r.asDict() for r in shown.select("tx_id", "x", "y").collect()]}
+              "projection": {"table": "cluster_assignments", "columns": ["x", "y"], "explained_variance": variance}}
     registry.write_run(spark, runs_dir, run_id, "clustering", report,
-                       assigned.select("tx_id", "cluster"), "cluster_assignments")
+                       projected.drop("explained_variance"), "cluster_assignments")
     return profiles.select("cluster", "rows", "labelled_rows", "confirmed").transform(ordered("cluster"))
 
 
@@ -228,6 +237,7 @@ def top_rules_run(spark: SparkSession, data_dir: str, runs_dir: str | None = Non
     best = top_rules(spark, data_dir, **thresholds).transform(materialize)
     run_id = f"apriori-{uuid.uuid4().hex[:10]}"
     report = {"run_id": run_id, "kind": "association", "thresholds": thresholds,
+              "quality": cleaning_counts(spark, data_dir),
               "rules": [json.loads(r) for r in best.toJSON().collect()]}
     registry.write_run(spark, runs_dir, run_id, "association", report)
     return best

@@ -20,8 +20,9 @@ def stream_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
     target = target or scratch_path(spark, "stream_ingest")
     wh = Warehouse(spark, data_dir)
     lines = stream_table(spark, data_dir, "raw_transfers")
-    query = ingest.start_ingest(lines, wh.upload_files(), target, f"{target}/_checkpoint",
-                                registry.active_scorer(spark, runs_dir), wh.accounts(), wh.facts())
+    query = ingest.start_ingest(lines, lambda: Warehouse(spark, data_dir).upload_files(), target, f"{target}/_checkpoint",
+                                registry.active_scorer(spark, runs_dir), wh.accounts(), wh.facts(),
+                                headers=stream_table(spark, data_dir, "upload_files"))
     query.awaitTermination()
     return ingest.read_emitted(spark, target)
 

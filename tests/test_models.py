@@ -6,6 +6,7 @@ import numpy as np
 
 from ledgerwatch.operators import cluster
 from ledgerwatch.plans import modeling
+from ledgerwatch.session import materialize
 
 
 def test_split_and_tree_laws(spark, medium_dir):
@@ -62,7 +63,40 @@ def test_silhouette_in_range(spark, small_dir):
     assert -1.0 <= value <= 1.0
 
 
-def test_silhouette_sample_matches_exact_on_small_input(spark):
+def exact_silhouette(pts, labels):
+    d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(axis=2))
+    s = []
+    for i in range(len(pts)):
+        same = labels == labels[i]
+        a = d[i, same].sum() / (same.sum() - 1)
+        b = min(d[i, labels == c].mean() for c in set(labels) - {labels[i]})
+        s.append((b - a) / max(a, b))
+    return float(np.mean(s))
+
+
+def test_silhouette_of_few_cells_is_close_to_exact(spark, medium_dir):
+    # More distinct vectors than cells, so that rows share cells.
+    scaled = modeling.scaled_vectors(spark, medium_dir).orderBy("tx_id").limit(3000).transform(materialize)
+    scaled = cluster.assign(scaled, [[0.0] * 8, [1.0] * 8, [-1.0, 0.5] * 4])
+    rows = scaled.select("scaled", "cluster").collect()
+    expected = exact_silhouette(np.array([r.scaled for r in rows]), np.array([r.cluster for r in rows]))
+    cells = cluster.vector_cells(scaled, 500)
+    assert cells.agg({"rows": "sum"}).first()[0] == 3000 and cells.count() < 600
+    table = cells.toPandas()
+    score = cluster.cell_silhouettes(np.arange(len(table)), np.vstack(table["centre"].to_numpy()),
+                                     *(table[c].to_numpy() for c in ("spread", "rows", "cluster")))
+    assert abs(float((score * table["rows"]).sum() / 3000) - expected) < 0.02
+
+
+def test_cluster_job_saves_every_row(spark, small_dir, tmp_path):
+    profiles = modeling.cluster_job(spark, small_dir, runs_dir=str(tmp_path)).collect()
+    total = modeling.mining_frame(spark, small_dir).count()
+    assert [r.cluster for r in profiles] == [0, 1, 2] and sum(r.rows for r in profiles) == total
+    saved = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/cluster_assignments")
+    assert saved.count() == total and saved.where("x IS NULL OR y IS NULL OR cluster IS NULL").count() == 0
+
+
+def test_silhouette_matches_exact_on_small_input(spark):
     rng = np.random.default_rng(0)
     pts = np.vstack([rng.normal(0, 1, (60, 8)), rng.normal(4, 1, (60, 8))])
     labels = np.array([0] * 60 + [1] * 60)

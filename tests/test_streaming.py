@@ -45,7 +45,7 @@ def test_stream_ingest_equals_batch_across_restart(spark, small_dir):
 
     def run():
         lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-        ingest.start_ingest(lines, files, target, os.path.join(work, "checkpoint")).awaitTermination()
+        ingest.start_ingest(lines, lambda: files, target, os.path.join(work, "checkpoint")).awaitTermination()
 
     run()
     _split(second, source, 2)
@@ -55,6 +55,29 @@ def test_stream_ingest_equals_batch_across_restart(spark, small_dir):
     assert len({(e[0], e[1]) for e in emitted}) == len(emitted)
 
 
+def test_lines_wait_for_their_header(spark, small_dir):
+    wh = Warehouse(spark, small_dir)
+    files, raw = wh.upload_files(), wh.raw_lines()
+    work = tempfile.mkdtemp(prefix="stream-headers-")
+    line_dir, header_dir, target = (os.path.join(work, n) for n in ("lines", "headers", "out"))
+    ids = sorted(r.file_id for r in files.select("file_id").collect())
+    early = F.col("file_id").isin(ids[::2])
+    raw.write.parquet(line_dir)
+    files.where(early).write.parquet(header_dir)
+
+    def run():
+        lines, headers = (spark.readStream.schema(table.schema).parquet(path)
+                          for table, path in ((raw, line_dir), (files, header_dir)))
+        ingest.start_ingest(lines, lambda: spark.read.schema(files.schema).parquet(header_dir), target,
+                            os.path.join(work, "checkpoint"), headers=headers).awaitTermination()
+
+    run()
+    assert _emitted(spark, target) == _batch_expected(files.where(early), raw)
+    files.where(~early).write.mode("append").parquet(header_dir)
+    run()
+    assert _emitted(spark, target) == _batch_expected(files, raw)
+
+
 def test_alert_stream_equals_batch(spark, small_dir):
     wh = Warehouse(spark, small_dir)
     facts, events = wh.facts(), wh.drift_events()
