@@ -50,8 +50,8 @@ BLOCK_BYTES = 32 << 20
 ENTRY = np.dtype([("column", "<u4"), ("size", "<u4"), ("row", "<i8")])
 # Counts that bound from above what two sets share: n-grams by hash value modulo this.
 PROFILE = 256
-# The same in fewer classes, for the join that makes the pairs.
-OUTLINE = 64
+# Classes that the join of pairs compares first; they already tell most unlike sets apart.
+FIRST_CLASSES = 64
 # List ids that a row carries to meet another row once; its smallest ones.
 OWN_LISTS = 32
 # Passes over neighbours before all remaining pairs are made.
@@ -89,21 +89,22 @@ def document_sets(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node``, which equal sets have in common (null for an empty set),
     ``profile`` and ``outline``.
 
-    A profile has one byte per class, in which 255 stands for any larger number.
+    A profile has one byte per class, in which 255 stands for any larger number; an
+    outline has the same numbers up to 127 as an array.
     """
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 hashes, bounds = _sets(block)
                 sizes, profiles = np.diff(bounds), _profiles(hashes, bounds)
-                outlines = profiles.reshape(len(sizes), OUTLINE, -1).sum(axis=2, dtype=np.int32)
+                outlines = np.minimum(profiles, 127).astype(np.int8)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(block.first, len(sizes)), pa.array(sizes.astype(np.int64)),
                      pa.array(_set_names(hashes, bounds), mask=sizes == 0),
                      pa.array([p.tobytes() for p in np.minimum(profiles, 255).astype(np.uint8)], pa.binary()),
-                     pa.array(list(outlines), pa.list_(pa.int32()))], ["doc_id", "n_shingles", "node", "profile", "outline"])
+                     pa.array(list(outlines), pa.list_(pa.int8()))], ["doc_id", "n_shingles", "node", "profile", "outline"])
 
-    return docs.select("doc_id", "text").mapInArrow(named, "doc_id long, n_shingles long, node long, profile binary, outline array<int>")
+    return docs.select("doc_id", "text").mapInArrow(named, "doc_id long, n_shingles long, node long, profile binary, outline array<tinyint>")
 
 
 def common_shingles(docs: DataFrame, rows: int) -> np.ndarray:
@@ -290,11 +291,17 @@ def crossing_pairs(mixed: DataFrame, nodes: DataFrame) -> DataFrame:
     drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row").join(own, "row")
     one, other = (drawn.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component", "outline", "own")))
                   for side in "ab")
-    room = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+
+    def alike(a: Column, b: Column) -> Column:
+        # n-grams that only one of two sets has number at least the sum of these differences, cut at 127 or not.
+        apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0), lambda total, n: total + n)
+        return (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))
+
     meeting = F.array_min(F.array_intersect("own_a", "own_b"))
     near = ((F.col("component_a") < F.col("component_b")) & _sizes_allow("size_a", "size_b")
             & (F.coalesce(meeting, "list_id") == F.col("list_id"))
-            & ((100 + PERCENT) * room >= PERCENT * (F.col("size_a") + F.col("size_b"))))
+            & alike(F.slice("outline_a", 1, FIRST_CLASSES), F.slice("outline_b", 1, FIRST_CLASSES))
+            & alike(F.col("outline_a"), F.col("outline_b")))
     return (one.withColumnRenamed("list_id", "other_list").join(other, (F.col("other_list") == F.col("list_id")) & near)
             .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
 
