@@ -6,10 +6,13 @@ Spark combines partial ones before the shuffle and a source that holds most of
 the rows costs no more than others.  ``judge`` joins the limits back and keeps
 the documents inside them.
 
-A ratio is judged against the middle half of its own group: it fails above
-``upper quartile + spread * (upper quartile - lower quartile)`` and above a
-tolerance that every group is granted.  The quartiles of a group with fewer
-than ``min_rows`` rows are those of its language, or else of all rows.
+A ratio is judged against its own group.  The limit is the upper quartile plus
+``spread`` times the distance between the quartiles, plus room for the group's
+tail: ``spread`` times the distance from the upper quartile to the 99th
+percentile.  Poor documents can make up that tail, so the room has an upper bound;
+a quarter of the bound is granted always, because in many groups most values are
+equal.  The quantiles of a group with fewer than ``min_rows`` rows are those of its
+language, or else of all rows.  Tables with fewer rows get fixed limits.
 
 Null and empty texts have no words and fail.  A null language or source is a
 group of its own.  Repeated rows are judged one by one.
@@ -34,9 +37,12 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# Ratios with an upper limit, and the value that is acceptable in any group.
-TOLERANCES = {"symbols_per_word": 0.1, "dup_lines_per_word": 0.02, "repeat_share": 0.2, "upper_share": 0.3,
-              "stutter_share": 0.1, "chars_per_word": 8.0}
+# Ratios with an upper limit, and that limit in tables too small to learn it from.
+FIXED_LIMITS = {"symbols_per_word": 0.1, "dup_lines_per_word": 0.02, "repeat_share": 0.2, "upper_share": 0.3,
+                "stutter_share": 0.1, "chars_per_word": 8.0}
+# The most room that a group's tail can add to its limit.
+TAIL_ROOM = {"symbols_per_word": 0.1, "dup_lines_per_word": 0.02, "repeat_share": 0.2, "upper_share": 0.1,
+             "stutter_share": 0.1, "chars_per_word": 1.0}
 SPREAD = 3.0
 MIN_ROWS = 200
 
@@ -133,20 +139,22 @@ def adaptive_limits(measures: DataFrame, spread: float = SPREAD, min_rows: int =
     """One row per language and source with ``limit_<ratio>``, from merged quantile sketches."""
     values = measures.where(~base_failed()).select("lang", "source", *(c.alias(r) for r, c in ratios().items()))
     sketches = values.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("_rows"), *(F.kll_sketch_agg_double(r).alias(r) for r in TOLERANCES))
+        F.count(F.lit(1)).alias("_rows"), *(F.kll_sketch_agg_double(r).alias(r) for r in FIXED_LIMITS))
     by_lang = sketches.groupBy("lang").agg(F.sum("_rows").alias("_lang_rows"),
-                                           *(F.kll_merge_agg_double(r).alias(f"_lang_{r}") for r in TOLERANCES))
-    overall = sketches.agg(*(F.kll_merge_agg_double(r).alias(f"_all_{r}") for r in TOLERANCES))
+                                           *(F.kll_merge_agg_double(r).alias(f"_lang_{r}") for r in FIXED_LIMITS))
+    overall = sketches.agg(F.sum("_rows").alias("_all_rows"), *(F.kll_merge_agg_double(r).alias(f"_all_{r}") for r in FIXED_LIMITS))
     joined = (sketches.join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
               .crossJoin(F.broadcast(overall)))
 
     def limit(ratio: str) -> Column:
         sketch = (F.when(F.col("_rows") >= min_rows, F.col(ratio))
                   .when(F.col("_lang_rows") >= min_rows, F.col(f"_lang_{ratio}")).otherwise(F.col(f"_all_{ratio}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + spread * (high - low), F.lit(TOLERANCES[ratio]))
+        low, high, tail = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75, 0.99))
+        most = TAIL_ROOM[ratio]
+        room = F.least(F.greatest(spread * (tail - high), F.lit(most / 4)), F.lit(most))
+        return F.when(F.col("_all_rows") >= min_rows, high + spread * (high - low) + room).otherwise(F.lit(FIXED_LIMITS[ratio]))
 
-    return joined.select("lang", "source", *(limit(r).alias(f"limit_{r}") for r in TOLERANCES))
+    return joined.select("lang", "source", *(limit(r).alias(f"limit_{r}") for r in FIXED_LIMITS))
 
 
 def judge(measures: DataFrame, limits: DataFrame) -> DataFrame:

@@ -50,6 +50,20 @@ def test_quality_limits_follow_the_group(spark):
     assert quality.quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_quality_limits_differ_between_sources(spark):
+    # Made-up texts: one source writes short words, the other long ones and a symbol in every tenth.
+    rng = random.Random(3)
+
+    def words(length, every=0):
+        return " ".join(("#" if every and k % every == 0 else "") + "".join(rng.choices("abcdefgh", k=length + k % 2)) for k in range(60))
+
+    rows = [(i, words(4), "en", "short") if i % 2 else (i, words(9, 10), "en", "long") for i in range(600)]
+    odd = [(600, words(7), "en", "short"), (601, words(4, 10), "en", "short"), (602, words(9, 10), "en", "long"), (603, words(9, 3), "en", "long")]
+    kept = {r.doc_id: r.kept for r in quality.quality_verdicts(spark.createDataFrame(rows + odd, SCHEMA)).collect()}
+    assert all(kept[i] for i in range(600))
+    assert [kept[i] for i in range(600, 604)] == [False, False, True, False]
+
+
 def plain_components(texts):
     sets = {}
     for i, text in enumerate(texts):
