@@ -5,15 +5,18 @@ Windowing", SDM 2007) keeps a window of recent values compressed into an
 exponential histogram of buckets and drops its oldest part whenever two
 sub-windows have means that differ by more than a Hoeffding-style bound.
 
-The detector is serial by nature, so Spark orders and groups the error
-streams (one group per model version and optional segment) and each group
-runs in one grouped pandas task, sorted inside the task because Spark does
-not order a group's rows.
+The detector is serial by nature, but it looks for a change only once every
+``CLOCK`` rows.  So Spark packs the errors of that many rows into the bits of one
+number, which loses nothing, and sorts these per error stream (one per model
+version and optional segment), on disk if need be.  The detector then reads them
+batch by batch: its task never holds more than one batch and a few buckets,
+however long the stream is.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,10 +28,14 @@ DETECTION_SCHEMA = ("model_version string, ordinal long, tx_id long, step_number
                     "estimate double, width long")
 
 
+# Rows between two looks for a change.
+CLOCK = 32
+
+
 class Adwin:
     """ADWIN2 over a stream of numbers in [0, 1]."""
 
-    def __init__(self, delta: float = 0.002, max_buckets: int = 5, min_side: int = 5, clock: int = 32,
+    def __init__(self, delta: float = 0.002, max_buckets: int = 5, min_side: int = 5, clock: int = CLOCK,
                  unit: int = 1):
         """``unit`` rows per base bucket: 1 feeds single values, a power of two feeds block sums."""
         self.unit = unit
@@ -141,42 +148,54 @@ class Adwin:
         return math.sqrt(2.0 / m * var * log_term) + 2.0 / (3.0 * m) * log_term
 
 
+def scan_blocks(batches: Iterator[pd.DataFrame], delta: float, burn_in: int, unit: int) -> Iterator[pd.DataFrame]:
+    """Detections in sorted blocks, given out after each batch.
+
+    A block has its ``_stream``, the ``ordinal``, ``tx_id`` and ``step_number`` of
+    its last row, and ``errors``: the sum of ``unit`` errors, or with a ``unit`` of 1
+    the bits of ``CLOCK`` errors, the first one lowest.
+    """
+    stream, detector = None, Adwin(delta, unit=unit)
+    for batch in batches:
+        out = []
+        for name, version, ordinal, tx_id, step, errors in zip(
+                batch["_stream"], batch["model_version"], batch["ordinal"], batch["tx_id"], batch["step_number"], batch["errors"]):
+            if name != stream:
+                stream, detector = name, Adwin(delta, unit=unit)
+            values = [errors] if unit > 1 else [errors >> place & 1 for place in range(CLOCK)]
+            # Only the last value of a block can complete a clock period.
+            changed = [detector.update(float(value)) for value in values][-1]
+            if changed and detector.updates * unit > burn_in:
+                out.append((version, ordinal, tx_id, step, detector.estimate, detector.width))
+        frame = pd.DataFrame(out, columns=["model_version", "ordinal", "tx_id", "step_number", "estimate", "width"])
+        yield frame.astype({"ordinal": "int64", "tx_id": "int64", "step_number": "int32", "width": "int64"})
+
+
 def detect_changes(errors: DataFrame, delta: float = 0.002, burn_in: int = 100, by: list[str] | None = None,
                    block_rows: int | None = None) -> DataFrame:
     """Detections per group of an error stream.
 
-    ``errors`` holds ``model_version``, ``ordinal``, ``tx_id``,
-    ``step_number`` and ``error`` (0/1).  A detection fires only after more
-    than ``burn_in`` rows.  With ``block_rows`` (a power of two) Spark first
-    sums the errors of each full block of that many rows, and the detector
-    takes one update per block: the serial work shrinks by that factor, and a
-    detection is reported at the last row of its block.  Rows of a block that
-    is not yet full wait for it to fill.
+    ``errors`` holds ``model_version``, ``ordinal`` (1, 2, 3 ... in each group),
+    ``tx_id``, ``step_number`` and ``error`` (0/1).  ``by`` names the columns of a
+    group, ``model_version`` among them.  A detection fires only after more
+    than ``burn_in`` rows.  With ``block_rows`` (a power of two) the detector
+    takes one update per sum of that many rows: the serial work shrinks by that
+    factor, and a detection is reported at the last row of its block.  Rows of a
+    block that is not yet full wait for it to fill.
     """
     by = by or ["model_version"]
     ship_package(errors.sparkSession)
-    unit = 1
-    if block_rows:
-        if block_rows & (block_rows - 1):
-            raise ValueError("block_rows must be a power of two")
-        unit = block_rows
-        block = F.floor((F.col("ordinal") - 1) / block_rows)
-        errors = (errors.groupBy(*by, block.alias("_block"))
-                  .agg(F.sum("error").alias("error"), F.count(F.lit(1)).alias("_rows"),
-                       F.max("ordinal").alias("ordinal"), F.max_by("tx_id", "ordinal").alias("tx_id"),
-                       F.max_by("step_number", "ordinal").alias("step_number"))
-                  .where(F.col("_rows") == block_rows).drop("_rows", "_block"))
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ordinal", kind="stable")
-        detector = Adwin(delta, unit=unit)
-        out = []
-        for ordinal, tx_id, step, err in zip(pdf["ordinal"], pdf["tx_id"], pdf["step_number"], pdf["error"]):
-            if detector.update(float(err)) and detector.updates * unit > burn_in:
-                out.append((ordinal, tx_id, step, detector.estimate, detector.width))
-        frame = pd.DataFrame(out, columns=["ordinal", "tx_id", "step_number", "estimate", "width"])
-        frame.insert(0, "model_version", pdf["model_version"].iloc[0] if len(pdf) else None)
-        return frame.astype({"ordinal": "int64", "tx_id": "int64", "step_number": "int32", "width": "int64"})
-
-    cols = ["model_version", "ordinal", "tx_id", "step_number", "error", *[c for c in by if c != "model_version"]]
-    return errors.select(*cols).groupBy(*by).applyInPandas(run, DETECTION_SCHEMA)
+    unit = block_rows or 1
+    if unit & (unit - 1):
+        raise ValueError("block_rows must be a power of two")
+    size = unit if unit > 1 else CLOCK
+    place = F.col("ordinal") - 1
+    error = F.col("error").cast("long")
+    packed = error if unit > 1 else F.call_function("shiftleft", error, F.pmod(place, F.lit(CLOCK)).cast("int"))
+    blocks = (errors.groupBy(*by, F.floor(place / size).alias("_block"))
+              .agg(F.sum(packed).alias("errors"), F.count(F.lit(1)).alias("_rows"), F.max("ordinal").alias("ordinal"),
+                   F.max_by("tx_id", "ordinal").alias("tx_id"), F.max_by("step_number", "ordinal").alias("step_number"))
+              .where(F.col("_rows") == size)
+              .select(F.to_json(F.struct(*by)).alias("_stream"), "model_version", "ordinal", "tx_id", "step_number", "errors"))
+    ordered = blocks.repartition("_stream").sortWithinPartitions("_stream", "ordinal")
+    return ordered.mapInPandas(lambda batches: scan_blocks(batches, delta, burn_in, unit), DETECTION_SCHEMA)

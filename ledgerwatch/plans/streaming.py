@@ -48,9 +48,13 @@ def drift_triggered_mining_stream(spark: SparkSession, data_dir: str, target: st
     return drift_mining.read_mined(spark, target)
 
 
-def stream_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Follow the stored facts as a stream: rolling accuracy and F1 and ADWIN detections per model version."""
+def stream_monitor(spark: SparkSession, data_dir: str, target: str | None = None, batch_bytes: str = "64m") -> DataFrame:
+    """Follow the stored facts as a stream: rolling accuracy and F1 and ADWIN detections per model version.
+
+    A task holds a version's rows of one micro-batch, so a backlog is read in
+    micro-batches of whole files with up to ``batch_bytes``, or one larger file.
+    """
     target = target or scratch_path(spark, "monitor")
-    facts = stream_table(spark, data_dir, "fact_transactions")
+    facts = stream_table(spark, data_dir, "fact_transactions", max_bytes_per_trigger=batch_bytes)
     monitor.start_monitor(facts, target, f"{target}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{target}/monitor")

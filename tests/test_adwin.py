@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from ledgerwatch.operators.adwin import Adwin, detect_changes
+import pandas as pd
+
+from ledgerwatch.operators.adwin import CLOCK, Adwin, detect_changes, scan_blocks
 
 
 def _series(n_before, n_after, p_before, p_after, seed=1):
@@ -51,3 +53,31 @@ def test_block_mode_on_constant_series_never_fires(spark):
     rows = [("v1", i + 1, i, 1, 0) for i in range(3000)]
     df = spark.createDataFrame(rows, "model_version string, ordinal long, tx_id long, step_number int, error int")
     assert detect_changes(df, block_rows=32).count() == 0
+
+
+def test_detections_equal_the_plain_detector(spark):
+    series = {v: _series(2000, 1507, 0.02, 0.3, seed=v) + _series(900, 0, 0.05, 0) for v in range(3)}
+    rows = [(f"v{v}", i + 1, 10 * i + v, i // 7, e) for v, errors in series.items() for i, e in enumerate(errors)]
+    df = spark.createDataFrame(rows, "model_version string, ordinal long, tx_id long, step_number int, error int")
+    expected = set()
+    for v, errors in series.items():
+        detector = Adwin()
+        for i, e in enumerate(errors):
+            if detector.update(float(e)) and detector.updates > 100:
+                expected.add((f"v{v}", i + 1, 10 * i + v, i // 7, detector.estimate, detector.width))
+    assert expected and {tuple(r) for r in detect_changes(df.repartition(5)).collect()} == expected
+
+
+def test_a_stream_is_read_batch_by_batch():
+    errors = _series(2048, 2048, 0.0, 0.5)
+    read = []
+
+    def batches():
+        for start in range(0, len(errors), CLOCK):
+            read.append(start)
+            bits = sum(e << i for i, e in enumerate(errors[start:start + CLOCK]))
+            yield pd.DataFrame({"_stream": ["a"], "model_version": ["a"], "ordinal": [start + CLOCK], "tx_id": [start],
+                                "step_number": [1], "errors": [bits]})
+
+    first = next(found for found in scan_blocks(batches(), 0.002, 100, 1) if len(found))
+    assert first["ordinal"][0] == read[-1] + CLOCK < 2400

@@ -143,3 +143,15 @@ def test_monitor_stream_equals_batch(spark, small_dir):
     assert got == batch
     fired = spark.read.parquet(f"{target}/monitor").where("drift_detected").count()
     assert fired == adwin.detect_changes(monitoring.error_stream(facts)).count()
+
+
+def test_monitor_reads_a_backlog_in_parts(spark, small_dir):
+    from ledgerwatch.plans import streaming
+    facts = Warehouse(spark, small_dir).facts()
+    work = tempfile.mkdtemp(prefix="monitor-backlog-")
+    facts.repartition(3).write.parquet(os.path.join(work, "fact_transactions.parquet"))
+    target = os.path.join(work, "out")
+    seen = streaming.stream_monitor(spark, work, target, batch_bytes="1").count()
+    scored = facts.dropna(subset=["model_version", "is_fraud_actual", "is_fraud_pred"]).count()
+    batches = [name for name in os.listdir(os.path.join(target, "_checkpoint", "commits")) if name.isdigit()]
+    assert seen == scored and len(batches) >= 3
