@@ -1,10 +1,11 @@
 """URL filters: a rule list, and token rules mined from labelled addresses for the rest.
 
 ``parse`` splits an address into host and path.  ``match_rules`` finds the longest
-rule of a list that fits.  ``mine_rules`` runs FP-growth over the tokens of labelled
-addresses and keeps the token combinations that foretell a blocked page with
-enough support and confidence, without those that a shorter combination already
-covers.  ``match_mined`` finds them through an inverted index: each combination is
+rule of a list that fits.  ``mine_rules`` looks at the tokens of labelled addresses
+and keeps the token combinations that foretell a blocked page, without those that a
+shorter combination already covers.  A combination needs ``MIN_PAGES`` blocked
+pages, a fixed number: so a host is judged alike however many other addresses are
+labelled.  ``match_mined`` finds them through an inverted index: each combination is
 filed under its rarest token, so an address meets only combinations that it has a
 rare token of.
 
@@ -21,8 +22,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-MIN_SUPPORT = 0.002
+# Blocked pages that a combination needs, and their least share of all pages that have it.
+MIN_PAGES = 5
 MIN_CONFIDENCE = 0.8
 BLOCKED = "=blocked"
 
@@ -68,23 +72,34 @@ def tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(F.filter(labels, lambda t: t != "host:"), words))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations of blocked addresses: ``antecedent`` (array), ``confidence``, ``support``.
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Token combinations of blocked addresses: ``antecedent`` (array), ``confidence``, ``pages`` (blocked ones).
 
-    ``labelled`` has ``tokens`` and the boolean ``blocked``.  The result has at most
-    a few combinations per frequent token, whatever the number of addresses.
+    ``labelled`` has ``tokens`` and the boolean ``blocked``.  Single tokens are
+    counted first.  FP-growth then combines only tokens that have enough blocked
+    pages but do not suffice alone, as no other token can be part of a longer rule.
     """
-    items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
-    baskets = labelled.where(F.size("tokens") > 0).select(items.alias("items"))
-    if baskets.isEmpty():
-        schema = "antecedent array<string>, confidence double, support double"
-        return labelled.sparkSession.createDataFrame([], schema)
-    found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-    rules = found.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
-        F.array_sort("antecedent").alias("antecedent"), "confidence", "support")
-    shorter = rules.select(F.col("antecedent").alias("part"))
-    covered = F.size(F.array_except("part", "antecedent")) == 0
-    return rules.join(shorter, covered & (F.size("part") < F.size("antecedent")), "left_anti")
+    numbered = labelled.withColumn("page", F.monotonically_increasing_id())
+    postings = numbered.select("page", "blocked", F.explode("tokens").alias("token"))
+    use = postings.groupBy("token").agg(F.count_if("blocked").alias("pages"), F.count(F.lit(1)).alias("_all"))
+    use = materialize(use.where(F.col("pages") >= min_pages).withColumn("confidence", F.col("pages") / F.col("_all")), "url-tokens")
+    single = use.where(F.col("confidence") >= min_confidence).select(F.array("token").alias("antecedent"), "confidence", "pages")
+    unsure = use.where(F.col("confidence") < min_confidence).select("token")
+    items = F.collect_list("token")
+    baskets = materialize(postings.join(unsure, "token").groupBy("page", "blocked").agg(items.alias("items")).select(
+        F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items")), "url-baskets")
+    n_baskets = baskets.count()
+    if not n_baskets:
+        return single
+    # Half a page less, so that rounding the product up gives min_pages again.
+    growth = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / n_baskets, minConfidence=min_confidence)
+    found = growth.fit(baskets).associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
+    rules = materialize(found.select(F.array_sort("antecedent").alias("antecedent"), "confidence",
+                                     F.round(F.col("support") * n_baskets).cast("long").alias("pages")), "url-rules")
+    shorter = rules.select(F.col("antecedent").alias("part"), F.col("antecedent")[0].alias("token"))
+    is_part = (F.size("part") < F.size("antecedent")) & (F.size(F.array_except("part", "antecedent")) == 0)
+    covered = rules.select("antecedent", F.explode("antecedent").alias("token")).join(shorter, "token").where(is_part)
+    return single.unionByName(rules.join(covered.select("antecedent").distinct(), "antecedent", "left_anti"))
 
 
 def match_mined(urls: DataFrame, key: str, mined: DataFrame) -> DataFrame:

@@ -41,6 +41,16 @@ def test_mined_combination_needs_all_tokens(spark):
     assert {r.page_id: r.verdict for r in urls.judge_urls(pages, labelled).collect()} == {1: "block", 2: "allow", 3: "allow"}
 
 
+def test_host_is_judged_alike_at_every_size(spark):
+    bad = [(f"http://spam.bets.org/p/{i}", True) for i in range(urls.MIN_PAGES)]
+    weak = [(f"http://rare.shop.org/p/{i}", True) for i in range(urls.MIN_PAGES - 1)]
+    pages = spark.createDataFrame([(1, "http://spam.bets.org/q"), (2, "http://rare.shop.org/q"), (3, "http://h3.news.org/q")], "page_id long, url string")
+    for others in (20, 6000):
+        rest = [(f"http://h{i % 50}.news.org/p/{i}", False) for i in range(others)]
+        labelled = spark.createDataFrame(bad + weak + rest, "url string, blocked boolean")
+        assert {r.page_id: r.verdict for r in urls.judge_urls(pages, labelled).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
 def test_archives_return_every_payload(spark):
     payloads = [b"", None, b"short", b"short", b"x" * 100, b"x" * 100, b"x" * 100, b"a\r\n\r\nWARC/1.1\r\n" * 300, bytes(range(256)) * 40]
     pages = spark.createDataFrame([(i, f"http://h/{i}\n" if i % 2 else None, p) for i, p in enumerate(payloads)],
