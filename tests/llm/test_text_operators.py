@@ -128,6 +128,16 @@ def test_winnowing_keeps_rightmost_least_hashes(spark):
         assert [(k.hash, k.position) for k in r.kept] == [(grams[at], at) for at in expected]
 
 
+def test_short_texts_resemble_their_edited_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(n, " ".join(words[:n]), " ".join(words[:n - n // 3] + ["new"] * (n // 3))) for n in range(3, 60)]
+    rows += [(100, " ".join(words[:39]), " ".join(words[:41])), (101, "word", "wora"), (102, "two words", "two woABC")]
+    docs = spark.createDataFrame(rows, "n int, text string, edited string")
+    like = fingerprints.likeness(fingerprints.text_hashes(F.col("text")), fingerprints.text_hashes(F.col("edited")))
+    other = fingerprints.likeness(fingerprints.text_hashes(F.col("text")), fingerprints.text_hashes(F.lit("quite a plain line")))
+    assert all(r.like > 0 and r.other == 0 for r in docs.select(like.alias("like"), other.alias("other")).collect())
+
+
 def test_toxicity_finds_held_out_abuse(spark):
     # Made-up texts: insults stand for abuse, and only some of them are confirmed.
     rng = random.Random(5)
