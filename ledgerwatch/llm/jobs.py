@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import bpe, language, mixing, quality, similar, token_counts, toxicity, urls, warc
+from ledgerwatch.llm import alignment, bpe, html_text, language, mixing, quality, similar, token_counts, toxicity, urls, warc
+from ledgerwatch.session import materialize
 from ledgerwatch.sources.tables import read_table
 
 
@@ -81,3 +82,21 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | N
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word runs."""
     return similar.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common its links are in the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
+    with open(second or tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    aligned = materialize(alignment.align(docs, bpe.read_vocabulary(first or tokenizer_file()), model)
+                          .withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    weighed = alignment.weigh_links(aligned, materialize(alignment.link_counts(aligned), "link-counts"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
