@@ -168,7 +168,7 @@ def _aligner(first: str, second: bytes) -> Aligner:
 
 
 def align(docs: DataFrame, first: str, second: bytes, text: str = "text") -> DataFrame:
-    """Replace the column ``text`` by its tokens' numbers, groups and links.
+    """Replace the column ``text`` by its tokens' numbers, groups and links; columns named like new ones are replaced too.
 
     ``first`` is the text of a ``tokenizer.json``, ``second`` the content of a ``.model`` file.
     ``groups`` has the token ids, like ``a1,a2|b1;a3|b2,b3``; ``pairs`` has the distinct
@@ -206,11 +206,11 @@ def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     Few pairs make up most links.  The counts of the ``COMMON_PAIRS`` most common ones go
     to every worker; only the links of all others are moved to their counts.
-    ``aligned`` needs a column ``row_id`` that tells its rows apart.
+    ``aligned`` needs a column ``row_id`` that tells its rows apart.  Columns named like new ones are replaced.
     """
     head = counts.orderBy(F.desc("docs"), "pair").limit(COMMON_PAIRS).toPandas().sort_values("pair")
     source = aligned.sparkSession.sparkContext.broadcast((head["pair"].to_numpy(), head["docs"].to_numpy(), head["is_best"].to_numpy(bool)))
-    kept = [f for f in aligned.schema.fields if f.name not in ("pairs", "times")]
+    kept = [f for f in aligned.schema.fields if f.name not in ("pairs", "times", "n_best", "count_sum")]
     keep = [f.name for f in kept]
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,11 +228,11 @@ def weigh_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
             others = np.concatenate([[0], np.cumsum(~found)])[bounds].astype(np.int32)
             rare = pa.StructArray.from_arrays([pa.array(pairs[~found]), pa.array(times[~found])], ["pair", "times"])
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), *sums, pa.ListArray.from_arrays(others, rare)],
-                                             [*keep, "n_best", "count_sum", "rare"])
+                                             [*keep, "n_best", "count_sum", "_rare"])
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
-    partly = materialize(aligned.mapInArrow(weighed, f"{schema}n_best bigint, count_sum bigint, rare array<struct<pair:bigint,times:bigint>>"), "common-links")
-    rare = (partly.select("row_id", F.inline("rare")).join(counts, "pair").groupBy("row_id")
-            .agg(F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("rare_best"), F.sum(F.col("times") * F.col("docs")).alias("rare_sum")))
-    return partly.drop("rare").join(rare, "row_id", "left").select(
-        *keep, (F.col("n_best") + F.coalesce("rare_best", F.lit(0))).alias("n_best"), (F.col("count_sum") + F.coalesce("rare_sum", F.lit(0))).alias("count_sum"))
+    partly = materialize(aligned.mapInArrow(weighed, f"{schema}n_best bigint, count_sum bigint, _rare array<struct<pair:bigint,times:bigint>>"), "common-links")
+    rare = (partly.select("row_id", F.inline("_rare")).join(counts, "pair").groupBy("row_id")
+            .agg(F.sum(F.when(F.col("is_best"), F.col("times")).otherwise(0)).alias("_best"), F.sum(F.col("times") * F.col("docs")).alias("_sum")))
+    return partly.drop("_rare").join(rare, "row_id", "left").select(
+        *keep, (F.col("n_best") + F.coalesce("_best", F.lit(0))).alias("n_best"), (F.col("count_sum") + F.coalesce("_sum", F.lit(0))).alias("count_sum"))

@@ -164,10 +164,8 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, page_share:
     if not chars:
         return 0.0
     tags = max(tags, 1)
-    base = math.log(math.log(chars * link_chars / max(chars - link_chars, 1) + page_share * chars + math.e))
-    if not base:
-        return chars / tags
-    return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1)) / base
+    few_links = math.log(chars / max(link_chars, 1) * tags / max(link_tags, 1))
+    return chars / tags * few_links / math.log(chars * link_chars / max(chars - link_chars, 1) + page_share * chars + math.e)
 
 
 def _link_lists(page: Page, chars: list[int], link_chars: list[int], link_tags: list[int]) -> list[bool]:
