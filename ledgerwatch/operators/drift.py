@@ -286,18 +286,16 @@ FROM drift_events
 
 
 def drift_rules_sql(window: int = 200, min_support: float = 0.01, min_confidence: float = 0.5,
-                    min_lift: float = 1.5, earliest_only: bool = False) -> str:
+                    min_lift: float = 1.5) -> str:
     """Expected-result SQL (DuckDB) of ``drift_rules``: window baskets, itemsets, rules and their diff."""
-    detections = ("(SELECT * FROM drift_events WHERE drift_id = (SELECT min(drift_id) FROM drift_events))"
-                  if earliest_only else "drift_events")
     return f"""
 WITH types(type_key, type_name) AS (
   VALUES (1, 'PAYMENT'), (2, 'TRANSFER'), (3, 'CASH_OUT'), (4, 'DEBIT'), (5, 'CASH_IN')
 ), sides AS (
   SELECT drift_id, 'before' AS period, greatest(0, detected_at_step - {window}) AS lo, detected_at_step AS hi
-  FROM {detections}
+  FROM drift_events
   UNION ALL
-  SELECT drift_id, 'after', detected_at_step, detected_at_step + {window} FROM {detections}
+  SELECT drift_id, 'after', detected_at_step, detected_at_step + {window} FROM drift_events
 ), baskets AS (
   SELECT s.drift_id, s.period, list_sort(list_filter([
       'type=' || coalesce(upper(t.type_name), 'NONE'),
@@ -378,11 +376,8 @@ WITH types(type_key, type_name) AS (
 # Expected-result SQL of the rule changes around every detection.
 DRIFT_RULES_SQL = drift_rules_sql() + "SELECT * FROM diff"
 
-# Expected-result SQL of the rule diff around the earliest detection (min_lift 1.0).
-EARLIEST_RULE_DIFF_SQL = drift_rules_sql(min_lift=1.0, earliest_only=True) + """
-SELECT status, rank, rule_id, pre_support, pre_confidence, pre_lift, post_support, post_confidence, post_lift,
-       total_in_status FROM diff
-"""
+# Expected-result SQL of the rule diff around every detection, weak rules included.
+RULE_DIFF_SQL = drift_rules_sql(min_lift=1.0) + "SELECT * FROM diff"
 
 # Expected-result SQL of the reported rules per detection with the side they belong to.
 TRIGGERED_MINING_SQL = drift_rules_sql() + """

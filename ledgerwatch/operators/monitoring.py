@@ -101,6 +101,12 @@ def global_sequence(facts: DataFrame) -> DataFrame:
                           name="rows_processed")
 
 
+def labelled_sequence(seq: DataFrame) -> DataFrame:
+    """The labelled scored rows of ``global_sequence``, numbered 1, 2, 3 ... per version as well."""
+    return dense_ordinals(labelled_scored(seq), order=["rows_processed"],
+                          buckets=[F.floor(F.col("rows_processed") / TX_BUCKET)], by=["model_version"])
+
+
 def stream_progress(facts: DataFrame, detections: DataFrame | None = None, every: int = 5,
                     block_rows: int = 250_000) -> DataFrame:
     """Progress every ``every`` rows: rolling accuracy of the row's version, step, drift state.
@@ -110,9 +116,7 @@ def stream_progress(facts: DataFrame, detections: DataFrame | None = None, every
     or before the row, carried forward per version in blocks.
     """
     seq = global_sequence(facts)
-    labelled = dense_ordinals(labelled_scored(seq), order=["rows_processed"],
-                              buckets=[F.floor(F.col("rows_processed") / TX_BUCKET)], by=["model_version"])
-    rolled = _rolling(labelled, block_rows).select(
+    rolled = _rolling(labelled_sequence(seq), block_rows).select(
         "rows_processed", F.struct(F.col("accuracy").alias("acc"), F.col("ordinal").alias("n")).alias("_m"))
     tagged = seq.join(rolled, "rows_processed", "left")
     filled = forward_fill(tagged, "rows_processed", ["model_version"], "_m", "_latest", block_rows)
@@ -131,7 +135,10 @@ def stream_progress(facts: DataFrame, detections: DataFrame | None = None, every
 
 def error_stream(facts: DataFrame) -> DataFrame:
     """Per version, the 0/1 error of each labelled scored row with its ordinal and step."""
-    seq = version_sequence(facts)
+    return prediction_errors(version_sequence(facts))
+
+
+def prediction_errors(seq: DataFrame) -> DataFrame:
     return seq.select("model_version", "ordinal", "tx_id", "step_number",
                       (F.col("is_fraud_pred") != F.col("is_fraud_actual")).cast("int").alias("error"))
 

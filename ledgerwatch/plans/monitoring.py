@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.order import ordered
-from ledgerwatch.operators import adwin, drift, monitoring, rules
+from ledgerwatch.operators import adwin, drift, monitoring
 from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import Warehouse
 
@@ -34,15 +34,10 @@ def drift_rules(spark: SparkSession, data_dir: str, window: int = 200, min_suppo
     return drift.drift_rules(spark, wh.drift_events(), wh.facts(), window, min_support, min_confidence, min_lift)
 
 
-def rule_diff(spark: SparkSession, data_dir: str, drift_id: int | None = None, window: int = 200,
-              min_support: float = 0.01, min_confidence: float = 0.5, min_lift: float = 1.0) -> DataFrame:
-    """Rule diff of the windows around one detection (by default the earliest stored one)."""
-    wh = Warehouse(spark, data_dir)
-    events = wh.drift_events()
-    chosen = F.lit(drift_id) if drift_id is not None else events.agg(F.min("drift_id").alias("d")).scalar()
-    one = events.where(F.col("drift_id") == chosen)
-    return drift.drift_rules(spark, one, wh.facts(), window, min_support, min_confidence, min_lift) \
-        .select(*rules.RULE_DIFF_COLUMNS).transform(ordered("status", "rank"))
+def rule_diff(spark: SparkSession, data_dir: str, window: int = 200, min_support: float = 0.01,
+              min_confidence: float = 0.5, min_lift: float = 1.0) -> DataFrame:
+    """Rule diff of the windows before and after every stored detection, weak rules included."""
+    return drift_rules(spark, data_dir, window, min_support, min_confidence, min_lift)
 
 
 def drift_triggered_mining(spark: SparkSession, data_dir: str, window: int = 200) -> DataFrame:
@@ -101,12 +96,10 @@ def adwin_drift(spark: SparkSession, data_dir: str, delta: float = 0.002, burn_i
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress every fifth fact: rolling accuracy, step and whether the row raised a detection."""
     facts = Warehouse(spark, data_dir).facts()
-    seq = monitoring.global_sequence(facts)
-    detections = adwin.detect_changes(monitoring.error_stream(facts))
-    # Map detections (version, tx_id) back to their global position.
-    fired = (detections.select("model_version", "tx_id", "step_number").distinct()
-             .join(seq.select("model_version", "tx_id", "step_number", "rows_processed"),
-                   ["model_version", "tx_id", "step_number"], "inner"))
+    labelled = monitoring.labelled_sequence(monitoring.global_sequence(facts)).transform(materialize)
+    detections = adwin.detect_changes(monitoring.prediction_errors(labelled)).select("model_version", "ordinal")
+    # Stored copies share their ids; the ordinal in its version tells which of them raised the detection.
+    fired = labelled.join(detections, ["model_version", "ordinal"]).select("rows_processed")
     return monitoring.stream_progress(facts, fired)
 
 

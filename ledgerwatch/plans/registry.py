@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import scoring
+from ledgerwatch.session import path_exists
 
 RUN_SCHEMA = "run_id string, kind string, report_json string"
 
@@ -54,10 +55,10 @@ def active_model(spark: SparkSession, runs_dir: str):
     version = newest_run_id(spark, runs_dir)
     if version is None:
         return None, None
-    try:
-        return DecisionTreeClassificationModel.load(f"{runs_dir}/models/{version}"), version
-    except Exception:  # the newest run has no saved model: it must be retrained
+    path = f"{runs_dir}/models/{version}"
+    if not path_exists(spark, path):  # the newest run has no saved model: it must be retrained
         return None, version
+    return DecisionTreeClassificationModel.load(path), version
 
 
 def active_scorer(spark: SparkSession, runs_dir: str | None):

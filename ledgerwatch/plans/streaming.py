@@ -48,7 +48,7 @@ def drift_triggered_mining_stream(spark: SparkSession, data_dir: str, target: st
     return drift_mining.read_mined(spark, target)
 
 
-def stream_monitor(spark: SparkSession, data_dir: str, target: str | None = None, batch_bytes: str = "64m") -> DataFrame:
+def stream_monitor(spark: SparkSession, data_dir: str, target: str | None = None, batch_bytes: int = 64 << 20) -> DataFrame:
     """Follow the stored facts as a stream: rolling accuracy and F1 and ADWIN detections per model version.
 
     A task holds a version's rows of one micro-batch, so a backlog is read in

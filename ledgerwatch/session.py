@@ -97,6 +97,12 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(context))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint root and return it read back.
 

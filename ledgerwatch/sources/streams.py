@@ -8,7 +8,7 @@ from ledgerwatch.sources.tables import read_table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``folder`` as an unbounded stream of its Parquet files.
 
     The schema comes from the stored table.  A glob keeps the source to this

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
+import tempfile
 
 import pandas as pd
 
+from ledgerwatch.operators import monitoring
 from ledgerwatch.operators.adwin import CLOCK, Adwin, detect_changes, scan_blocks
+from ledgerwatch.plans import monitoring as jobs
 
 
 def _series(n_before, n_after, p_before, p_after, seed=1):
@@ -81,3 +85,17 @@ def test_a_stream_is_read_batch_by_batch():
 
     first = next(found for found in scan_blocks(batches(), 0.002, 100, 1) if len(found))
     assert first["ordinal"][0] == read[-1] + CLOCK < 2400
+
+
+def test_progress_marks_only_the_row_that_raised_a_detection(spark):
+    # Made-up errors that jump four times; every row is stored twice.
+    errors = [e for k in range(5) for e in _series(400, 400, 0.02, 0.5, seed=k)]
+    rows = [(i, 1 + i // 10, "v1", 0, e) for i, e in enumerate(errors) for _ in range(2)]
+    facts = spark.createDataFrame(rows, "tx_id long, step_number int, model_version string, is_fraud_actual int, is_fraud_pred int") \
+        .selectExpr("*", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS ingested_at")
+    folder = tempfile.mkdtemp(prefix="progress-")
+    facts.write.parquet(os.path.join(folder, "fact_transactions.parquet"))
+    raised = {r.ordinal for r in detect_changes(monitoring.error_stream(facts)).collect()}
+    progress = jobs.stream_progress(spark, folder).collect()
+    assert len(progress) == len(rows) // 5 and any(n % 5 == 0 for n in raised)
+    assert {r.rows_processed for r in progress if r.drift_state == "drift_detected"} == {n for n in raised if n % 5 == 0}

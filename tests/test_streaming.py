@@ -151,7 +151,8 @@ def test_monitor_reads_a_backlog_in_parts(spark, small_dir):
     work = tempfile.mkdtemp(prefix="monitor-backlog-")
     facts.repartition(3).write.parquet(os.path.join(work, "fact_transactions.parquet"))
     target = os.path.join(work, "out")
-    seen = streaming.stream_monitor(spark, work, target, batch_bytes="1").count()
+    seen = streaming.stream_monitor(spark, work, target, batch_bytes=1).count()
     scored = facts.dropna(subset=["model_version", "is_fraud_actual", "is_fraud_pred"]).count()
     batches = [name for name in os.listdir(os.path.join(target, "_checkpoint", "commits")) if name.isdigit()]
     assert seen == scored and len(batches) >= 3
+    assert streaming.stream_monitor(spark, work).count() == scored
