@@ -17,10 +17,10 @@ The join computes of it only what can matter:
   the overlap of the others is counted over their whole sets.
 
 Rows that are linked already need no link of their own.  So each column first
-pairs its rows with its smallest one only, then with their neighbours in a shuffled
-order where that left several components.  This joins groups of copies without
-listing all their pairs; afterwards only pairs between different components are
-left to test.  Nothing is capped: every link between different components is found.
+pairs its rows with its smallest one only, then, where that left several components,
+with the most central one and with neighbours in the order of their profiles.  This
+joins groups of copies without listing all their pairs; afterwards only pairs between
+different components are left to test.  Nothing is capped: every link between different components is found.
 
 Sets are told apart by 64-bit hashes.  Null texts and texts without words have
 an empty set and are linked with nothing.  Document ids must be unique.
@@ -129,7 +129,7 @@ def matrix_blocks(docs: DataFrame, common: np.ndarray, blocks: int) -> DataFrame
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, seen = shared.value, set()
         for batch in batches:
-            for block in text_blocks(batch.column("text"), 4 << 20):
+            for block in text_blocks(batch.column("text")):
                 hashes, bounds = _sets(block)
                 names, sizes = _set_names(hashes, bounds), np.diff(bounds)
                 fresh = np.zeros(len(sizes), bool)
@@ -226,15 +226,15 @@ def candidate_texts(docs: DataFrame, owners: DataFrame) -> DataFrame:
     return near.join(owners, "doc_id").select("node", "text")
 
 
-def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those ``pairs`` (``a``, ``b``) whose sets are similar, by their whole overlap; written out."""
+def compared(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with ``apart``, the n-grams that only one of both sets has, and ``link``; written out."""
     def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Both texts of a pair follow each other.
             both = pa.array([t for pair in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True)
                              for t in pair], pa.large_string())
-            keep = np.zeros(batch.num_rows, bool)
-            blocks = text_blocks(both, 1 << 20)
+            apart, link = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, bool)
+            blocks = text_blocks(both)
             sets, sizes = [], []
             for block in blocks:
                 hashes, bounds = _sets(block)
@@ -246,8 +246,9 @@ def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
             for i in range(batch.num_rows):
                 together = np.sort(sets[ends[i]:ends[i + 1]])
                 overlap = int((together[1:] == together[:-1]).sum())
-                keep[i] = 100 * overlap >= PERCENT * (len(together) - overlap)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep))
+                apart[i] = len(together) - 2 * overlap
+                link[i] = 100 * overlap >= PERCENT * (len(together) - overlap)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart), pa.array(link)], ["a", "b", "apart", "link"])
 
     pairs = materialize(pairs, "possible-pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -256,9 +257,9 @@ def linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    links = materialize(both.mapInArrow(tested, "a long, b long"), "links")
+    results = materialize(both.mapInArrow(tested, "a long, b long, apart long, link boolean"), "compared-pairs")
     discard(pairs, owners, texts)
-    return links
+    return results
 
 
 def placed_rows(lists: DataFrame, labels: DataFrame) -> DataFrame:
@@ -273,24 +274,54 @@ def mixed_lists(placed: DataFrame) -> DataFrame:
     return placed.join(mixed.select("list_id"), "list_id")
 
 
-def neighbour_pairs(mixed: DataFrame, turn: int) -> DataFrame:
-    """Pairs of rows that follow each other in a shuffled list and are in different components."""
-    before = F.lag(F.struct("row", "size", "component")).over(Window.partitionBy("list_id").orderBy(F.xxhash64("row", F.lit(turn)), "row"))
-    return (mixed.withColumn("before", before).where("before.component <> component").where(_sizes_allow("size", "before.size"))
-            .select(F.col("row").alias("a"), F.col("before.row").alias("b")))
+def central_pairs(mixed: DataFrame, lists: DataFrame, first: DataFrame) -> DataFrame:
+    """Pairs of each list's central row with the rows of other components.
+
+    ``first`` has the comparisons with the lists' heads.  Copies with edits of their own in a
+    common text are apart by the sum of their edits, and link if that is at most a ninth of
+    the sum of their sizes (for 80%).  So the row with the most room, its share of the size
+    less its distance from the head, links with every row that links with any other.
+    """
+    room = (100 - PERCENT) / (100 + PERCENT) * F.col("size") - F.col("apart")
+    known = lists.join(first.select(F.col("a").alias("row"), F.col("b").alias("head"), "apart"), ["row", "head"], "left")
+    central = known.groupBy("list_id").agg(F.max_by("row", F.struct(room, "row")).alias("centre"))
+    placed = mixed.join(central, "list_id")
+    centres = placed.where("row = centre").select("list_id", F.struct("size", "component").alias("centre_row"))
+    return (placed.join(centres, "list_id").where("component <> centre_row.component").where(_sizes_allow("size", "centre_row.size"))
+            .select(F.col("row").alias("a"), F.col("centre").alias("b")))
+
+
+def neighbour_pairs(mixed: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """Pairs of rows that follow each other in a list and are in different components.
+
+    The rows are in order of a part of their outlines, another one in each turn.  Copies
+    edited at the same place lack the same n-grams, so they often stand side by side.
+    """
+    drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row")
+    pairs = []
+    for part in range(2 * turn, 2 * turn + 2):
+        order = F.slice("outline", part * FIRST_CLASSES % PROFILE + 1, FIRST_CLASSES)
+        before = F.lag(F.struct("row", "size", "component")).over(Window.partitionBy("list_id").orderBy(order, "row"))
+        pairs.append(drawn.withColumn("before", before).where("before.component <> component").where(_sizes_allow("size", "before.size"))
+                     .select(F.col("row").alias("a"), F.col("before.row").alias("b")))
+    return pairs[0].unionByName(pairs[1])
 
 
 def crossing_pairs(mixed: DataFrame, nodes: DataFrame) -> DataFrame:
     """All pairs of a list's rows in different components whose outlines leave room for enough overlap.
 
+    In a list, rows of its largest component only meet the rows outside it.
     Rows that share many lists would meet in each.  Every row carries its smallest
     list ids; where two rows have some of these in common, they meet in the first
     of them only.
     """
     own = mixed.groupBy("row").agg(F.slice(F.sort_array(F.collect_list("list_id")), 1, OWN_LISTS).alias("own"))
-    drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row").join(own, "row")
-    one, other = (drawn.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component", "outline", "own")))
+    largest = (mixed.groupBy("list_id", "component").agg(F.count(F.lit(1)).alias("rows"))
+               .groupBy("list_id").agg(F.max_by("component", F.struct("rows", "component")).alias("largest")))
+    drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row").join(own, "row").join(largest, "list_id")
+    one, other = (drawn.select("list_id", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "size", "component", "outline", "own", "largest")))
                   for side in "ab")
+    one = one.where("component_a <> largest_a")
 
     def alike(a: Column, b: Column) -> Column:
         # n-grams that only one of two sets has number at least the sum of these differences, cut at 127 or not.
@@ -298,7 +329,8 @@ def crossing_pairs(mixed: DataFrame, nodes: DataFrame) -> DataFrame:
         return (100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("size_a") + F.col("size_b"))
 
     meeting = F.array_min(F.array_intersect("own_a", "own_b"))
-    near = ((F.col("component_a") < F.col("component_b")) & _sizes_allow("size_a", "size_b")
+    once = (F.col("component_b") == F.col("largest_b")) | (F.col("component_a") < F.col("component_b"))
+    near = ((F.col("component_a") != F.col("component_b")) & once & _sizes_allow("size_a", "size_b")
             & (F.coalesce(meeting, "list_id") == F.col("list_id"))
             & alike(F.slice("outline_a", 1, FIRST_CLASSES), F.slice("outline_b", 1, FIRST_CLASSES))
             & alike(F.col("outline_a"), F.col("outline_b")))
@@ -323,22 +355,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     tried_first = (lists.where("row <> head").where(_sizes_allow("size", "head_size"))
                    .select(F.col("row").alias("a"), F.col("head").alias("b")).distinct())
     tried_first = materialize(tried_first, "first-pairs")
-    first_links = linked(possible(tried_first, nodes), nodes, docs)
-    labels = components(first_links)
-
-    links, tried = first_links, tried_first
+    first = compared(possible(tried_first, nodes), nodes, docs)
+    links, tried = first.where("link").select("a", "b"), tried_first
+    labels = components(links)
     for turn in range(ROUNDS + 1):
         placed = placed_rows(lists, labels)
         mixed = mixed_lists(placed)
         if turn < ROUNDS:
-            pairs = neighbour_pairs(mixed, turn)
+            pairs = neighbour_pairs(mixed, nodes, turn)
+            if not turn:
+                pairs = pairs.unionByName(central_pairs(mixed, lists, first))
         else:
             pairs = crossing_pairs(mixed, nodes)
         both_ways = tried.unionByName(tried.select(F.col("b").alias("a"), F.col("a").alias("b")))
         pairs = materialize(pairs.distinct().join(both_ways, ["a", "b"], "left_anti"), "further-pairs")
         discard(placed)
         tried = tried.unionByName(pairs)
-        links = links.unionByName(linked(possible(pairs, nodes), nodes, docs))
+        links = links.unionByName(compared(possible(pairs, nodes), nodes, docs).where("link").select("a", "b"))
         labels = components(links)
 
     reached = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))

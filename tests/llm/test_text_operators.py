@@ -156,3 +156,30 @@ def test_toxicity_finds_held_out_abuse(spark):
     held_out = [i for i in range(600) if scores[i].held_out]
     assert len(held_out) > 60 and all(scores[i].predicted == (i in toxic) for i in held_out)
     assert toxicity.toxicity_scores(docs, labels.limit(0)).where("predicted = 1").count() == 0
+
+
+def test_large_group_of_edited_copies_matches_all_pairs(spark):
+    # Made-up copies of one text with one or two words replaced: few link with each other, but chains of them do.
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(70)]
+    texts = []
+    for _ in range(260):
+        words = list(base)
+        for at in rng.sample(range(70), rng.choice([1, 2, 2])):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words[:rng.choice([70, 70, 64])]))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    smallest = list(range(len(texts)))
+
+    def find(i):
+        while smallest[i] != i:
+            i = smallest[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((find(i), find(j)))
+                smallest[high] = low
+    got = {r.doc_id: r.component_id for r in similar.similar_documents(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
+    assert got == {i: find(i) for i in range(len(texts))}
