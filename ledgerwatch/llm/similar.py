@@ -52,8 +52,10 @@ ENTRY = np.dtype([("column", "<u4"), ("size", "<u4"), ("row", "<i8")])
 PROFILE = 256
 # Classes that the join of pairs compares first; they already tell most unlike sets apart.
 FIRST_CLASSES = 64
+# Classes by which the rows of a list are put in order.
+ORDER_CLASSES = 32
 # List ids that a row carries to meet another row once; its smallest ones.
-OWN_LISTS = 32
+OWN_LISTS = 16
 # Passes over neighbours before all remaining pairs are made.
 ROUNDS = 2
 # Bits of the filter that keeps documents without any candidate from being moved; its size is fixed.
@@ -294,14 +296,14 @@ def central_pairs(mixed: DataFrame, lists: DataFrame, first: DataFrame) -> DataF
 def neighbour_pairs(mixed: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     """Pairs of rows that follow each other in a list and are in different components.
 
-    The rows are in order of a part of their outlines, another one in each turn.  Copies
+    The rows are in order of a part of their profiles, another one in each turn.  Copies
     edited at the same place lack the same n-grams, so they often stand side by side.
     """
-    drawn = mixed.join(nodes.select(F.col("node").alias("row"), "outline"), "row")
+    parts = [F.substring("profile", (2 * turn + k) * PROFILE // (2 * ROUNDS) + 1, ORDER_CLASSES).alias(f"order_{k}") for k in range(2)]
+    drawn = mixed.join(nodes.select(F.col("node").alias("row"), *parts), "row")
     pairs = []
-    for part in range(2 * turn, 2 * turn + 2):
-        order = F.slice("outline", part * FIRST_CLASSES % PROFILE + 1, FIRST_CLASSES)
-        before = F.lag(F.struct("row", "size", "component")).over(Window.partitionBy("list_id").orderBy(order, "row"))
+    for k in range(2):
+        before = F.lag(F.struct("row", "size", "component")).over(Window.partitionBy("list_id").orderBy(f"order_{k}", "row"))
         pairs.append(drawn.withColumn("before", before).where("before.component <> component").where(_sizes_allow("size", "before.size"))
                      .select(F.col("row").alias("a"), F.col("before.row").alias("b")))
     return pairs[0].unionByName(pairs[1])
