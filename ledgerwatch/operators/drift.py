@@ -136,11 +136,18 @@ def raw_baskets_per_step(spark: SparkSession, facts: DataFrame) -> DataFrame:
 def drift_rules(spark: SparkSession, events: DataFrame, facts: DataFrame, window: int = 200,
                 min_support: float = 0.01, min_confidence: float = 0.5, min_lift: float = 1.5) -> DataFrame:
     """Rules mined on each side of every detection, diffed into EMERGED / EXTINCT / SHIFTED."""
-    by = ["_s", "period"]
     checkpoint_root(spark)
+    per_step = raw_baskets_per_step(spark, facts_near(facts, events, window))
+    return rules_around(events, per_step, window, min_support, min_confidence, min_lift)
+
+
+def rules_around(events: DataFrame, per_step: DataFrame, window: int = 200, min_support: float = 0.01,
+                 min_confidence: float = 0.5, min_lift: float = 1.5) -> DataFrame:
+    """``drift_rules`` from counts of baskets per step."""
+    by = ["_s", "period"]
     # Both small tables (bounded by detection steps times the item vocabulary) are
     # read several times below, so they are materialised once.
-    baskets = (window_steps(events, window).join(raw_baskets_per_step(spark, facts_near(facts, events, window)), "step_number", "inner")
+    baskets = (window_steps(events, window).join(per_step, "step_number", "inner")
                .groupBy(*by, "items").agg(F.sum("_weight").alias("_weight"))).transform(materialize)
     itemsets = rl.frequent_itemsets(baskets, min_support, 3, by=by, weight="_weight").transform(materialize)
     found = rl.association_rules(itemsets, min_confidence, by=by)
@@ -155,7 +162,11 @@ def drift_rules(spark: SparkSession, events: DataFrame, facts: DataFrame, window
 def drift_triggered_mining(rule_changes: DataFrame, events: DataFrame, facts: DataFrame,
                            window: int = 200) -> DataFrame:
     """Reported rules per detection with the measures of the side they belong to."""
-    last_step = facts.agg(F.max("step_number").alias("m")).scalar()
+    return reported_rules(rule_changes, events, facts.agg(F.max("step_number").alias("m")).scalar(), window)
+
+
+def reported_rules(rule_changes: DataFrame, events: DataFrame, last_step: Column, window: int = 200) -> DataFrame:
+    """``drift_triggered_mining`` when the largest step of all facts is known."""
     side = F.when(F.col("status") == "EXTINCT", F.lit("pre")).otherwise(F.lit("post"))
     complete = events.select("drift_id", (last_step >= F.col("detected_at_step") + (window - 1))
                              .alias("window_complete"))

@@ -126,25 +126,32 @@ def signature_of(step: Column, type_name: Column, amount: Column, orig_delta: Co
 SIGNATURE = ["_s_step", "_s_type", "_s_amount", "_s_orig", "_s_dest", "_s_label"]
 
 
-def import_marks(lines: DataFrame, mining_rows: DataFrame) -> DataFrame:
-    """Per valid line: ``keep`` when its signature is new to the warehouse and to earlier lines.
+def line_signatures(lines: DataFrame) -> DataFrame:
+    """The place of each typed line in the order of arrival, and its signature."""
+    return lines.select(
+        "file_id", "line_no", "received_at",
+        *signature_of(F.col("step"), F.col("type"), F.col("amount"),
+                      F.col("newbalanceOrig") - F.col("oldbalanceOrg"),
+                      F.col("newbalanceDest") - F.col("oldbalanceDest"), F.col("isFraud")))
+
+
+def stored_signatures(mining_rows: DataFrame) -> DataFrame:
+    """The signature of each row of a mining frame."""
+    return mining_rows.select(*signature_of(F.col("step"), F.col("type"), F.col("amount"), F.col("orig_balance_delta"),
+                                            F.col("dest_balance_delta"), F.col("label")))
+
+
+def import_marks(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per valid line: ``keep`` when its signature is neither ``stored`` nor in an earlier line.
 
     The earliest line of each signature comes from an aggregate (partial per
     task, so a hot signature costs one row per task).  Signatures that the
     warehouse holds leave it; the lines that remain mark the others by their
     own place, never by a signature that many share.
     """
-    signed = lines.select(
-        "file_id", "line_no", "received_at",
-        *signature_of(F.col("step"), F.col("type"), F.col("amount"),
-                      F.col("newbalanceOrig") - F.col("oldbalanceOrg"),
-                      F.col("newbalanceDest") - F.col("oldbalanceDest"), F.col("isFraud")))
+    signed = line_signatures(lines)
     position = F.struct("received_at", "file_id", "line_no")
     first = signed.groupBy(*SIGNATURE).agg(F.min(position).alias("_first"))
-    # The mining frame holds one row per signature already, so no de-duplication is needed here.
-    stored = mining_rows.select(*signature_of(F.col("step"), F.col("type"), F.col("amount"),
-                                              F.col("orig_balance_delta"), F.col("dest_balance_delta"),
-                                              F.col("label")))
     kept = (_not_stored(first, stored, SIGNATURE)
             .select("_first.file_id", "_first.line_no", F.lit(True).alias("keep")))
     return (signed.select("file_id", "line_no").join(kept, ["file_id", "line_no"], "left")
@@ -250,3 +257,20 @@ FROM valid_lines
 ALREADY_PRESENT_SQL = "WITH marks AS (" + IMPORT_MARKS_SQL + """)
 SELECT file_id, count(*) FILTER (WHERE NOT keep) AS already_present FROM marks GROUP BY file_id
 """
+
+# Expected-result SQL: what an import of new transactions loads, skips and rejects per file.
+FIRST_IMPORT_SQL = IMPORT_MARKS_SQL.replace("SELECT g.file_id, g.line_no,", ", marks AS (SELECT g.file_id, g.line_no,") + """), files AS (
+  SELECT file_id, len(list_filter(['step', 'type', 'amount', 'oldbalanceOrg', 'newbalanceOrig', 'oldbalanceDest', 'newbalanceDest'],
+                                  lambda c: NOT coalesce(list_contains(header, c), false))) = 0 AS ok
+  FROM upload_files
+), lines AS (
+  SELECT file_id, count(*) AS total FROM (SELECT DISTINCT file_id, line_no FROM raw_transfers) GROUP BY file_id
+), counts AS (
+  SELECT file_id, count(*) FILTER (WHERE NOT keep) AS present, count(*) FILTER (WHERE keep) AS loaded FROM marks GROUP BY file_id
+), bad AS (
+  SELECT file_id, count(*) AS rejected FROM checked WHERE len(reasons) > 0 GROUP BY file_id
+)
+SELECT file_id, CASE WHEN ok THEN 'LOADED' ELSE 'FAILED' END AS status, coalesce(total, 0) AS total,
+       coalesce(rejected, 0) AS rejected, coalesce(present, 0) AS already_present, coalesce(loaded, 0) AS loaded
+FROM files LEFT JOIN lines USING (file_id) LEFT JOIN counts USING (file_id) LEFT JOIN bad USING (file_id)
+"""

@@ -10,6 +10,7 @@ what a stopped run left behind, and the next run loads those files anew.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from ledgerwatch.operators import adwin, dashboards, ingest, mining, monitoring,
 from ledgerwatch.plans import registry
 from ledgerwatch.session import checkpoint_root, materialize, scratch_path
 from ledgerwatch.sources import uploads
+from ledgerwatch.sources.commits import read_recorded, record, recorded
 from ledgerwatch.sources.tables import Warehouse
 
 
@@ -82,8 +84,8 @@ def what_if_shift(spark: SparkSession, data_dir: str, from_step: int = 350) -> D
 def idempotent_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid line: keep only when its signature is new to the warehouse and to earlier lines."""
     wh = Warehouse(spark, data_dir)
-    frame = mining.mining_frame(spark, wh.facts())
-    return ingest.import_marks(materialized_lines(spark, data_dir), frame)
+    known = ingest.stored_signatures(mining.mining_frame(spark, wh.facts()))
+    return ingest.import_marks(materialized_lines(spark, data_dir), known)
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +166,40 @@ def _written(spark: SparkSession, df: DataFrame, path: str, mode: str = "overwri
     return spark.read.schema(df.schema).parquet(path)
 
 
+def indexed_signatures(spark: SparkSession, target: str, facts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored signatures of the days that ``lines`` touch, from the index below ``target``.
+
+    The index has one folder per day of the simulation.  It takes up facts of the warehouse that it
+    has not seen yet, by their time of ingestion, and each import adds the signatures that it loads;
+    so an import reads new facts and the days of its lines, not the whole warehouse.
+    """
+    index = f"{target}/signature_index"
+    done = recorded(spark, index)
+    new = facts
+    if done:
+        new = facts.where(F.col("ingested_at") > F.lit(max(step["until"] for step in done)).cast("timestamp_ntz"))
+    until = new.agg(F.max("ingested_at")).first()[0]
+    if until is not None:
+        name = f"{until:%Y%m%dT%H%M%S%f}"
+        write_signatures(ingest.stored_signatures(mining.mining_frame(spark, new)), f"{index}/signatures/step={name}")
+        record(spark, index, name, "until timestamp_ntz", until)
+        done = recorded(spark, index)
+    # One row per day of the simulation at most.
+    days = [row[0] for row in lines.select(tm.day_number(F.col("step"))).distinct().collect()]
+    parts = [read_recorded(spark, index, "signatures", [step["step"] for step in done])] if done else []
+    imported = stored(spark, target, "signatures")
+    parts += [] if imported is None else [imported]
+    if not parts:
+        return ingest.line_signatures(lines).select(*ingest.SIGNATURE).limit(0)
+    return reduce(DataFrame.unionByName, (part.where(F.col("day").isin(days)).select(*ingest.SIGNATURE) for part in parts))
+
+
+def write_signatures(signatures: DataFrame, path: str) -> None:
+    """Write signatures in folders by day; a busy day is spread over several files."""
+    dated = signatures.withColumn("day", tm.day_number(F.col("_s_step")))
+    dated.repartitionByRange("day", "_s_amount").write.mode("overwrite").partitionBy("day").parquet(path)
+
+
 def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, partition_by_month: bool = False,
                  only_files: list[str] | None = None, only_new: bool = False) -> DataFrame:
     """Load every upload not yet audited under ``target``; report on every upload, those loaded earlier included.
@@ -186,6 +222,9 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
     if done is not None:
         done = done.join(files.select("file_id"), "file_id", "left_semi").transform(materialize)
         files = files.join(done, "file_id", "left_anti")
+        if only_new and uploads.header_check(files).where("ok").isEmpty():
+            failed = file_summary(files, raw).withColumn("already_present", F.lit(0).cast("long"))
+            return failed.unionByName(done.select(*failed.columns))
     batch_id = uuid.uuid4().hex
     cells = [c for c in raw.columns if c not in ("file_id", "line_no")]
     accepted = uploads.accepted_lines(files, raw).withColumns({f"_raw_{c}": F.col(c) for c in cells})
@@ -201,8 +240,10 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
         known_facts = known_facts.unionByName(earlier_facts.select(*known_facts.columns))
     present = None
     if only_new:
-        marks = ingest.import_marks(lines, mining.mining_frame(spark, known_facts)).transform(materialize)
-        lines = lines.join(marks.where("keep"), ["file_id", "line_no"], "left_semi")
+        known = indexed_signatures(spark, target, wh.facts(), lines)
+        marks = ingest.import_marks(lines, known).transform(materialize)
+        lines = lines.join(marks.where("keep"), ["file_id", "line_no"], "left_semi").transform(materialize)
+        write_signatures(ingest.line_signatures(lines).select(*ingest.SIGNATURE), f"{target}/signatures/batch_id={batch_id}")
         present = ingest.already_present(marks)
     lines = scorer(lines).transform(materialize) if scorer is not None else ingest.unscored(lines)
     stored_accounts = wh.accounts()
@@ -252,6 +293,40 @@ def import_new_lines(spark: SparkSession, data_dir: str, target: str | None = No
     return load_uploads(spark, data_dir, target or scratch_path(spark, "imports"), only_new=True)
 
 
+def incremental_import_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load only transactions that are new, and report per file what this run loaded, skipped and rejected.
+
+    Files that an earlier run loaded are not read again: their valid lines are all present.
+    """
+    target = target or scratch_path(spark, "imports")
+    before = _audit(spark, target)
+    if before is not None:
+        # The run adds files to the audit, so what it had before is kept apart.
+        before = materialize(before.select("file_id"), "earlier-files")
+    report = load_uploads(spark, data_dir, target, only_new=True)
+    earlier = F.lit(False)
+    if before is not None:
+        report = report.join(before.withColumn("_earlier", F.lit(True)), "file_id", "left")
+        earlier = F.coalesce("_earlier", F.lit(False))
+    loaded = F.when(earlier, 0).otherwise(F.col("valid") - F.col("already_present")).cast("long")
+    return report.select("file_id", "status", "total", "rejected", (F.col("valid") - loaded).alias("already_present"), loaded.alias("loaded"))
+
+
+def source_quality_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Which sources deliver bad files and lines, from what loading stored.
+
+    Files that are not loaded yet are loaded first.
+    """
+    target = target or scratch_path(spark, "uploads")
+    load_uploads(spark, data_dir, target)
+    files = Warehouse(spark, data_dir).upload_files().select("file_id", "source")
+    audit, quarantined = _audit(spark, target), stored(spark, target, "quarantine")
+    if audit is None:
+        audit = spark.createDataFrame([], "file_id string, total long, valid long, rejected long")
+        quarantined = spark.createDataFrame([], "file_id string, reasons array<string>")
+    return uploads.source_quality(files, audit, quarantined)
+
+
 def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the whole backlog at once into a month-partitioned store; report what it holds per month."""
     target = target or scratch_path(spark, "bulk")

@@ -39,13 +39,11 @@ def alert_stream(spark: SparkSession, data_dir: str, target: str | None = None)
 
 def drift_triggered_mining_stream(spark: SparkSession, data_dir: str, target: str | None = None,
                                   window: int = 200) -> DataFrame:
-    """Mine rules for detections as they arrive; return the newest mining of each detection."""
+    """Mine rules around detections while they and the facts arrive; return the newest rules of each detection."""
     target = target or scratch_path(spark, "drift_mining")
-    events = stream_table(spark, data_dir, "drift_events")
-    query = drift_mining.start_drift_mining(events, Warehouse(spark, data_dir).facts(), target,
-                                            f"{target}/_checkpoint", window)
-    query.awaitTermination()
-    return drift_mining.read_mined(spark, target)
+    events, facts = (stream_table(spark, data_dir, name) for name in ("drift_events", "fact_transactions"))
+    drift_mining.start_drift_mining(events, facts, target, f"{target}/_checkpoint", window).awaitTermination()
+    return drift_mining.read_mined(spark, target, window)
 
 
 def stream_monitor(spark: SparkSession, data_dir: str, target: str | None = None, batch_bytes: int = 64 << 20) -> DataFrame:

@@ -155,6 +155,23 @@ def write_quarantine(files: DataFrame, raw: DataFrame, path: str) -> DataFrame:
     return rejected.sparkSession.read.parquet(path)
 
 
+def source_quality(files: DataFrame, audit: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Files, lines and rejection reasons per source; a file without an audit row failed."""
+    loaded = audit.select("file_id", "total", "valid", "rejected", F.lit(True).alias("_loaded"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "valid", "rejected")]
+    counts = (files.join(loaded, "file_id", "left").groupBy("source")
+              .agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("_loaded").isNull()).alias("failed_files"), *sums))
+    # Counted per file first: a source may have most lines, and the reasons are few.
+    per_file = quarantined.select("file_id", F.explode("reasons").alias("reason")).groupBy("file_id", "reason").agg(F.count(F.lit(1)).alias("n"))
+    reasons = (per_file.join(files, "file_id").groupBy("source", "reason").agg(F.sum("n").alias("n"))
+               .groupBy("source").agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("reason", "n")))).alias("reasons")))
+    share = F.try_divide(F.col("rejected").cast("double"), F.nullif("total", F.lit(0)).cast("double"))
+    none = F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<bigint>"))
+    return (counts.join(reasons, "source", "left")
+            .select("source", "files", "failed_files", "total", "valid", "rejected", share.alias("rejected_share"),
+                    F.coalesce("reasons", none).alias("reasons")))
+
+
 # Expected-result SQL (DuckDB): header verdict and distinct line count per uploaded file.
 CSV_SCAN_SQL = """
 WITH lines AS (
@@ -271,3 +288,19 @@ SELECT file_id, line_no, step, type, amount, isFraud AS label, CAST(NULL AS INTE
        CAST(NULL AS DOUBLE) AS fraud_probability, CAST(NULL AS VARCHAR) AS model_version
 FROM valid_lines
 """
+
+# Expected-result SQL: files, lines and rejection reasons per source.
+SOURCE_QUALITY_SQL = _FILE_SUMMARY_CTE_SQL + """, reasons AS (
+  SELECT source, map_from_entries(list((reason, n))) AS reasons
+  FROM (SELECT f.source, reason, count(*) AS n
+        FROM (SELECT file_id, unnest(reasons) AS reason FROM checked) JOIN upload_files f USING (file_id) GROUP BY ALL)
+  GROUP BY source
+), counts AS (
+  SELECT source, count(*) AS files, count(*) FILTER (WHERE status = 'FAILED') AS failed_files,
+         CAST(coalesce(sum(total) FILTER (WHERE status = 'LOADED'), 0) AS BIGINT) AS total, CAST(sum(valid) AS BIGINT) AS valid,
+         CAST(sum(rejected) AS BIGINT) AS rejected
+  FROM summary GROUP BY source
+)
+SELECT c.*, rejected / nullif(total, 0) AS rejected_share, coalesce(reasons, MAP {}) AS reasons
+FROM counts c LEFT JOIN reasons USING (source)
+"""

@@ -8,8 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import ingest
 from ledgerwatch.plans import ingestion
+from ledgerwatch.sources import uploads
 from ledgerwatch.sources.tables import Warehouse
+from tests.compare import assert_same_rows
 
 
 def _facts(spark, target):
@@ -52,6 +55,33 @@ def test_import_loads_only_new_lines(spark, small_dir):
     assert sum(r.valid - r.already_present for r in report) == kept
 
 
+def test_incremental_import_counts_each_run(spark, medium_dir):
+    target = tempfile.mkdtemp(prefix="incremental-")
+    ids = sorted(r.file_id for r in Warehouse(spark, medium_dir).upload_files().select("file_id").collect())
+    full = ingestion.incremental_import_job(spark, medium_dir, tempfile.mkdtemp(prefix="incremental-full-"))
+    assert_same_rows(full, medium_dir, ingest.FIRST_IMPORT_SQL)
+    full = {r.file_id: r for r in full.collect()}
+    # The same files in two runs, of which the second also meets the signatures that the first has loaded.
+    received = {r.file_id: r.received_at for r in Warehouse(spark, medium_dir).upload_files().collect()}
+    first = sorted(ids, key=lambda i: (received[i], i))[:len(ids) // 2]
+    ingestion.load_uploads(spark, medium_dir, target, only_files=first, only_new=True)
+    second = {r.file_id: r for r in ingestion.incremental_import_job(spark, medium_dir, target).collect()}
+    assert all(second[i].loaded == (0 if i in first else full[i].loaded) for i in ids)
+    facts = ingestion.stored(spark, target, "facts").count()
+    assert facts == sum(r.loaded for r in full.values())
+    third = ingestion.incremental_import_job(spark, medium_dir, target).collect()
+    assert all(r.loaded == 0 and r.already_present == full[r.file_id].already_present + full[r.file_id].loaded for r in third)
+    assert all(r.rejected + r.already_present == r.total for r in third if r.status == "LOADED")
+    assert ingestion.stored(spark, target, "facts").count() == facts
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_source_quality_comes_from_the_store(spark, name):
+    folder, target = os.path.join(os.environ["TEST_DATA_DIR"], name), tempfile.mkdtemp(prefix="sources-")
+    for _ in range(2):
+        assert_same_rows(ingestion.source_quality_report(spark, folder, target), folder, uploads.SOURCE_QUALITY_SQL)
+
+
 def test_file_by_file_equals_bulk(spark, small_dir):
     files = Warehouse(spark, small_dir).upload_files().orderBy("received_at", "file_id").collect()
     one_by_one = tempfile.mkdtemp(prefix="by-file-")

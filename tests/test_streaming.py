@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.sources import uploads
 from ledgerwatch.sources.tables import Warehouse
 from ledgerwatch.streaming import alerts, ingest
+from tests.compare import assert_same_rows
 
 RAW_COLUMNS = ["file_id", "line_no", "step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
                "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud"]
@@ -107,18 +108,26 @@ def test_drift_mining_stream_equals_batch(spark, medium_dir):
     wh = Warehouse(spark, medium_dir)
     facts, events = wh.facts(), wh.drift_events()
     work = tempfile.mkdtemp(prefix="drift-mining-")
-    event_dir, target = os.path.join(work, "events"), os.path.join(work, "out")
-    for part in range(2):
-        events.where(F.col("drift_id") % 2 == part).write.mode("append").parquet(event_dir)
-    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(event_dir)
-    drift_mining.start_drift_mining(stream, facts, target, os.path.join(work, "checkpoint")).awaitTermination()
-    got = sorted(tuple(r) for r in drift_mining.read_mined(spark, target)
-                 .select("drift_id", "status", "rank", "rule_id", "support", "window_complete").collect())
-    batch = drift.drift_triggered_mining(drift.drift_rules(spark, events, facts), events, facts)
-    expected = sorted(tuple(r) for r in batch.select("drift_id", "status", "rank", "rule_id", "support",
-                                                     "window_complete").collect())
-    assert got == expected
+    event_dir, fact_dir, target = (os.path.join(work, n) for n in ("events", "facts", "out"))
+
+    def run():
+        streams = (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(path)
+                   for table, path in ((events, event_dir), (facts, fact_dir)))
+        drift_mining.start_drift_mining(*streams, target, os.path.join(work, "checkpoint")).awaitTermination()
+
+    # Half the detections come before their facts, half after them; the last facts are late ones.
+    parts = F.pmod(F.xxhash64("tx_id"), F.lit(3))
+    events.where("drift_id % 2 = 0").coalesce(1).write.parquet(event_dir)
+    facts.where((parts == 0) & (F.col("step_number") > 300)).coalesce(1).write.parquet(fact_dir)
+    facts.where(parts == 1).coalesce(1).write.mode("append").parquet(fact_dir)
+    run()
+    events.where("drift_id % 2 = 1").coalesce(1).write.mode("append").parquet(event_dir)
+    run()
+    facts.where((parts == 2) | ((parts == 0) & (F.col("step_number") <= 300))).coalesce(1).write.mode("append").parquet(fact_dir)
+    run()
+    assert_same_rows(drift_mining.read_mined(spark, target), medium_dir, drift.TRIGGERED_MINING_SQL)
     assert drift_mining.read_summaries(spark, target).count() == events.count()
+    assert spark.read.parquet(f"{target}/alerts").count() == events.count()
 
 
 def test_monitor_stream_equals_batch(spark, small_dir):
