@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import browse, dashboards, quality, star
+from ledgerwatch.operators import accounts, browse, dashboards, quality, star
 from ledgerwatch.plans.reporting import olap_rollup, star_rows
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources import export
@@ -110,3 +110,9 @@ def export_results(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     export.write_json(result.select(F.lit("olap_rollup").alias("report"), F.struct(*result.columns).alias("row")),
                       f"{out_dir}/rollup_json")
     return back
+
+
+def account_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account has sent and received, with the fraud on either side."""
+    wh = Warehouse(spark, data_dir)
+    return accounts.account_exposure(wh.facts(), wh.accounts())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from ledgerwatch.plans import registry
 from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def mining_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, de-duplicated facts shared by training, clustering and rule mining."""
@@ -241,3 +244,26 @@ def top_rules_run(spark: SparkSession, data_dir: str, runs_dir: str | None = Non
               "rules": [json.loads(r) for r in best.toJSON().collect()]}
     registry.write_run(spark, runs_dir, run_id, "association", report)
     return best
+
+
+def live_model_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model version does on stored transactions, against its saved test rows."""
+    wh = Warehouse(spark, data_dir)
+    return classify.live_model_check(wh.facts(), wh.model_evaluations())
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Train the tree, cluster and mine rules over the current warehouse, then list all saved runs.
+
+    A part that the warehouse has too little data for saves no run; the others still run.
+    """
+    runs_dir = runs_dir or scratch_path(spark, "runs")
+    before = registry.saved_runs(spark, runs_dir)
+    earlier = [] if before is None else [row["run_id"] for row in before.select("run_id").collect()]
+    for job in (train_tree_job, cluster_job, top_rules_run):
+        try:
+            job(spark, data_dir, runs_dir=runs_dir)
+        except ValueError as reason:
+            log.warning("%s saved no run: %s", job.__name__, reason)
+    wh = Warehouse(spark, data_dir)
+    return registry.run_list(spark, runs_dir, earlier, wh.mining_runs(), wh.model_evaluations())

@@ -13,9 +13,10 @@ import json
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.order import ordered
 from ledgerwatch.operators import scoring
 from ledgerwatch.session import path_exists
 
@@ -69,3 +70,31 @@ def active_scorer(spark: SparkSession, runs_dir: str | None):
     if model is None:
         return None
     return lambda lines: scoring.score_lines_with_model(lines, model, version)
+
+
+QUALITY_COUNTS = ("warehouse_rows", "invalid_excluded", "duplicate_signatures_excluded", "unique_rows")
+
+
+def run_list(spark: SparkSession, runs_dir: str, earlier: list[str], other_runs: DataFrame, other_rows: DataFrame) -> DataFrame:
+    """All runs below ``runs_dir`` and ``other_runs``, newest first, with their cleaning counts and number of saved rows.
+
+    Runs below ``runs_dir`` that are not among the ids ``earlier`` are new and lead the list.
+    There is one row per run, so a list of all of them is small.
+    """
+    columns = ["run_id", "kind", "created_at", "report_json"]
+    runs = other_runs.select(*columns).withColumn("is_new", F.lit(False))
+    evidence = other_rows.select("run_id")
+    saved = saved_runs(spark, runs_dir)
+    if saved is not None:
+        runs = runs.unionByName(saved.select(*columns, (~F.col("run_id").isin(earlier)).alias("is_new")))
+        for table in ("model_evaluations", "cluster_assignments"):
+            if path_exists(spark, f"{runs_dir}/{table}"):
+                evidence = evidence.unionByName(spark.read.parquet(f"{runs_dir}/{table}").select("run_id"))
+    order = [F.desc("is_new"), F.desc("created_at"), F.desc("run_id")]
+    counts = [F.get_json_object("report_json", f"$.quality.{name}").try_cast("long").alias(name) for name in QUALITY_COUNTS]
+    rows = evidence.groupBy("run_id").agg(F.count(F.lit(1)).alias("evidence_rows"))
+    return (runs.withColumn("position", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(*order)).cast("int"))
+            .withColumn("newest_of_kind", F.row_number().over(Window.partitionBy("kind").orderBy(*order)) == 1)
+            .join(rows, "run_id", "left")
+            .select("position", "run_id", "kind", "is_new", "newest_of_kind", *counts, F.coalesce("evidence_rows", F.lit(0)).alias("evidence_rows"))
+            .transform(ordered("position")))

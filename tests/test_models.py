@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 
 from ledgerwatch.operators import cluster
 from ledgerwatch.plans import modeling
 from ledgerwatch.session import materialize
+from ledgerwatch.sources.tables import Warehouse
 
 
 def test_split_and_tree_laws(spark, medium_dir):
@@ -143,3 +146,17 @@ def test_exact_median_with_a_hot_value(spark):
     got = {r.g: r.m for r in cluster.exact_median(df, "g", "v", "m").collect()}
     for g in "abc":
         assert got[g] == statistics.median([v for k, v in rows if k == g])
+
+
+def test_refresh_saves_and_lists_runs(spark, medium_dir):
+    runs_dir = tempfile.mkdtemp(prefix="refresh-")
+    wh = Warehouse(spark, medium_dir)
+    stored = {r.run_id: r["count"] for r in wh.model_evaluations().groupBy("run_id").count().collect()}
+    for new in (3, 6):
+        rows = modeling.model_refresh_job(spark, medium_dir, runs_dir).collect()
+        assert [r.position for r in rows] == list(range(1, 9 + new + 1))
+        assert [r.kind for r in rows[:3]] == ["association", "clustering", "classification"]
+        assert all(r.is_new and r.newest_of_kind for r in rows[:3]) and not any(r.is_new or r.newest_of_kind for r in rows[3:])
+        frame = modeling.mining_frame(spark, medium_dir).count()
+        assert rows[1].evidence_rows == rows[1].unique_rows == frame and rows[0].evidence_rows == 0 < rows[2].evidence_rows < frame
+        assert all(r.evidence_rows == stored.get(r.run_id, 0) for r in rows[new:])
