@@ -44,7 +44,7 @@ SHINGLE = 5
 # Least similarity in percent.
 PERCENT = 80
 # Documents looked at to learn which n-grams are common, and how many of them must share one.
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 20_000
 COMMON_ROWS = 4
 BLOCK_BYTES = 32 << 20
 ENTRY = np.dtype([("column", "<u4"), ("size", "<u4"), ("row", "<i8")])
@@ -353,6 +353,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     firsts = sets.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = materialize(sets.drop("node").join(firsts, "doc_id"), "distinct-sets")
+    members = materialize(sets.select("doc_id", "n_shingles", "node"), "set-members")
+    discard(sets)
 
     tried_first = (lists.where("row <> head").where(_sizes_allow("size", "head_size"))
                    .select(F.col("row").alias("a"), F.col("head").alias("b")).distinct())
@@ -379,4 +381,4 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     reached = nodes.join(labels, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = reached.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = reached.join(smallest, "component").select("node", "component_id")
-    return sets.drop("profile", "outline").join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return members.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
