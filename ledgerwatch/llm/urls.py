@@ -76,8 +76,10 @@ def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence:
     """Token combinations of blocked addresses: ``antecedent`` (array), ``confidence``, ``pages`` (blocked ones).
 
     ``labelled`` has ``tokens`` and the boolean ``blocked``.  Single tokens are
-    counted first.  FP-growth then combines only tokens that have enough blocked
-    pages but do not suffice alone, as no other token can be part of a longer rule.
+    counted first, then pairs of tokens that have enough blocked pages but do not suffice
+    alone.  FP-growth combines only pairs that do not suffice either, as no other pair can
+    be part of a longer rule; so tokens that many blocked pages share are not combined in
+    every way.
     """
     numbered = labelled.withColumn("page", F.monotonically_increasing_id())
     postings = numbered.select("page", "blocked", F.explode("tokens").alias("token"))
@@ -86,16 +88,24 @@ def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence:
     single = use.where(F.col("confidence") >= min_confidence).select(F.array("token").alias("antecedent"), "confidence", "pages")
     unsure = use.where(F.col("confidence") < min_confidence).select("token")
     items = F.collect_list("token")
-    baskets = materialize(postings.join(unsure, "token").groupBy("page", "blocked").agg(items.alias("items")).select(
-        F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items")), "url-baskets")
-    n_baskets = baskets.count()
+    baskets = materialize(postings.join(unsure, "token").groupBy("page", "blocked").agg(items.alias("items")), "url-baskets")
+    pairs = F.flatten(F.transform("items", lambda x: F.transform(F.filter("items", lambda y: y > x), lambda y: F.array(x, y))))
+    paired = baskets.select("page", "blocked", F.explode(pairs).alias("antecedent"))
+    pair_use = paired.groupBy("antecedent").agg(F.count_if("blocked").alias("pages"), F.count(F.lit(1)).alias("_all"))
+    pair_use = materialize(pair_use.where(F.col("pages") >= min_pages).withColumn("confidence", F.col("pages") / F.col("_all")), "url-pairs")
+    short = single.unionByName(pair_use.where(F.col("confidence") >= min_confidence).select("antecedent", "confidence", "pages"))
+
+    open_pairs = pair_use.where(F.col("confidence") < min_confidence).select("antecedent")
+    left = paired.join(open_pairs, "antecedent").groupBy("page", "blocked").agg(F.array_distinct(F.flatten(F.collect_list("antecedent"))).alias("items"))
+    left = materialize(left.select(F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items")), "url-baskets")
+    n_baskets = left.count()
     if not n_baskets:
-        return single
+        return short
     # Half a page less, so that rounding the product up gives min_pages again.
     growth = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / n_baskets, minConfidence=min_confidence)
-    found = growth.fit(baskets).associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED)))
-    rules = materialize(found.select(F.array_sort("antecedent").alias("antecedent"), "confidence",
-                                     F.round(F.col("support") * n_baskets).cast("long").alias("pages")), "url-rules")
+    found = growth.fit(left).associationRules.where((F.col("consequent") == F.array(F.lit(BLOCKED))) & (F.size("antecedent") > 2))
+    long = found.select(F.array_sort("antecedent").alias("antecedent"), "confidence", F.round(F.col("support") * n_baskets).cast("long").alias("pages"))
+    rules = materialize(short.where(F.size("antecedent") > 1).unionByName(long), "url-rules")
     shorter = rules.select(F.col("antecedent").alias("part"), F.col("antecedent")[0].alias("token"))
     is_part = (F.size("part") < F.size("antecedent")) & (F.size(F.array_except("part", "antecedent")) == 0)
     covered = rules.select("antecedent", F.explode("antecedent").alias("token")).join(shorter, "token").where(is_part)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -78,3 +80,27 @@ def test_language_from_text_and_markup(spark):
     got = {r.page_id: r for r in language.identify(pages, docs).collect()}
     assert all(got[i].lang == ("de" if i % 2 else "en") for i in range(40)) and got[40].lang == "de"
     assert len(got) == 42 and all(0 < r.probability <= 1 for r in got.values())
+
+
+def test_mined_rules_are_the_shortest_ones(spark):
+    # Made-up addresses as tokens: blocked pages share words of which none suffices alone.
+    rng = random.Random(5)
+    pages = [{f"t{k}" for k in range(7) if rng.random() < 0.5} for _ in range(160)]
+    rows = [(sorted(p), {"t0", "t1"} <= p or {"t2", "t3", "t4"} <= p or rng.random() < 0.1) for p in pages]
+    least, share = 5, 0.8
+    expected = set()
+    for size in range(1, 8):
+        for combination in combinations([f"t{k}" for k in range(7)], size):
+            hits = [blocked for tokens, blocked in rows if set(combination) <= set(tokens)]
+            covered = any(set(rule) < set(combination) for rule in expected)
+            if sum(hits) >= least and sum(hits) >= share * len(hits) and not covered:
+                expected.add(combination)
+    mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean"), least, share)
+    assert {len(rule) for rule in expected} >= {2, 3} and {tuple(r.antecedent) for r in mined.collect()} == expected
+
+
+def test_many_shared_words_are_not_combined_in_every_way(spark):
+    words = [f"w{k:02}" for k in range(20)]
+    rows = [(words, True)] * 5 + [([w, f"other{w}"], False) for w in words for _ in range(2)]
+    mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean")).collect()
+    assert len(mined) == 190 and all(len(r.antecedent) == 2 for r in mined)
