@@ -16,8 +16,8 @@ random numbers are hashes of document ids and levels: reruns agree, also after
 an executor is lost.
 
 Empty and null texts have size 0 and are taken as they are, with no words.
-Null sources are one source, the last in order.  Ids should be unique: repeated
-rows are mixed one by one.  An empty table gives an empty mix.
+Null sources are one source, the last in order.  Rows of a source that share an id
+are one document: they are taken equally often.  An empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -133,7 +133,8 @@ def mix(sizes: DataFrame, targets: DataFrame, group_rows: int = GROUP_ROWS) -> D
     wanted = materialize(wanted.withColumn("whole", whole).withColumn("chance", F.greatest(F.col("wanted") - whole, F.lit(0.0))),
                          "mix-wanted")
     is_open = (F.col("chance") > 1e-9) & (F.col("size") > 0)
-    rows = wanted.where(is_open).select("source", "doc_id", "size", "chance", "source_rows")
+    rows = wanted.where(is_open).groupBy("source", "doc_id").agg(
+        F.sum("size").alias("size"), F.max("chance").alias("chance"), F.max("source_rows").alias("source_rows"))
     most = targets.agg(F.max("source_rows")).first()[0] or 1
     levels = max(1, math.ceil(math.log(max(most, 2), group_rows)))
     settled = []
@@ -151,8 +152,9 @@ def mix(sizes: DataFrame, targets: DataFrame, group_rows: int = GROUP_ROWS) -> D
     extra = settled[0]
     for more in settled[1:]:
         extra = extra.unionByName(more)
-    extra = extra.select("doc_id", F.col("chance").cast("long").alias("extra"))
-    return wanted.join(extra, "doc_id", "left").select(
+    extra = extra.select(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), F.col("chance").cast("long").alias("extra"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return wanted.join(extra, same, "left").select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long").alias("copies"))
 

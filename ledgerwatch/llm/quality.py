@@ -1,18 +1,22 @@
 """Quality rules: fixed floor rules, then thresholds that adapt to each language and source.
 
-``text_measures`` reads every text once.  ``adaptive_limits`` builds a quantile
-sketch of each measured ratio per language and source; sketches merge, so
-Spark combines partial ones before the shuffle and a source that holds most of
-the rows costs no more than others.  ``judge`` joins the limits back and keeps
-the documents inside them.
+``text_measures`` reads every text once.  ``adaptive_limits`` sketches each measured
+ratio per language and source by the number of rows in every range of values.  The
+ranges grow by 1%, so a sketch is small, and sketches merge by adding their numbers:
+Spark combines partial ones before the shuffle, a source that holds most of the rows
+costs no more than others, and reruns give the same limits.  ``judge`` joins the
+limits back and keeps the documents inside them.
 
 A ratio is judged against its own group.  The limit is the upper quartile plus
 ``spread`` times the distance between the quartiles, plus room for the group's
 tail: ``spread`` times the distance from the upper quartile to the 99th
 percentile.  Poor documents can make up that tail, so the room has an upper bound;
 a quarter of the bound is granted always, because in many groups most values are
-equal.  The quantiles of a group with fewer than ``min_rows`` rows are those of its
-language, or else of all rows.  Tables with fewer rows get fixed limits.
+equal.
+
+A few rows say little about their group.  So every limit is averaged with the mean
+limit of the language, which counts like ``prior_rows`` further rows, and that one
+in the same way with the mean limit of all groups.
 
 Null and empty texts have no words and fail.  A null language or source is a
 group of its own.  Repeated rows are judged one by one.
@@ -20,12 +24,14 @@ group of its own.  Repeated rows are judged one by one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerwatch.llm.words import (BLOCK_BYTES, SPACE, TextBlock, find_words, mix, row_of, span_hashes, text_blocks,
                                    window_hashes)
@@ -37,14 +43,13 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# Ratios with an upper limit, and that limit in tables too small to learn it from.
-FIXED_LIMITS = {"symbols_per_word": 0.1, "dup_lines_per_word": 0.02, "repeat_share": 0.2, "upper_share": 0.3,
-                "stutter_share": 0.1, "chars_per_word": 8.0}
-# The most room that a group's tail can add to its limit.
+# Ratios with an upper limit, and the most room that a group's tail can add to it.
 TAIL_ROOM = {"symbols_per_word": 0.1, "dup_lines_per_word": 0.02, "repeat_share": 0.2, "upper_share": 0.1,
              "stutter_share": 0.1, "chars_per_word": 1.0}
 SPREAD = 3.0
-MIN_ROWS = 200
+PRIOR_ROWS = 20
+# A range of the sketches ends this much above its start.
+RANGE_GROWTH = 1.01
 
 
 def _count(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -118,8 +123,7 @@ def text_measures(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = (
                 arrays = [pa.array(np.concatenate([b[m] for b in blocks]).astype(np.int64)) for m in MEASURES]
                 yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), *arrays], [*keep, *MEASURES])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1])
-    return chosen.mapInArrow(measured, f"{kept}, " + ", ".join(f"{m} bigint" for m in MEASURES))
+    return chosen.mapInArrow(measured, StructType([*chosen.schema.fields[:-1], *(StructField(m, LongType()) for m in MEASURES)]))
 
 
 def base_failed() -> Column:
@@ -135,26 +139,42 @@ def ratios() -> dict[str, Column]:
             "chars_per_word": F.col("word_chars") / words}
 
 
-def adaptive_limits(measures: DataFrame, spread: float = SPREAD, min_rows: int = MIN_ROWS) -> DataFrame:
-    """One row per language and source with ``limit_<ratio>``, from merged quantile sketches."""
-    values = measures.where(~base_failed()).select("lang", "source", *(c.alias(r) for r, c in ratios().items()))
-    sketches = values.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("_rows"), *(F.kll_sketch_agg_double(r).alias(r) for r in FIXED_LIMITS))
-    by_lang = sketches.groupBy("lang").agg(F.sum("_rows").alias("_lang_rows"),
-                                           *(F.kll_merge_agg_double(r).alias(f"_lang_{r}") for r in FIXED_LIMITS))
-    overall = sketches.agg(F.sum("_rows").alias("_all_rows"), *(F.kll_merge_agg_double(r).alias(f"_all_{r}") for r in FIXED_LIMITS))
-    joined = (sketches.join(by_lang.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
-              .crossJoin(F.broadcast(overall)))
-
-    def limit(ratio: str) -> Column:
-        sketch = (F.when(F.col("_rows") >= min_rows, F.col(ratio))
-                  .when(F.col("_lang_rows") >= min_rows, F.col(f"_lang_{ratio}")).otherwise(F.col(f"_all_{ratio}")))
-        low, high, tail = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75, 0.99))
-        most = TAIL_ROOM[ratio]
-        room = F.least(F.greatest(spread * (tail - high), F.lit(most / 4)), F.lit(most))
-        return F.when(F.col("_all_rows") >= min_rows, high + spread * (high - low) + room).otherwise(F.lit(FIXED_LIMITS[ratio]))
-
-    return joined.select("lang", "source", *(limit(r).alias(f"limit_{r}") for r in FIXED_LIMITS))
+def value_counts(measures: DataFrame) -> DataFrame:
+    """The sketches: ``rows`` per ``lang``, ``source``, ``ratio`` and ``value``, the end of a range of values."""
+    listed = F.explode(F.array(*(F.struct(F.lit(name).alias("ratio"), ratio.alias("exact")) for name, ratio in ratios().items())))
+    step = F.when(F.col("item.exact") > 0, F.ceil(F.log(F.col("item.exact")) / math.log(RANGE_GROWTH))).cast("int")
+    counts = (measures.where(~base_failed()).select("lang", "source", listed.alias("item"))
+              .groupBy("lang", "source", "item.ratio", step.alias("step")).agg(F.count(F.lit(1)).alias("rows")))
+    return counts.select("lang", "source", "ratio", "rows", F.coalesce(F.pow(F.lit(RANGE_GROWTH), "step"), F.lit(0.0)).alias("value"))
+
+
+def adaptive_limits(measures: DataFrame, spread: float = SPREAD, prior_rows: int = PRIOR_ROWS) -> DataFrame:
+    """One row per language and source with ``limit_<ratio>``."""
+    group = Window.partitionBy("lang", "source", "ratio")
+    upto = F.sum("rows").over(group.orderBy("value"))
+    ranked = value_counts(measures).withColumns({"upto": upto, "total": F.sum("rows").over(group)})
+    low, high, tail = (F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("value"))) for share in (0.25, 0.75, 0.99))
+    quantiles = ranked.groupBy("lang", "source", "ratio").agg(
+        F.max("total").alias("total"), low.alias("low"), high.alias("high"), tail.alias("tail"))
+    most = F.element_at(F.create_map(*(F.lit(x) for item in TAIL_ROOM.items() for x in item)), F.col("ratio"))
+    room = F.least(F.greatest(spread * (F.col("tail") - F.col("high")), most / 4), most)
+    # Decimal sums do not depend on the order of their rows.
+    own = (F.col("high") + spread * (F.col("high") - F.col("low")) + room).cast("decimal(18,6)")
+    limits = materialize(quantiles.select("lang", "source", "ratio", "total", own.alias("own")), "group-limits")
+
+    mean = (F.sum(F.col("own") * F.col("total")).cast("double") / F.sum("total")).alias("mean")
+    by_lang = limits.groupBy(F.col("lang").alias("_lang"), F.col("ratio").alias("_ratio")).agg(mean, F.sum("total").alias("lang_total"))
+    overall = limits.groupBy(F.col("ratio").alias("_all_ratio")).agg(mean.alias("all_mean"))
+
+    def averaged(value: str, rows: str, prior: Column) -> Column:
+        return (F.col(value) * F.col(rows) + prior * prior_rows) / (F.col(rows) + prior_rows)
+
+    # One row per ratio, and one per ratio and language.
+    joined = (limits.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("ratio") == F.col("_ratio")))
+              .join(F.broadcast(overall), F.col("ratio") == F.col("_all_ratio")))
+    smooth = averaged("own", "total", averaged("mean", "lang_total", F.col("all_mean")))
+    return joined.groupBy("lang", "source").agg(
+        *(F.max(F.when(F.col("ratio") == name, F.round(smooth, 6))).alias(f"limit_{name}") for name in TAIL_ROOM))
 
 
 def judge(measures: DataFrame, limits: DataFrame) -> DataFrame:

@@ -340,6 +340,13 @@ def crossing_pairs(mixed: DataFrame, nodes: DataFrame) -> DataFrame:
             .select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with any one of the rows that share an id; only such rows move."""
+    repeated = materialize(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id"), "repeated-ids")
+    chosen = materialize(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "repeated-documents")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable over links, of every document."""
     spark = docs.sparkSession

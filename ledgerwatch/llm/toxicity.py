@@ -27,6 +27,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerwatch.llm.words import LOWER_CODES, NOT_LETTERS, TextBlock, find_words, mix, row_of, span_hashes, text_blocks
 from ledgerwatch.session import ship_package
@@ -186,8 +187,7 @@ def score(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_i
                 np.add.at(scores, block.first + (keys >> FEATURE_BITS), weight)
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.array(1 / (1 + np.exp(-scores)))], [*keep, "score"])
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1])
-    return chosen.mapInArrow(scored, f"{kept}, score double")
+    return chosen.mapInArrow(scored, StructType([*chosen.schema.fields[:-1], StructField("score", DoubleType())]))
 
 
 def held_out() -> Column:

@@ -104,3 +104,10 @@ def test_many_shared_words_are_not_combined_in_every_way(spark):
     rows = [(words, True)] * 5 + [([w, f"other{w}"], False) for w in words for _ in range(2)]
     mined = urls.mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean")).collect()
     assert len(mined) == 190 and all(len(r.antecedent) == 2 for r in mined)
+
+
+def test_rows_with_one_id_are_mixed_as_one_document(spark):
+    rows = [(1, "a", "one two three"), (1, "a", "four"), (1, "b", "five six"), (None, "b", "seven"), *((i, "a", "w " * 9) for i in range(2, 40))]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted((r.doc_id or 0, r.source, r.size) for r in mixed) == sorted((i or 0, s, len(t.split())) for i, s, t in rows)
+    assert len({r.copies for r in mixed if (r.doc_id, r.source) == (1, "a")}) == 1

@@ -183,3 +183,11 @@ def test_large_group_of_edited_copies_matches_all_pairs(spark):
                 smallest[high] = low
     got = {r.doc_id: r.component_id for r in similar.similar_documents(spark.createDataFrame(rows_of(texts), SCHEMA)).collect()}
     assert got == {i: find(i) for i in range(len(texts))}
+
+
+def test_quality_limits_are_the_same_on_every_run(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join("".join(rng.choices("abc#", k=rng.randrange(1, 9))) for _ in range(30)), f"l{i % 3}", f"s{i % 5}") for i in range(400)]
+    measures = quality.text_measures(spark.createDataFrame(rows, SCHEMA))
+    first, again = (sorted(quality.adaptive_limits(m).collect()) for m in (measures, measures.repartition(7)))
+    assert first == again and len(first) == 15
