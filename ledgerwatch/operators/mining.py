@@ -8,7 +8,7 @@ collapse; distinct rows that share a ``tx_id`` stay.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numbers import is_finite
@@ -33,6 +33,12 @@ def _clean_condition() -> Column:
             & (F.col("amount") >= 0) & (F.col("step_number") >= 1))
 
 
+def _by_signature(spark: SparkSession, facts: DataFrame) -> GroupedData:
+    clean = typed_facts(spark, facts).where(_clean_condition())
+    return clean.groupBy(F.col("step_number").alias("step"), "type", "amount", "orig_balance_delta",
+                         "dest_balance_delta", F.col("is_fraud_actual").alias("label"))
+
+
 def mining_frame(spark: SparkSession, facts: DataFrame) -> DataFrame:
     """One row per transaction signature of the clean, typed facts.
 
@@ -40,11 +46,17 @@ def mining_frame(spark: SparkSession, facts: DataFrame) -> DataFrame:
     rule; the aggregate is partial per task, so even a signature stored a
     million times moves one row per task.
     """
-    clean = typed_facts(spark, facts).where(_clean_condition())
-    return (clean.groupBy(F.col("step_number").alias("step"), "type", "amount", "orig_balance_delta",
-                          "dest_balance_delta", F.col("is_fraud_actual").alias("label"))
-            .agg(F.min("tx_id").alias("tx_id"))
-            .select(*MINING_COLUMNS))
+    return _by_signature(spark, facts).agg(F.min("tx_id").alias("tx_id")).select(*MINING_COLUMNS)
+
+
+def predicted_frame(spark: SparkSession, facts: DataFrame) -> DataFrame:
+    """The mining frame with ``stored_prediction``, what the kept fact row says.
+
+    Where rows with the same signature and ``tx_id`` disagree, the largest value counts.
+    """
+    kept = F.max(F.struct((-F.col("tx_id")).alias("place"), "is_fraud_pred")).alias("kept")
+    return _by_signature(spark, facts).agg(F.min("tx_id").alias("tx_id"), kept).select(
+        *MINING_COLUMNS, F.col("kept.is_fraud_pred").alias("stored_prediction"))
 
 
 def mining_quality(spark: SparkSession, facts: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.order import ordered
-from ledgerwatch.operators import classify, cluster, mining, rules
+from ledgerwatch.operators import calibration, classify, cluster, mining, rules
 from ledgerwatch.plans import registry
-from ledgerwatch.session import materialize, scratch_path
+from ledgerwatch.session import materialize, scratch_path, ship_package
 from ledgerwatch.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,9 +45,10 @@ def chronological_split(spark: SparkSession, data_dir: str, test_fraction: float
     return classify.chronological_split(mining_frame(spark, data_dir), test_fraction)
 
 
-def _fit(spark: SparkSession, data_dir: str, settings: classify.TreeSettings):
+def _fit(spark: SparkSession, data_dir: str, settings: classify.TreeSettings, frame: DataFrame | None = None):
     settings.check()
-    tagged = classify.tag_sides(classify.labelled_rows(mining_frame(spark, data_dir)), settings.test_fraction)
+    frame = mining_frame(spark, data_dir) if frame is None else frame
+    tagged = classify.tag_sides(classify.labelled_rows(frame), settings.test_fraction)
     tagged = tagged.transform(materialize)
     classify.check_split(tagged)
     model = classify.fit_tree(tagged.where(F.col("side") == "train"), settings)
@@ -116,6 +117,42 @@ def train_tree_job(spark: SparkSession, data_dir: str, depth: int = 4, min_leaf:
     return report
 
 
+def guarded_retrain_job(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Train a candidate and activate it only if it beats the stored predictions on the same later transactions.
+
+    The candidate, its test rows and the decision are saved in any case.  Only a run of the kind
+    ``classification`` is ever active, so a rejected candidate is saved as ``rejected classification``
+    and the active model and its rolling metrics stay.
+    """
+    settings = classify.TreeSettings()
+    runs_dir = runs_dir or scratch_path(spark, "runs")
+    tagged, model = _fit(spark, data_dir, settings, mining.predicted_frame(spark, Warehouse(spark, data_dir).facts()))
+    scored = classify.score_with(model, tagged.where(F.col("side") == "test")).transform(materialize)
+    decision = classify.compare_predictions(scored).transform(materialize)
+    result = decision.first().asDict()
+    run_id = f"cart-{uuid.uuid4().hex[:10]}"
+    report = {"run_id": run_id, "algorithm": "CART decision tree", "settings": settings.__dict__,
+              "split": {"cutoff_step": result["cutoff_step"]}, "quality": cleaning_counts(spark, data_dir), "decision": result}
+    evaluations = scored.select("tx_id", F.col("label").alias("actual"), "predicted", "score")
+    kind = "classification" if result["approved"] else "rejected classification"
+    registry.write_run(spark, runs_dir, run_id, kind, report | {"kind": kind}, evaluations, "model_evaluations", model)
+    return decision
+
+
+def score_calibration_job(spark: SparkSession, data_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Fraud rates behind each saved model's scores, and the frauds to expect among its pending transactions.
+
+    The curves are saved below ``runs_dir``, for ``calibration.calibrated`` to rate later scores with.
+    """
+    runs_dir = runs_dir or scratch_path(spark, "runs")
+    wh = Warehouse(spark, data_dir)
+    ship_package(spark)
+    scores = calibration.score_counts(wh.model_evaluations()).transform(materialize)
+    path = f"{runs_dir}/calibrations/{uuid.uuid4().hex}"
+    calibration.fit_curves(scores).write.parquet(path)
+    return calibration.expected_frauds(scores, spark.read.parquet(path), wh.facts())
+
+
 def restore_or_train(spark: SparkSession, data_dir: str, runs_dir: str, **settings):
     """The newest saved model when its version matches the newest run; otherwise train and save a new run."""
     model, version = registry.active_model(spark, runs_dir)
