@@ -10,6 +10,8 @@ runs in one task.  These helpers keep every window bounded:
   copies the last ``halo`` rows of each block into the next one, so a frame of
   ``rowsBetween(-halo, 0)`` evaluated per block equals the frame over the
   whole sequence.  Callers keep only rows whose home block is the block.
+* ``with_ranges`` cuts the rows of each group into ranges of a value that hold
+  about as many rows each, so that running sums need a window per range only.
 """
 
 from __future__ import annotations
@@ -46,6 +48,13 @@ def dense_ordinals(df: DataFrame, order: Sequence, buckets: Sequence[Column], by
             .drop("_offset", *bucket_names))
 
 
+def with_ranges(df: DataFrame, by: str, value: str, name: str, ranges: int = 64) -> DataFrame:
+    """Add ``name``, the number of the range of ``value`` within its ``by`` group, from 0; NULL is in the lowest one."""
+    cuts = df.groupBy(F.col(by).alias("_by")).agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)]).alias("_cuts"))
+    part = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut < F.col(value))))
+    return df.join(cuts, F.col(by).eqNullSafe(F.col("_by"))).select(*df.columns, part.alias(name))
+
+
 def with_halo_blocks(df: DataFrame, ordinal: str, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Tag rows with ``_home`` and ``_block``; rows near a block end appear twice."""
     if halo >= block_rows:

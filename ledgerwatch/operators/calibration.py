@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numbers import is_finite
+from ledgerwatch.functions.sequence import with_ranges
 
 # Ranges of scores that are pooled on their own, per model.
 SCORE_RANGES = 64
@@ -40,12 +41,9 @@ def score_counts(evaluations: DataFrame) -> DataFrame:
 
 def fit_curves(scores: DataFrame, ranges: int = SCORE_RANGES) -> DataFrame:
     """One row per model with ``curve``, its pools in order: ``low`` and ``high`` score and the fraud ``rate``."""
-    cuts = scores.groupBy(F.col("run_id").alias("_run")).agg(
-        F.percentile_approx("score", [i / ranges for i in range(1, ranges)]).alias("cuts"))
-    part = F.size(F.filter("cuts", lambda cut: cut < F.col("score")))
-    pools = scores.join(cuts, F.col("run_id") == F.col("_run")).select(
+    pools = with_ranges(scores, "run_id", "score", "part", ranges).select(
         "run_id", F.col("score").alias("low"), F.col("score").alias("high"), F.col("test_rows").alias("rows"),
-        F.col("test_frauds").alias("frauds"), part.alias("part"))
+        F.col("test_frauds").alias("frauds"), "part")
     for keys in (["run_id", "part"], ["run_id"]):
         pools = pools.groupBy(*keys).applyInPandas(
             lambda key, rows: pool_falling_rates(rows).assign(part=key[1] if len(key) > 1 else 0), f"{POOL_SCHEMA}, part int")
