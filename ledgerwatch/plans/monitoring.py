@@ -111,19 +111,20 @@ def drift_monitor(spark: SparkSession, data_dir: str, target: str | None = None,
     appended below ``target``.
     """
     wh = Warehouse(spark, data_dir)
-    facts = wh.facts()
-    seq = monitoring.version_sequence(facts)
-    detections = adwin.detect_changes(monitoring.error_stream(facts), block_rows=block_rows).transform(materialize)
-    rates = monitoring.error_rates(seq).select("model_version", "ordinal", "error_rate_before", "error_rate_after")
-    metrics = monitoring.rolling_metrics(facts).select("model_version", "ordinal", "accuracy", "f1")
-    records = (detections.join(rates, ["model_version", "ordinal"], "left")
-               .select(F.col("step_number").alias("detected_at_step"), "error_rate_before", "error_rate_after",
-                       "model_version", F.lit(False).alias("is_injected"), "tx_id"))
+    place = ["model_version", "ordinal"]
+    seq = (monitoring.version_sequence(wh.facts())
+           .select(*place, "tx_id", "step_number", "is_fraud_actual", "is_fraud_pred").transform(materialize))
+    detections = adwin.detect_changes(monitoring.prediction_errors(seq), block_rows=block_rows).transform(materialize)
+    # Rates and metrics exist for every fact; only the few of detections go on to the joins.
+    rates = monitoring.error_rates(seq).join(detections.select(*place), place, "left_semi")
+    metrics = monitoring.sequence_metrics(seq).join(detections.select(*place), place, "left_semi")
+    found = (detections.join(rates.select(*place, "error_rate_before", "error_rate_after"), place, "left")
+             .join(metrics.select(*place, "accuracy", "f1"), place, "left").transform(materialize))
+    records = (found.select(F.col("step_number").alias("detected_at_step"), "error_rate_before", "error_rate_after",
+                            "model_version", F.lit(False).alias("is_injected"), "tx_id"))
     target = target or scratch_path(spark, "drift_log")
     _append_detections(spark, records, wh.drift_events(), target, ["tx_id"])
-    return (detections.join(rates, ["model_version", "ordinal"], "left")
-            .join(metrics, ["model_version", "ordinal"], "left")
-            .select("model_version", "ordinal", "tx_id", F.col("step_number").alias("detected_at_step"),
-                    "estimate", "width", "error_rate_before", "error_rate_after",
-                    F.round("accuracy", 4).alias("accuracy"), F.round("f1", 4).alias("f1"))
+    return (found.select("model_version", "ordinal", "tx_id", F.col("step_number").alias("detected_at_step"),
+                         "estimate", "width", "error_rate_before", "error_rate_after",
+                         F.round("accuracy", 4).alias("accuracy"), F.round("f1", 4).alias("f1"))
             .transform(ordered("model_version", "ordinal")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions import time as tm
 from ledgerwatch.functions.bins import amount_bin, balance_direction, time_bin
 from ledgerwatch.functions.numbers import parse_number
+from ledgerwatch.functions.order import ordered
 
 BOUNDARY_STEPS = [1, 6, 7, 22, 23, 24, 25, 120, 121, 144, 145, 168, 169, 720, 721, 744]
 
@@ -58,3 +59,9 @@ def test_number_with_line_break_is_not_a_number(spark):
     from ledgerwatch.functions.numbers import parse_number
     rows = spark.createDataFrame([("5",), ("5\n",), ("0\r",), ("-1.5e2",)], "text string")
     assert [r[0] for r in rows.select(parse_number(rows["text"])).collect()] == [5.0, None, None, -150.0]
+
+
+def test_ordering_leaves_earlier_steps_their_tasks(spark):
+    rows = spark.range(0, 8, 1, 4).withColumn("task", F.spark_partition_id()).transform(ordered(F.desc("id"))).collect()
+    assert [row.id for row in rows] == list(range(7, -1, -1))
+    assert len({row.task for row in rows}) == 4
