@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.order import ordered
 from ledgerwatch.operators.star import enrich_transactions, type_name_of
+from ledgerwatch.session import materialize
 
 RECENT_LIMIT_RANGE = (1, 100)
 FEED_TX_PAGE = 200
@@ -22,13 +23,15 @@ def recent_transactions(spark: SparkSession, facts: DataFrame, accounts: DataFra
                         flagged_only: bool = False) -> DataFrame:
     """The newest facts (optionally only flagged ones) with readable names.
 
-    The top-k runs on the facts first, so the account joins touch only
-    ``limit`` rows.
+    The top-k runs on the facts first and is written down, so that the joins
+    meet only its few rows and the accounts that these name.
     """
     limit = max(RECENT_LIMIT_RANGE[0], min(RECENT_LIMIT_RANGE[1], int(limit)))
     rows = facts.where(F.col("is_fraud_pred") == 1) if flagged_only else facts
-    newest = rows.orderBy(F.desc("tx_id")).limit(limit)
-    return (enrich_transactions(spark, newest, accounts)
+    newest = rows.orderBy(F.desc("tx_id")).limit(limit).transform(materialize)
+    keys = newest.select(F.explode(F.array("orig_acc_key", "dest_acc_key")).alias("acc_key"))
+    named = accounts.join(F.broadcast(keys), "acc_key", "left_semi")
+    return (enrich_transactions(spark, newest, named)
             .drop("ingested_at").transform(ordered(F.desc("tx_id"))))
 
 

@@ -38,6 +38,12 @@ def test_recent_clamps_and_filters_before_limit(spark):
     assert unknown.type == "TRANSFER"
 
 
+def test_recent_rows_join_only_the_accounts_they_name(spark):
+    facts, accounts, _ = _frames(spark)
+    plan = browse.recent_transactions(spark, facts, accounts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2 and plan.count("Join LeftSemi") == 2
+
+
 def test_search_ignores_case_and_keeps_spaces(spark):
     facts, _, _ = _frames(spark)
     assert {r.tx_id for r in browse.search_transactions(facts, "CASH OUT").collect()} == {1, 2, 3, 5}
