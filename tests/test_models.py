@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import cluster
 from ledgerwatch.plans import modeling
@@ -160,3 +162,23 @@ def test_refresh_saves_and_lists_runs(spark, medium_dir):
         frame = modeling.mining_frame(spark, medium_dir).count()
         assert rows[1].evidence_rows == rows[1].unique_rows == frame and rows[0].evidence_rows == 0 < rows[2].evidence_rows < frame
         assert all(r.evidence_rows == stored.get(r.run_id, 0) for r in rows[new:])
+
+
+def test_kmeans_rests_where_plain_iterations_over_all_rows_do(spark):
+    # One cloud without gaps, so that many rows change their centre on the way.
+    rows = np.random.default_rng(5).normal(size=(4000, cluster.DIMENSIONS))
+    vectors = spark.createDataFrame(pd.DataFrame(rows, columns=[f"x{i}" for i in range(cluster.DIMENSIONS)])).persist()
+    fits = [rows[:3], rows[10:14]]
+    cluster.ship_package(spark)
+    for (cost, centres), start in zip(cluster.settle(vectors, list(fits)), fits):
+        for _ in range(2000):
+            start, rests = cluster.moved(start, cluster.cluster_sums(rows, start))
+            if rests:
+                break
+        assert np.allclose(centres, start, atol=1e-4)
+        assert np.isclose(cost, cluster.squared_distances(rows, start).min(axis=0).sum(), rtol=1e-6)
+
+
+def test_starting_cells_keep_crowded_vectors_apart(spark):
+    near = F.array(*[F.col("id") * 1e-8 + i for i in range(cluster.DIMENSIONS)])
+    assert len(cluster.starting_cells(spark.range(20_000).select(near.alias("scaled")))) >= 50
