@@ -141,7 +141,12 @@ def stored_signatures(mining_rows: DataFrame) -> DataFrame:
                                             F.col("dest_balance_delta"), F.col("label")))
 
 
-def import_marks(lines: DataFrame, stored: DataFrame) -> DataFrame:
+def import_marks(lines: DataFrame, mining_rows: DataFrame) -> DataFrame:
+    """Per valid line: ``keep`` when its signature is neither in the mining frame nor in an earlier line."""
+    return signature_marks(lines, stored_signatures(mining_rows))
+
+
+def signature_marks(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Per valid line: ``keep`` when its signature is neither ``stored`` nor in an earlier line.
 
     The earliest line of each signature comes from an aggregate (partial per

@@ -84,8 +84,7 @@ def what_if_shift(spark: SparkSession, data_dir: str, from_step: int = 350) -> D
 def idempotent_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid line: keep only when its signature is new to the warehouse and to earlier lines."""
     wh = Warehouse(spark, data_dir)
-    known = ingest.stored_signatures(mining.mining_frame(spark, wh.facts()))
-    return ingest.import_marks(materialized_lines(spark, data_dir), known)
+    return ingest.import_marks(materialized_lines(spark, data_dir), mining.mining_frame(spark, wh.facts()))
 
 
 def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +240,7 @@ def load_uploads(spark: SparkSession, data_dir: str, target: str, scorer=None, p
     present = None
     if only_new:
         known = indexed_signatures(spark, target, wh.facts(), lines)
-        marks = ingest.import_marks(lines, known).transform(materialize)
+        marks = ingest.signature_marks(lines, known).transform(materialize)
         lines = lines.join(marks.where("keep"), ["file_id", "line_no"], "left_semi").transform(materialize)
         write_signatures(ingest.line_signatures(lines).select(*ingest.SIGNATURE), f"{target}/signatures/batch_id={batch_id}")
         present = ingest.already_present(marks)
