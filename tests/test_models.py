@@ -179,6 +179,16 @@ def test_kmeans_rests_where_plain_iterations_over_all_rows_do(spark):
         assert np.isclose(cost, cluster.squared_distances(rows, start).min(axis=0).sum(), rtol=1e-6)
 
 
+def test_kmeans_starts_share_their_scans(spark, small_dir):
+    spark.sparkContext.setJobGroup("elbow", "elbow curve")
+    try:
+        curve = modeling.elbow_curve(spark, small_dir).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [row.k for row in curve] == [2, 3, 4, 5, 6]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("elbow")) < 150
+
+
 def test_starting_cells_keep_crowded_vectors_apart(spark):
     near = F.array(*[F.col("id") * 1e-8 + i for i in range(cluster.DIMENSIONS)])
     assert len(cluster.starting_cells(spark.range(20_000).select(near.alias("scaled")))) >= 50
