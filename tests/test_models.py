@@ -192,3 +192,8 @@ def test_kmeans_starts_share_their_scans(spark, small_dir):
 def test_starting_cells_keep_crowded_vectors_apart(spark):
     near = F.array(*[F.col("id") * 1e-8 + i for i in range(cluster.DIMENSIONS)])
     assert len(cluster.starting_cells(spark.range(20_000).select(near.alias("scaled")))) >= 50
+
+
+def test_cleaning_counts_take_a_frame_at_hand(spark, small_dir):
+    frame = modeling.mining_frame(spark, small_dir).transform(materialize)
+    assert modeling.cleaning_counts(spark, small_dir, frame) == modeling.cleaning_counts(spark, small_dir)
