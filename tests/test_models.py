@@ -6,6 +6,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import cluster
@@ -179,6 +180,26 @@ def test_kmeans_rests_where_plain_iterations_over_all_rows_do(spark):
         assert np.isclose(cost, cluster.squared_distances(rows, start).min(axis=0).sum(), rtol=1e-6)
 
 
+@pytest.mark.parametrize("most", [4000, 500])
+def test_kmeans_takes_many_steps_per_scan(spark, monkeypatch, most):
+    # From far-off starts, centres in a cloud without gaps take about a hundred steps.
+    rows = np.random.default_rng(8).normal(size=(4000, cluster.DIMENSIONS))
+    vectors = spark.createDataFrame(pd.DataFrame(rows, columns=[f"x{i}" for i in range(cluster.DIMENSIONS)])).persist()
+    start, steps = rows[:3], 0
+    resting, rests = start, False
+    while not rests:
+        resting, rests = cluster.moved(resting, cluster.cluster_sums(rows, resting))
+        steps += 1
+    scans = []
+    monkeypatch.setattr(cluster, "CLOSE_ROWS", most)
+    monkeypatch.setattr(cluster, "scan_sums", lambda *args, scan=cluster.scan_sums: scans.append(1) or scan(*args))
+    cluster.ship_package(spark)
+    [(cost, centres)] = cluster.settle(vectors, [start])
+    assert np.allclose(centres, resting, atol=1e-4)
+    assert np.isclose(cost, cluster.squared_distances(rows, resting).min(axis=0).sum(), rtol=1e-6)
+    assert len(scans) < steps / 2
+
+
 def test_kmeans_starts_share_their_scans(spark, small_dir):
     spark.sparkContext.setJobGroup("elbow", "elbow curve")
     try:
